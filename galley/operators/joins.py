@@ -1,0 +1,97 @@
+"""Joins that stay fast when a side is small or a key is hot.
+
+``bounded_broadcast`` broadcasts a side only after proving it has at most
+``max_rows`` rows; the proof reads at most ``max_rows + 1`` rows, so it costs
+the same on a fact table as on a dimension.  Beyond the bound the side is left
+to Catalyst and AQE, which pick a shuffle join.
+
+``hot_key_join`` joins a large side to another side on one key when a single
+key may hold a large share of the large side (a frequent customer, a busy
+truck).  Hot keys are found with a partial aggregation whose result is bounded
+by ``1 / hot_fraction`` keys; rows with hot keys join against a broadcast of
+the matching rows of the other side (size checked), and all other rows take an
+ordinary shuffle join.  Null keys never match: an inner join drops them and a
+left join passes them through without entering the shuffle.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROW_LIMIT = 2_000_000
+HOT_FRACTION = 0.01
+HOT_SIDE_ROW_LIMIT = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint if its row count is proven within ``max_rows``."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def hot_keys(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> list:
+    """Keys that hold more than ``hot_fraction`` of the non-null rows of ``df``.
+
+    At most ``1 / hot_fraction`` keys can qualify, so the collected list is
+    bounded no matter how large ``df`` grows.
+    """
+    keyed = df.select(key).where(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).count()
+    total = keyed.count()
+    if total == 0:
+        return []
+    threshold = max(1, int(total * hot_fraction))
+    return [r[key] for r in counts.where(F.col("count") > threshold).select(key).collect()]
+
+
+def _null_columns(other: DataFrame, exclude: set[str]) -> list[Column]:
+    return [
+        F.lit(None).cast(f.dataType).alias(f.name)
+        for f in other.schema.fields
+        if f.name not in exclude
+    ]
+
+
+def hot_key_join(
+    big: DataFrame,
+    other: DataFrame,
+    big_key: str,
+    other_key: str,
+    how: str = "inner",
+    hot_fraction: float = HOT_FRACTION,
+) -> DataFrame:
+    """Join ``big`` to ``other`` on ``big[big_key] == other[other_key]``.
+
+    Output columns are those of ``big`` followed by those of ``other`` (the
+    other side's key included), exactly as ``big.join(other, cond, how)``.
+    ``how`` is ``"inner"`` or ``"left"``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    cond_cols = (big_key, other_key)
+    if has_at_most(other, DIMENSION_ROW_LIMIT):
+        return big.join(F.broadcast(other), big[cond_cols[0]] == other[cond_cols[1]], how)
+
+    keys = hot_keys(big, big_key, hot_fraction)
+    parts: list[DataFrame] = []
+    key_col = F.col(big_key)
+    cold = big.where(key_col.isNotNull())
+    if keys:
+        hot_other = other.where(F.col(other_key).isin(keys))
+        if has_at_most(hot_other, HOT_SIDE_ROW_LIMIT):
+            hot = big.where(key_col.isin(keys))
+            parts.append(hot.join(F.broadcast(hot_other), hot[big_key] == hot_other[other_key], how))
+            cold = cold.where(~key_col.isin(keys))
+        # Otherwise the hot keys stay in the shuffle join, where AQE splits skewed partitions.
+    parts.append(cold.join(other, cold[big_key] == other[other_key], how))
+    if how == "left":
+        nulls = big.where(key_col.isNull())
+        parts.append(nulls.select("*", *_null_columns(other, set())))
+    return reduce(lambda a, b: a.unionByName(b), parts)
