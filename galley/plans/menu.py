@@ -282,3 +282,95 @@ def variant_array_element(spark: SparkSession, source: str, item: str = "Mango S
 
 def items_by_ingredient(spark: SparkSession, source: str) -> DataFrame:
     return ingredient_usage(read_table(spark, source, "menu"), read_table(spark, source, "order_detail"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement states, over the raw tables registered as views under their
+# names, what the query of the same name returns with its default parameters.
+
+BRAND_MENU_ITEMS_SQL = "SELECT menu_item_name FROM menu WHERE truck_brand_name = 'Polar Spoon'"
+
+ITEM_PROFIT_SQL = """
+SELECT menu_item_name, CAST(round(sale_price_usd - cost_of_goods_usd, 0) AS DECIMAL(38,0)) AS profit
+FROM menu WHERE truck_brand_name = 'The Cheesy Ladle' AND menu_item_name = 'Mango Sticky Rice'"""
+
+CATEGORY_ITEM_COUNT_SQL = """
+SELECT count(*) AS item_count FROM menu
+WHERE item_category = 'Snack' AND item_subcategory = 'Warm Option'"""
+
+MAX_PRICE_BY_SUBCATEGORY_SQL = """
+SELECT item_subcategory, max(sale_price_usd) AS max_sales_price FROM menu GROUP BY item_subcategory"""
+
+MEDIAN_PROFIT_BY_ITEM_SQL = """
+WITH p AS (
+  SELECT menu_item_name, round(sale_price_usd - cost_of_goods_usd, 4) AS profit FROM menu),
+r AS (
+  SELECT menu_item_name, profit,
+         row_number() OVER (PARTITION BY menu_item_name ORDER BY profit) AS rn,
+         count(*) OVER (PARTITION BY menu_item_name) AS n
+  FROM p WHERE profit IS NOT NULL),
+m AS (
+  SELECT menu_item_name, CAST((min(profit) + max(profit)) * 0.5 AS DECIMAL(38,5)) AS profit_usd
+  FROM r WHERE rn IN ((n + 1) // 2, n // 2 + 1) GROUP BY menu_item_name)
+SELECT g.menu_item_name, m.profit_usd
+FROM (SELECT DISTINCT menu_item_name FROM menu) g
+LEFT JOIN m ON g.menu_item_name IS NOT DISTINCT FROM m.menu_item_name"""
+
+MENU_BY_ID_TEXT_SQL = "SELECT * FROM menu WHERE menu_id = 10007"
+
+UDF_MAX_PRICE_SQL = "SELECT CAST(round(max(sale_price_usd), 2) AS DECIMAL(5,2)) AS max_price FROM menu"
+
+UDF_MIN_PRICE_SQL = "SELECT CAST(round(min(sale_price_usd), 2) AS DECIMAL(5,2)) AS min_price FROM menu"
+
+UDF_MAX_PRICE_CONVERTED_SQL = """
+SELECT CAST(round(1.35 * max(sale_price_usd), 2) AS DECIMAL(5,2)) AS max_price_converted FROM menu"""
+
+UDF_WINSORIZE_SQL = """
+SELECT menu_id, sale_price_usd,
+       CAST(CASE WHEN sale_price_usd > 11.0 THEN 11.0
+                 WHEN sale_price_usd < 4.0 THEN 4.0
+                 ELSE sale_price_usd END AS DECIMAL(38,4)) AS binned_price
+FROM menu"""
+
+UDTF_PRICES_ABOVE_SQL = """
+SELECT menu_item_name AS item, sale_price_usd AS price FROM menu WHERE sale_price_usd > 15"""
+
+UDTF_PRICES_BELOW_SQL = """
+SELECT menu_item_name AS item, sale_price_usd AS price FROM menu WHERE sale_price_usd < 3"""
+
+UDTF_FILTERED_SQL = """
+SELECT menu_item_name AS item, sale_price_usd AS price FROM menu
+WHERE sale_price_usd > 15 AND contains(lower(menu_item_name), 'chicken')"""
+
+VARIANT_ARITHMETIC_SQL = """
+SELECT cost_of_goods_usd AS cost_of_goods, CAST(cost_of_goods_usd * 2 AS DECIMAL(38,4)) AS doubled FROM menu"""
+
+VARIANT_GET_KEY_SQL = """
+SELECT menu_id,
+       CASE WHEN json_type(j) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(CAST(j AS VARCHAR) AS BIGINT)
+            WHEN json_type(j) = 'VARCHAR' AND regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT)
+       END AS doc_menu_item_id
+FROM (SELECT menu_id,
+             json_extract(menu_item_health_metrics_obj, '$.menu_item_id') AS j,
+             json_extract_string(menu_item_health_metrics_obj, '$.menu_item_id') AS t
+      FROM menu)"""
+
+VARIANT_ARRAY_ELEMENT_SQL = """
+SELECT menu_id,
+       json_extract_string(menu_item_health_metrics_obj, '$.menu_item_health_metrics[0].ingredients[0]')
+         AS first_ingredient
+FROM menu WHERE menu_item_name = 'Mango Sticky Rice'"""
+
+ITEMS_BY_INGREDIENT_SQL = """
+WITH listed AS (
+  SELECT DISTINCT menu_id, menu_item_id, unnest(ing) AS ingredient
+  FROM (SELECT menu_id, menu_item_id,
+               CASE WHEN json_type(menu_item_health_metrics_obj, '$.menu_item_health_metrics[0].ingredients') = 'ARRAY'
+                    THEN CAST(json_extract(menu_item_health_metrics_obj, '$.menu_item_health_metrics[0].ingredients') AS VARCHAR[])
+               END AS ing
+        FROM menu)),
+items AS (SELECT ingredient, count(*) AS menu_items FROM listed WHERE ingredient IS NOT NULL GROUP BY ingredient),
+pairs AS (SELECT DISTINCT ingredient, menu_item_id FROM listed WHERE ingredient IS NOT NULL),
+sold AS (SELECT p.ingredient, count(*) AS lines_sold FROM pairs p JOIN order_detail d ON d.menu_item_id = p.menu_item_id GROUP BY p.ingredient)
+SELECT i.ingredient, i.menu_items, coalesce(s.lines_sold, 0) AS lines_sold
+FROM items i LEFT JOIN sold s ON i.ingredient = s.ingredient"""

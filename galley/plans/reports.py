@@ -190,3 +190,58 @@ def latest_order_before_cutoff(spark: SparkSession, source: str, days: int = 180
 
 def newest_loads(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     return newest_file_loads(read_table(spark, source, "copy_log"), k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+DAILY_BRAND_SALES_SQL = f"""
+SELECT date, truck_brand_name, sum(price) AS line_revenue, count(DISTINCT order_id) AS orders,
+       sum(quantity) AS quantity
+FROM ({marts.ANALYTICS_ORDERS_SQL}) GROUP BY 1, 2"""
+
+MONTHLY_CITY_REVENUE_SQL = """
+SELECT t.primary_city, CAST(date_trunc('month', h.order_ts) AS DATE) AS month,
+       sum(h.order_total) AS revenue, count(DISTINCT h.order_id) AS orders
+FROM (SELECT DISTINCT * FROM order_header) h JOIN truck t ON h.truck_id = t.truck_id
+GROUP BY 1, 2"""
+
+FRANCHISEE_REVENUE_SQL = f"""
+SELECT franchise_id, min(franchisee_first_name) AS franchisee_first_name,
+       min(franchisee_last_name) AS franchisee_last_name, count(DISTINCT truck_id) AS trucks,
+       sum(price) AS line_revenue
+FROM ({marts.HARMONIZED_ORDERS_SQL}) GROUP BY 1"""
+
+TOP_LOYALTY_MEMBERS_SQL = f"""
+SELECT customer_id, first_name, last_name, total_sales,
+       CAST(len(visited_location_ids_array) AS INTEGER) AS visits
+FROM ({marts.LOYALTY_METRICS_SQL})
+ORDER BY total_sales DESC NULLS LAST, customer_id ASC NULLS LAST, phone_number ASC NULLS LAST,
+         e_mail ASC NULLS LAST
+LIMIT 10"""
+
+LOCATION_MEMBER_REACH_SQL = """
+SELECT l.location_id, min(l.location) AS location, count(DISTINCT h.customer_id) AS members,
+       count(DISTINCT h.order_id) AS orders
+FROM order_header h JOIN locations l ON h.location_id = l.location_id
+GROUP BY l.location_id"""
+
+ITEM_SALES_BY_TRUCK_SQL = """
+SELECT h.truck_id, d.menu_item_id, count(*) AS line_count, sum(d.quantity) AS total_quantity,
+       sum(d.price) AS revenue
+FROM order_detail d JOIN order_header h ON d.order_id = h.order_id
+GROUP BY 1, 2"""
+
+ORDER_TIME_SPAN_SQL = """
+SELECT min(order_ts) AS first_order_ts, max(order_ts) AS last_order_ts, count(*) AS order_rows
+FROM order_header"""
+
+LATEST_ORDER_BEFORE_CUTOFF_SQL = """
+WITH m AS (SELECT max(order_ts) AS max_ts FROM order_header)
+SELECT m.max_ts, m.max_ts - INTERVAL 180 DAY AS cutoff_ts,
+       (SELECT max(order_ts) FROM order_header WHERE order_ts < m.max_ts - INTERVAL 180 DAY)
+         AS latest_before
+FROM m"""
+
+NEWEST_LOADS_SQL = """
+SELECT file_name, error_count, status, loaded_at FROM copy_log
+ORDER BY loaded_at DESC, file_name ASC LIMIT 10"""
