@@ -33,3 +33,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return os.path.join(shared_root(spark), "galley", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
