@@ -307,8 +307,10 @@ CLONE_SCRATCH_TABLE_SQL = "SELECT * FROM truck"
 RESTORE_DROPPED_SQL = f"""
 SELECT {", ".join(TRUCK_COLUMNS)} FROM truck_versions
 WHERE version_id = (SELECT version_id FROM statement_log
-                    WHERE table_name = 'truck' AND operation = 'UNDROP'
-                    ORDER BY committed_at LIMIT 1)"""
+                    WHERE table_name = 'truck' AND version_id IS NOT NULL
+                      AND committed_at < (SELECT min(started_at) FROM statement_log
+                                          WHERE table_name = 'truck' AND operation = 'DROP')
+                    ORDER BY committed_at DESC LIMIT 1)"""
 
 EXPIRE_VERSIONS_SQL = """
 WITH c AS (
