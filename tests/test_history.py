@@ -89,3 +89,20 @@ def test_clone_is_independent_of_its_source(spark):
     store.commit("truck_clone", clone.where(F.col("truck_id") > 1), "DELETE")
     assert store.read("truck_clone", clone.schema).count() == n - 1
     assert versions.clone_table(spark, folder).count() == n
+
+
+def test_materialized_result_follows_its_source_after_refresh(spark):
+    from galley.plans.materialized import MaterializedResult
+
+    state = {"rows": [(1, "Nissan"), (2, "nissan")]}
+    result = MaterializedResult(
+        H.VersionedStore(spark, tempfile.mkdtemp(prefix="mv-")),
+        "trucks",
+        lambda: spark.createDataFrame(state["rows"], "truck_id bigint, make string").where(F.col("make") == "Nissan"),
+    )
+    result.refresh()
+    assert result.read().count() == 1
+    state["rows"] = state["rows"] + [(3, "Nissan")]
+    assert result.read().count() == 1  # stored rows stay until refreshed
+    result.refresh()
+    assert result.read().count() == 2
