@@ -27,7 +27,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,11 +123,19 @@ def retained_versions(log: DataFrame, versions: DataFrame, table: str, retention
 
 @dataclass
 class VersionedStore:
-    """Versioned tables and their statement log under one shared folder."""
+    """Versioned tables and their statement log under one shared folder.
+
+    One writer per table: the store remembers the versions it wrote, so a
+    change costs one data write and one log append.
+    """
 
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        self._last_version: dict[str, int] = {}
+        self._current: dict[str, int | None] = {}
+
     @property
     def log_path(self) -> str:
         return os.path.join(self.root, "_statement_log")
@@ -143,14 +151,25 @@ class VersionedStore:
     def _append_log(self, table: str, operation: str, version: int | None, rows: int | None,
                     started: dt.datetime, note: str | None = None, statement_id: str | None = None) -> str:
         sid = statement_id or uuid.uuid4().hex
-        committed = dt.datetime.now()
-        row = [(sid, table, operation, started, committed, version, rows, note)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._write_log([(sid, table, operation, started, dt.datetime.now(), version, rows, note)])
         return sid
 
+    def _write_log(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
     def _next_version(self, table: str) -> int:
-        last = self.log().where(F.col("table_name") == table).agg(F.max("version_id")).first()[0]
-        return 1 if last is None else int(last) + 1
+        if table not in self._last_version:
+            last = self.log().where(F.col("table_name") == table).agg(F.max("version_id")).first()[0]
+            self._last_version[table] = 0 if last is None else int(last)
+        return self._last_version[table] + 1
+
+    def _write_version(self, table: str, df: DataFrame) -> tuple[int, int]:
+        """Write ``df`` as the next version's folder; return (version, rows written)."""
+        version = self._next_version(table)
+        path = os.path.join(self.data_path(table), f"version_id={version}")
+        observed = Observation(f"{table}_v{version}_{uuid.uuid4().hex[:6]}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return version, int(observed.get["rows"])
 
     def versions(self, table: str, schema: T.StructType) -> DataFrame:
         full = T.StructType([T.StructField("version_id", T.LongType())] + list(schema.fields))
@@ -165,14 +184,26 @@ class VersionedStore:
         succeeded, so a failed change stays invisible.
         """
         started = started or dt.datetime.now()
-        version = self._next_version(table)
-        path = os.path.join(self.data_path(table), f"version_id={version}")
-        df.write.mode("overwrite").parquet(path)
-        count = self.spark.read.parquet(path).count()
+        version, count = self._write_version(table, df)
         self._append_log(table, operation, version, rows_affected if rows_affected is not None else count,
                          started, note)
+        self._last_version[table] = version
+        self._current[table] = version
         return version
 
+    def commit_many(self, tables: dict[str, DataFrame], operation: str) -> dict[str, int]:
+        """Write several tables' next versions, then log them all in one append."""
+        started = dt.datetime.now()
+        written = {t: self._write_version(t, df) for t, df in tables.items()}
+        now = dt.datetime.now()
+        self._write_log([
+            (uuid.uuid4().hex, t, operation, started, now, v, n, None) for t, (v, n) in written.items()
+        ])
+        for t, (v, _) in written.items():
+            self._last_version[t] = v
+            self._current[t] = v
+        return {t: v for t, (v, _) in written.items()}
+
     def mark(self, table: str, operation: str = "SELECT") -> tuple[str, dt.datetime]:
         """Log a statement that writes no version (a read); return its id and start time."""
         started = dt.datetime.now()
@@ -181,7 +212,7 @@ class VersionedStore:
     def read(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
         log = self.log()
         if version is None:
-            version = current_version(log, table)
+            version = self._current[table] if table in self._current else current_version(log, table)
             if version is None:
                 raise HistoryError(f"{table} does not exist")
         elif version in _expired(log, table):
@@ -197,6 +228,7 @@ class VersionedStore:
     def drop(self, table: str) -> str:
         if current_version(self.log(), table) is None:
             raise HistoryError(f"{table} does not exist")
+        self._current[table] = None
         return self._append_log(table, "DROP", None, 0, dt.datetime.now())
 
     def undrop(self, table: str, schema: T.StructType) -> int:
@@ -228,6 +260,8 @@ class VersionedStore:
 
     def import_history(self, table: str, versions: DataFrame, log: DataFrame) -> None:
         """Copy an existing history (versions with a ``version_id`` column plus its log) into this store."""
+        self._last_version.pop(table, None)
+        self._current.pop(table, None)
         versions.write.mode("overwrite").partitionBy("version_id").parquet(self.data_path(table))
         log.where(F.col("table_name") == table).select(
             *LOG_SCHEMAS["statement_log"].names, F.lit(None).cast("string").alias("note")

@@ -148,10 +148,8 @@ def clone_as_of(
 
 def clone_schema(spark: SparkSession, source: str, store: H.VersionedStore) -> dict[str, DataFrame]:
     """Copy every raw table into ``store`` (version 1 of each) and publish views over the copies."""
-    copies = {}
-    for table in RAW_TABLES:
-        store.commit(table, read_table(spark, source, table), "CREATE_CLONE")
-        copies[table] = store.read(table, RAW_SCHEMAS[table])
+    store.commit_many({t: read_table(spark, source, t) for t in RAW_TABLES}, "CREATE_CLONE")
+    copies = {t: store.read(t, RAW_SCHEMAS[t]) for t in RAW_TABLES}
     harmonized = marts.build_harmonized_orders(**{k: copies[k] for k in (
         "order_detail", "order_header", "truck", "menu", "franchise", "locations", "customer_loyalty")})
     marts.publish_view(spark, harmonized, "clone", "harmonized_orders")

@@ -96,9 +96,18 @@ class LoadStore:
         return rows.join(bounded_broadcast(committed), "load_id", "left_semi").drop("load_id")
 
 
-def _file_audit(parsed: DataFrame, loaded: DataFrame, table: str) -> DataFrame:
-    """Per file: status, lines to load and bad lines."""
-    per_file = parsed.groupBy("file_name").agg(
+def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str]) -> DataFrame:
+    """Per staged file under the prefixes: target table, status, lines to load and bad lines.
+
+    One scan of the stage: each line is assigned to the table whose prefix its
+    file starts with and validated against that table only; the per-file
+    counts are a partial-then-final aggregation.
+    """
+    assigned = lines.select(
+        "file_name", "line", stage.table_by_prefix(F.col("file_name"), prefixes).alias("table_name")
+    ).where(F.col("table_name").isNotNull())
+    checked = assigned.withColumn("is_valid", stage.validity_by_table(assigned, "table_name"))
+    per_file = checked.groupBy("table_name", "file_name").agg(
         F.count("line").alias("lines"),
         F.sum(F.when(F.col("line").isNotNull() & ~F.col("is_valid"), 1).otherwise(0)).alias("error_count"),
     )
@@ -112,60 +121,73 @@ def _file_audit(parsed: DataFrame, loaded: DataFrame, table: str) -> DataFrame:
     )
     return marked.select(
         "file_name",
-        F.lit(table).alias("table_name"),
+        "table_name",
         status.alias("status"),
         F.when(status == "LOADED", F.col("lines")).otherwise(0).cast("bigint").alias("rows_loaded"),
         F.col("error_count").cast("bigint"),
     )
 
 
-def copy_into(store: LoadStore, lines: DataFrame, prefix: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """Load every new file under ``prefix`` into ``table``; return (appended rows, per-file audit).
+def _typed_schema(table: str) -> T.StructType:
+    return T.StructType(
+        list(RAW_SCHEMAS[table].fields)
+        + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    )
 
-    Files already logged as loaded are skipped; a file with any bad line is
-    rejected whole.  The batch is written before its log rows, which are the
-    commit.
+
+def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str]) -> tuple[dict[str, str], DataFrame]:
+    """Load every new file under each table's prefix; return (batch folder per table, per-file audit).
+
+    Steps: (1) audit all files in one scan and stage the audit; (2) for each
+    table with files to load, write the typed rows of those files as one
+    batch; (3) append all audit rows to the log in one write, which commits
+    the batches.  A stop before (3) leaves only unreferenced batches.
     """
     spark = store.spark
-    store.ensure_table(table)
+    for table in prefixes:
+        store.ensure_table(table)
     load_id = uuid.uuid4().hex
     staging = os.path.join(store.root, "_staging", load_id)
-    files = stage.under_prefix(lines, prefix)
-    parsed = stage.parse_lines(files, table)
-
-    _file_audit(parsed, store.loaded_files(), table).write.mode("overwrite").parquet(staging)
+    _file_audit(lines, store.loaded_files(), prefixes).write.mode("overwrite").parquet(staging)
     audit = spark.read.parquet(staging)
 
-    good = audit.where(F.col("status") == "LOADED").select("file_name")
-    rows = parsed.where(F.col("line").isNotNull()).join(bounded_broadcast(good), "file_name", "left_semi")
-    batch = os.path.join(store.table_path(table), f"load_id={load_id}")
-    rows.select(*RAW_SCHEMAS[table].names, "file_name", "line_no").write.mode("overwrite").parquet(batch)
-
-    log_rows = audit.select(
+    to_load = {r[0] for r in audit.where(F.col("status") == "LOADED").select("table_name").distinct().collect()}
+    batches = {}
+    for table in sorted(to_load):
+        good = audit.where((F.col("status") == "LOADED") & (F.col("table_name") == table)).select("file_name")
+        files = stage.under_prefix(lines, prefixes[table]).where(F.col("line").isNotNull())
+        rows = stage.parse_lines(files, table).join(bounded_broadcast(good), "file_name", "left_semi")
+        batch = os.path.join(store.table_path(table), f"load_id={load_id}")
+        rows.select(*RAW_SCHEMAS[table].names, "file_name", "line_no").write.mode("overwrite").parquet(batch)
+        batches[table] = batch
+
+    audit.select(
         "file_name", "table_name", F.localtimestamp().alias("loaded_at"), "status",
         "rows_loaded", "error_count", F.lit(load_id).alias("load_id"),
-    )
-    log_rows.write.mode("overwrite").parquet(os.path.join(store.log_path, f"load_id={load_id}"))
+    ).write.mode("overwrite").parquet(os.path.join(store.log_path, f"load_id={load_id}"))
+    return batches, audit.select(*AUDIT_COLUMNS)
+
+
+def copy_into(store: LoadStore, lines: DataFrame, prefix: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Load every new file under ``prefix`` into ``table``; return (appended rows, per-file audit).
 
-    appended = spark.read.schema(
-        T.StructType(list(RAW_SCHEMAS[table].fields)
-                     + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())])
-    ).parquet(batch)
-    return appended.select("file_name", "line_no", *RAW_SCHEMAS[table].names), audit.select(*AUDIT_COLUMNS)
+    Files already logged as loaded are skipped; a file with any bad line is
+    rejected whole.
+    """
+    batches, audit = load_prefixes(store, lines, {table: prefix})
+    if table not in batches:
+        empty = store.spark.createDataFrame([], _typed_schema(table))
+        return empty.select("file_name", "line_no", *RAW_SCHEMAS[table].names), audit
+    appended = store.spark.read.schema(_typed_schema(table)).parquet(batches[table])
+    return appended.select("file_name", "line_no", *RAW_SCHEMAS[table].names), audit
 
 
 def load_raw_zone(
     store: LoadStore, lines: DataFrame, subset: bool = False, tables: tuple[str, ...] = RAW_TABLES
 ) -> DataFrame:
-    """Load every raw table from its stage prefix; return the per-file audit of this run."""
-    audits = []
-    for table in tables:
-        _, audit = copy_into(store, lines, stage.prefix_for(table, subset), table)
-        audits.append(audit)
-    result = audits[0]
-    for a in audits[1:]:
-        result = result.unionByName(a)
-    return result
+    """Load every raw table from its stage prefix in one run; return the per-file audit."""
+    _, audit = load_prefixes(store, lines, {t: stage.prefix_for(t, subset) for t in tables})
+    return audit
 
 
 def summarize_by_table(audit: DataFrame) -> DataFrame:

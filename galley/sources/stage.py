@@ -127,25 +127,38 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
-def line_validity(lines: DataFrame) -> DataFrame:
-    """Every non-null staged line with its target table and whether it is valid there.
+def validity_by_table(lines: DataFrame, table_col: str = "target_table") -> Column:
+    """Whether each non-null line is valid for the raw table named in ``table_col``.
 
-    Each line is parsed only with its own target's schema: the per-table
-    parses sit in branches of one ``CASE`` on the target, so the stage is
-    scanned once.
+    The per-table parses sit in branches of one ``CASE`` on the table name, so
+    each line is parsed only with its own table's schema and the input is
+    scanned once.  Null for null lines and for lines without a table.
     """
-    target = target_table(F.col("file_name"))
-    with_target = lines.where(F.col("line").isNotNull()).select(
-        "file_name", "line_no", "line", target.alias("target_table")
-    ).where(F.col("target_table").isNotNull())
     checks = F.lit(None).cast("boolean")
     for table in RAW_TABLES:
         schema = RAW_SCHEMAS[table]
         p = _fields(F.col("line"), table)
         oks = [_convert(p.getField(f"f{i}"), f, table)[1] for i, f in enumerate(schema.fields)]
         ok = reduce(lambda a, b: a & b, oks, p.getField(_CORRUPT).isNull())
-        checks = F.when(F.col("target_table") == table, ok).otherwise(checks)
-    return with_target.withColumn("is_valid", checks)
+        checks = F.when(F.col(table_col) == table, ok).otherwise(checks)
+    return F.when(F.col("line").isNotNull(), checks)
+
+
+def line_validity(lines: DataFrame) -> DataFrame:
+    """Every non-null staged line with its target table and whether it is valid there."""
+    target = target_table(F.col("file_name"))
+    with_target = lines.where(F.col("line").isNotNull()).select(
+        "file_name", "line_no", "line", target.alias("target_table")
+    ).where(F.col("target_table").isNotNull())
+    return with_target.withColumn("is_valid", validity_by_table(with_target))
+
+
+def table_by_prefix(file_name: Column, prefixes: dict[str, str]) -> Column:
+    """The table whose stage prefix ``file_name`` starts with, or null."""
+    out = F.lit(None).cast("string")
+    for table, prefix in prefixes.items():
+        out = F.when(file_name.startswith(prefix), F.lit(table)).otherwise(out)
+    return out
 
 
 def under_prefix(lines: DataFrame, prefix: str) -> DataFrame:
