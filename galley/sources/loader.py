@@ -76,21 +76,37 @@ class LoadStore:
     def loaded_files(self) -> DataFrame:
         return self.log().where(F.col("status") == "LOADED").select("file_name").distinct()
 
+    @property
+    def tables_path(self) -> str:
+        return os.path.join(self.root, "_tables")
+
+    def declared_tables(self) -> set[str]:
+        if not self._exists(self.tables_path):
+            return set()
+        return {r[0] for r in self.spark.read.parquet(self.tables_path).select("table_name").collect()}
+
+    def ensure_tables(self, tables) -> None:
+        """Declare the typed target tables that do not exist yet (one small catalog write)."""
+        missing = [t for t in tables if t not in self.declared_tables()]
+        if missing:
+            rows = [(t, RAW_SCHEMAS[t].json()) for t in missing]
+            self.spark.createDataFrame(rows, "table_name string, schema_json string").coalesce(1).write.mode(
+                "append").parquet(self.tables_path)
+
     def ensure_table(self, table: str) -> None:
-        """Create the typed, empty target table if it does not exist yet."""
-        path = os.path.join(self.table_path(table), "load_id=_created")
-        if not self._exists(self.table_path(table)):
-            empty = self.spark.createDataFrame([], RAW_SCHEMAS[table])
-            empty.write.mode("overwrite").parquet(path)
+        self.ensure_tables([table])
 
     def read_table(self, table: str) -> DataFrame:
         """Committed rows of a raw table: batches whose load is in the log."""
-        self.ensure_table(table)
+        if table not in self.declared_tables():
+            raise LookupError(f"table {table} does not exist in {self.root}")
         schema = T.StructType(
             list(RAW_SCHEMAS[table].fields)
             + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
                T.StructField("load_id", T.StringType())]
         )
+        if not self._exists(self.table_path(table)):
+            return self.spark.createDataFrame([], schema).drop("load_id")
         rows = self.spark.read.schema(schema).parquet(self.table_path(table))
         committed = self.own_log().where(F.col("table_name") == table).select("load_id").distinct()
         return rows.join(bounded_broadcast(committed), "load_id", "left_semi").drop("load_id")
@@ -106,7 +122,7 @@ def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str]) -
     assigned = lines.select(
         "file_name", "line", stage.table_by_prefix(F.col("file_name"), prefixes).alias("table_name")
     ).where(F.col("table_name").isNotNull())
-    checked = assigned.withColumn("is_valid", stage.validity_by_table(assigned, "table_name"))
+    checked = stage.with_validity(assigned, "table_name")
     per_file = checked.groupBy("table_name", "file_name").agg(
         F.count("line").alias("lines"),
         F.sum(F.when(F.col("line").isNotNull() & ~F.col("is_valid"), 1).otherwise(0)).alias("error_count"),
@@ -144,8 +160,7 @@ def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str])
     the batches.  A stop before (3) leaves only unreferenced batches.
     """
     spark = store.spark
-    for table in prefixes:
-        store.ensure_table(table)
+    store.ensure_tables(list(prefixes))
     load_id = uuid.uuid4().hex
     staging = os.path.join(store.root, "_staging", load_id)
     _file_audit(lines, store.loaded_files(), prefixes).write.mode("overwrite").parquet(staging)

@@ -127,21 +127,31 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
-def validity_by_table(lines: DataFrame, table_col: str = "target_table") -> Column:
-    """Whether each non-null line is valid for the raw table named in ``table_col``.
-
-    The per-table parses sit in branches of one ``CASE`` on the table name, so
-    each line is parsed only with its own table's schema and the input is
-    scanned once.  Null for null lines and for lines without a table.
+def with_validity(lines: DataFrame, table_col: str = "target_table") -> DataFrame:
+    """``lines`` plus ``is_valid``: whether each non-null line is valid for the table in ``table_col``.
+
+    Each line is parsed once, with its own table's schema only: one struct
+    column per table, filled only on lines of that table, in a projection of
+    its own (Spark does not inline an expensive expression into several
+    references), and the checks then read that struct.  Null for null lines
+    and for lines without a table.
     """
+    parsed = lines.select(
+        "*",
+        *[
+            F.when(F.col(table_col) == table, _fields(F.col("line"), table)).alias(f"_p_{table}")
+            for table in RAW_TABLES
+        ],
+    )
     checks = F.lit(None).cast("boolean")
     for table in RAW_TABLES:
         schema = RAW_SCHEMAS[table]
-        p = _fields(F.col("line"), table)
+        p = F.col(f"_p_{table}")
         oks = [_convert(p.getField(f"f{i}"), f, table)[1] for i, f in enumerate(schema.fields)]
         ok = reduce(lambda a, b: a & b, oks, p.getField(_CORRUPT).isNull())
         checks = F.when(F.col(table_col) == table, ok).otherwise(checks)
-    return F.when(F.col("line").isNotNull(), checks)
+    valid = F.when(F.col("line").isNotNull(), checks)
+    return parsed.select(*lines.columns, valid.alias("is_valid"))
 
 
 def line_validity(lines: DataFrame) -> DataFrame:
@@ -150,7 +160,7 @@ def line_validity(lines: DataFrame) -> DataFrame:
     with_target = lines.where(F.col("line").isNotNull()).select(
         "file_name", "line_no", "line", target.alias("target_table")
     ).where(F.col("target_table").isNotNull())
-    return with_target.withColumn("is_valid", validity_by_table(with_target))
+    return with_validity(with_target)
 
 
 def table_by_prefix(file_name: Column, prefixes: dict[str, str]) -> Column:
