@@ -66,17 +66,20 @@ def hot_key_join(
     other_key: str,
     how: str = "inner",
     hot_fraction: float = HOT_FRACTION,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``other`` on ``big[big_key] == other[other_key]``.
 
     Output columns are those of ``big`` followed by those of ``other`` (the
     other side's key included), exactly as ``big.join(other, cond, how)``.
-    ``how`` is ``"inner"`` or ``"left"``.
+    ``how`` is ``"inner"`` or ``"left"``.  ``other`` is broadcast whole when it
+    has at most ``broadcast_rows`` rows (default ``DIMENSION_ROW_LIMIT``).
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     cond_cols = (big_key, other_key)
-    if has_at_most(other, DIMENSION_ROW_LIMIT):
+    limit = DIMENSION_ROW_LIMIT if broadcast_rows is None else broadcast_rows
+    if has_at_most(other, limit):
         return big.join(F.broadcast(other), big[cond_cols[0]] == other[cond_cols[1]], how)
 
     keys = hot_keys(big, big_key, hot_fraction)

@@ -83,6 +83,7 @@ def enriched_headers(
     )
     with_member = hot_key_join(
         with_loc.drop("location_id"), members, "customer_id", "m_customer_id", "left",
+        broadcast_rows=MEMBER_BROADCAST_ROWS,
     )
     return with_member.select(
         "order_id", "truck_id", "order_ts", "primary_city", "region", "country",
