@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -192,9 +193,17 @@ class VersionedStore:
         return version
 
     def commit_many(self, tables: dict[str, DataFrame], operation: str) -> dict[str, int]:
-        """Write several tables' next versions, then log them all in one append."""
+        """Write several tables' next versions, then log them all in one append.
+
+        The writes are independent Spark jobs, submitted concurrently so that
+        small tables do not leave the cluster idle while large ones run.
+        """
         started = dt.datetime.now()
-        written = {t: self._write_version(t, df) for t, df in tables.items()}
+        for t in tables:
+            self._next_version(t)
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+            futures = {t: pool.submit(self._write_version, t, df) for t, df in tables.items()}
+            written = {t: f.result() for t, f in futures.items()}
         now = dt.datetime.now()
         self._write_log([
             (uuid.uuid4().hex, t, operation, started, now, v, n, None) for t, (v, n) in written.items()

@@ -36,6 +36,33 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def proven_small(
+    frames: dict[str, DataFrame], max_rows: int | dict[str, int] = DIMENSION_ROW_LIMIT
+) -> dict[str, bool]:
+    """For each frame, whether it has at most its bound of rows; all proven in one Spark job.
+
+    ``max_rows`` is one bound for all frames or a bound per frame name.  Each
+    frame contributes at most its bound plus one row to a single counted
+    union, so the check costs one job whatever the number or size of frames.
+    """
+    names = list(frames)
+    if not names:
+        return {}
+    bound = {n: max_rows[n] if isinstance(max_rows, dict) else max_rows for n in names}
+    probes = [
+        frames[n].limit(bound[n] + 1).select(F.lit(i).alias("_frame")) for i, n in enumerate(names)
+    ]
+    counted = reduce(lambda a, b: a.unionAll(b), probes).groupBy("_frame").count().collect()
+    sizes = {r["_frame"]: r["count"] for r in counted}
+    return {n: sizes.get(i, 0) <= bound[n] for i, n in enumerate(names)}
+
+
+def bounded_broadcasts(frames: dict[str, DataFrame], max_rows: int = DIMENSION_ROW_LIMIT) -> dict[str, DataFrame]:
+    """Like ``bounded_broadcast`` for several frames, proving all bounds in one Spark job."""
+    small = proven_small(frames, max_rows)
+    return {n: F.broadcast(df) if small[n] else df for n, df in frames.items()}
+
+
 def hot_keys(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> list:
     """Keys that hold more than ``hot_fraction`` of the non-null rows of ``df``.
 
@@ -67,19 +94,23 @@ def hot_key_join(
     how: str = "inner",
     hot_fraction: float = HOT_FRACTION,
     broadcast_rows: int | None = None,
+    other_is_small: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``other`` on ``big[big_key] == other[other_key]``.
 
     Output columns are those of ``big`` followed by those of ``other`` (the
     other side's key included), exactly as ``big.join(other, cond, how)``.
     ``how`` is ``"inner"`` or ``"left"``.  ``other`` is broadcast whole when it
-    has at most ``broadcast_rows`` rows (default ``DIMENSION_ROW_LIMIT``).
+    has at most ``broadcast_rows`` rows (default ``DIMENSION_ROW_LIMIT``);
+    ``other_is_small`` passes in that fact when the caller has already proven it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     cond_cols = (big_key, other_key)
     limit = DIMENSION_ROW_LIMIT if broadcast_rows is None else broadcast_rows
-    if has_at_most(other, limit):
+    if other_is_small is None:
+        other_is_small = has_at_most(other, limit)
+    if other_is_small:
         return big.join(F.broadcast(other), big[cond_cols[0]] == other[cond_cols[1]], how)
 
     keys = hot_keys(big, big_key, hot_fraction)

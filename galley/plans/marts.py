@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import TRUCK_COLUMNS, read_table
-from galley.operators.joins import bounded_broadcast, hot_key_join
+from galley.operators.joins import DIMENSION_ROW_LIMIT, bounded_broadcast, hot_key_join, proven_small
 from galley.warehouse import new_run_root
 
 HARMONIZED_COLUMNS = (
@@ -48,14 +48,23 @@ def located_headers(order_header: DataFrame, locations: DataFrame) -> DataFrame:
     return order_header.join(loc, order_header["location_id"] == loc["loc_id"].cast("double"))
 
 
-def enriched_headers(
+def build_harmonized_orders(
+    order_detail: DataFrame,
     order_header: DataFrame,
     truck: DataFrame,
+    menu: DataFrame,
     franchise: DataFrame,
     locations: DataFrame,
     customer_loyalty: DataFrame,
 ) -> DataFrame:
-    """One row per (header, truck, franchisee, location, optional member) match."""
+    """One row per order line with its order, truck, brand, franchisee, location and member.
+
+    All size bounds are proven in one Spark job: the truck-franchisee join,
+    the location ids and the menu items against the dimension bound, and the
+    member table against a lower bound (members are wide and grow with the
+    business).  Proven-small sides are broadcast; the others take shuffle
+    joins, with hot members split out.
+    """
     header = order_header.select(
         "order_id", "truck_id", "order_ts", "location_id", "customer_id", "order_amount",
         "order_tax_amount", "order_discount_amount", "order_total",
@@ -69,23 +78,34 @@ def enriched_headers(
         F.col("first_name").alias("franchisee_first_name"),
         F.col("last_name").alias("franchisee_last_name"),
     )
-    truck_owner = trucks.join(
-        bounded_broadcast(franchisees), trucks["t_franchise_id"] == franchisees["f_franchise_id"]
-    )
-    with_truck = header.join(
-        bounded_broadcast(truck_owner), header["truck_id"] == truck_owner["t_truck_id"]
+    truck_owner = trucks.join(franchisees, trucks["t_franchise_id"] == franchisees["f_franchise_id"])
+    loc = locations.select(F.col("location_id").alias("l_location_id"))
+    items = menu.select(
+        F.col("menu_item_id").alias("mi_menu_item_id"), "truck_brand_name", "menu_type", "menu_item_name",
     )
-    loc = bounded_broadcast(locations.select(F.col("location_id").alias("l_location_id")))
-    with_loc = with_truck.join(loc, with_truck["location_id"] == loc["l_location_id"].cast("double"))
     members = customer_loyalty.select(
         F.col("customer_id").alias("m_customer_id"), "first_name", "last_name", "e_mail",
         "phone_number", "children_count", "gender", "marital_status",
     )
+    small = proven_small(
+        {"truck_owner": truck_owner, "locations": loc, "items": items, "members": members},
+        {"truck_owner": DIMENSION_ROW_LIMIT, "locations": DIMENSION_ROW_LIMIT,
+         "items": DIMENSION_ROW_LIMIT, "members": MEMBER_BROADCAST_ROWS},
+    )
+    hinted = {
+        "truck_owner": truck_owner, "locations": loc, "items": items,
+    }
+    hinted = {k: F.broadcast(v) if small[k] else v for k, v in hinted.items()}
+
+    with_truck = header.join(hinted["truck_owner"], header["truck_id"] == truck_owner["t_truck_id"])
+    with_loc = with_truck.join(
+        hinted["locations"], with_truck["location_id"] == loc["l_location_id"].cast("double")
+    )
     with_member = hot_key_join(
         with_loc.drop("location_id"), members, "customer_id", "m_customer_id", "left",
-        broadcast_rows=MEMBER_BROADCAST_ROWS,
+        broadcast_rows=MEMBER_BROADCAST_ROWS, other_is_small=small["members"],
     )
-    return with_member.select(
+    headers = with_member.select(
         "order_id", "truck_id", "order_ts", "primary_city", "region", "country",
         "franchise_flag", F.col("t_franchise_id").alias("franchise_id"),
         "franchisee_first_name", "franchisee_last_name",
@@ -94,30 +114,11 @@ def enriched_headers(
         "first_name", "last_name", "e_mail", "phone_number", "children_count", "gender",
         "marital_status", "order_amount", "order_tax_amount", "order_discount_amount", "order_total",
     )
-
-
-def build_harmonized_orders(
-    order_detail: DataFrame,
-    order_header: DataFrame,
-    truck: DataFrame,
-    menu: DataFrame,
-    franchise: DataFrame,
-    locations: DataFrame,
-    customer_loyalty: DataFrame,
-) -> DataFrame:
-    """One row per order line with its order, truck, brand, franchisee, location and member."""
-    headers = enriched_headers(order_header, truck, franchise, locations, customer_loyalty)
     lines = order_detail.select(
         F.col("order_id").alias("d_order_id"), "order_detail_id", "line_number", "menu_item_id",
         "quantity", "unit_price", "price",
     )
-    items = bounded_broadcast(
-        menu.select(
-            F.col("menu_item_id").alias("mi_menu_item_id"), "truck_brand_name", "menu_type",
-            "menu_item_name",
-        )
-    )
-    priced = lines.join(items, lines["menu_item_id"] == items["mi_menu_item_id"])
+    priced = lines.join(hinted["items"], lines["menu_item_id"] == items["mi_menu_item_id"])
     joined = priced.join(headers, priced["d_order_id"] == headers["order_id"])
     return joined.select(*HARMONIZED_COLUMNS)
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,14 +168,19 @@ def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str])
     audit = spark.read.parquet(staging)
 
     to_load = {r[0] for r in audit.where(F.col("status") == "LOADED").select("table_name").distinct().collect()}
-    batches = {}
-    for table in sorted(to_load):
+
+    def write_batch(table: str) -> str:
         good = audit.where((F.col("status") == "LOADED") & (F.col("table_name") == table)).select("file_name")
         files = stage.under_prefix(lines, prefixes[table]).where(F.col("line").isNotNull())
         rows = stage.parse_lines(files, table).join(bounded_broadcast(good), "file_name", "left_semi")
         batch = os.path.join(store.table_path(table), f"load_id={load_id}")
         rows.select(*RAW_SCHEMAS[table].names, "file_name", "line_no").write.mode("overwrite").parquet(batch)
-        batches[table] = batch
+        return batch
+
+    # Batches of different tables are independent jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(to_load)))) as pool:
+        futures = {t: pool.submit(write_batch, t) for t in sorted(to_load)}
+        batches = {t: f.result() for t, f in futures.items()}
 
     audit.select(
         "file_name", "table_name", F.localtimestamp().alias("loaded_at"), "status",
