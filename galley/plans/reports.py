@@ -142,8 +142,47 @@ def newest_file_loads(copy_log: DataFrame, k: int) -> DataFrame:
     ).limit(int(k)).select("file_name", "error_count", "status", "loaded_at")
 
 
+def revenue_by_channel(order_header: DataFrame) -> DataFrame:
+    """Per order channel (case and outer blanks folded) and month: revenue and distinct orders.
+
+    Channels arrive as 'Kiosk', 'kiosk ' or 'APP'; folding them to one
+    spelling keeps one row per real channel.  Each distinct header row counts
+    once, as in the city report.
+    """
+    headers = order_header.distinct()
+    channel = F.upper(F.trim(F.col("order_channel")))
+    return headers.groupBy(
+        channel.alias("channel"), F.trunc("order_ts", "month").cast("date").alias("month")
+    ).agg(
+        F.sum("order_total").cast(MONEY).alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+
+
+def refunds_per_truck(order_detail: DataFrame, order_header: DataFrame) -> DataFrame:
+    """Per truck: refund lines (negative quantity), refunded units and refunded amount."""
+    refunds = order_detail.where(F.col("quantity") < 0).select(
+        F.col("order_id").alias("d_order_id"), "quantity", "price"
+    )
+    headers = order_header.select("order_id", "truck_id")
+    joined = refunds.join(headers, refunds["d_order_id"] == headers["order_id"])
+    return joined.groupBy("truck_id").agg(
+        F.count(F.lit(1)).alias("refund_lines"),
+        F.sum(F.abs("quantity")).cast(QUANTITY_SUM).alias("refunded_units"),
+        F.sum(F.abs("price")).cast(MONEY).alias("refunded_amount"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a source folder
 
+def channel_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return revenue_by_channel(read_table(spark, source, "order_header"))
+
+
+def refunds_by_truck(spark: SparkSession, source: str) -> DataFrame:
+    return refunds_per_truck(read_table(spark, source, "order_detail"), read_table(spark, source, "order_header"))
+
+
 def daily_brand_sales(spark: SparkSession, source: str) -> DataFrame:
     harmonized = marts.build_harmonized_orders(**marts._order_tables(spark, source))
     return brand_sales_by_day(marts.build_analytics_orders(harmonized))
@@ -245,3 +284,16 @@ FROM m"""
 NEWEST_LOADS_SQL = """
 SELECT file_name, error_count, status, loaded_at FROM copy_log
 ORDER BY loaded_at DESC, file_name ASC LIMIT 10"""
+
+CHANNEL_REVENUE_SQL = """
+SELECT upper(trim(order_channel)) AS channel, CAST(date_trunc('month', order_ts) AS DATE) AS month,
+       sum(order_total) AS revenue, count(DISTINCT order_id) AS orders
+FROM (SELECT DISTINCT * FROM order_header)
+GROUP BY 1, 2"""
+
+REFUNDS_BY_TRUCK_SQL = """
+SELECT h.truck_id, count(*) AS refund_lines, sum(abs(d.quantity)) AS refunded_units,
+       sum(abs(d.price)) AS refunded_amount
+FROM order_detail d JOIN order_header h ON d.order_id = h.order_id
+WHERE d.quantity < 0
+GROUP BY 1"""
