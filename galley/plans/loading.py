@@ -97,7 +97,7 @@ def _staged_tables(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 STAGE_LIST_SQL = """
 SELECT file_name, count(line) AS line_count, max(file_modified_at) AS modified_at

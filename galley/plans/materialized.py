@@ -64,7 +64,7 @@ def materialized_join(spark: SparkSession, source: str) -> DataFrame:
     return result.read()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 MATERIALIZED_FILTER_SQL = "SELECT count(*) AS truck_count FROM truck WHERE make = 'Nissan'"
 

@@ -284,7 +284,7 @@ def items_by_ingredient(spark: SparkSession, source: str) -> DataFrame:
     return ingredient_usage(read_table(spark, source, "menu"), read_table(spark, source, "order_detail"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 # Each statement states, over the raw tables registered as views under their
 # names, what the query of the same name returns with its default parameters.
 

@@ -231,7 +231,7 @@ def newest_loads(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     return newest_file_loads(read_table(spark, source, "copy_log"), k)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 DAILY_BRAND_SALES_SQL = f"""
 SELECT date, truck_brand_name, sum(price) AS line_revenue, count(DISTINCT order_id) AS orders,

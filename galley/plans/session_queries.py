@@ -35,7 +35,7 @@ def sql_query(spark: SparkSession, source: str, text: str = DEFAULT_SQL, args: d
     return spark.sql(text, args=args)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 TABLE_SCAN_SQL = "SELECT * FROM menu"
 

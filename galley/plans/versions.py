@@ -269,7 +269,7 @@ def purge_old_orders(spark: SparkSession, source: str, days: int = 180) -> DataF
     return store.read("order_header", RAW_SCHEMAS["order_header"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 _FIRST_UPDATE = "(SELECT min(started_at) FROM statement_log WHERE operation = 'UPDATE')"
 

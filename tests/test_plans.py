@@ -1,4 +1,4 @@
-"""Physical plans and function contracts that the result rows alone do not show."""
+"""Physical plans and function behaviour that the result rows alone do not show."""
 
 from __future__ import annotations
 
