@@ -42,8 +42,3 @@ def add_days(ts: Column, days: int) -> Column:
     """Shift a timestamp by whole days of 24 hours, keeping the time of day."""
     return F.timestamp_add("DAY", F.lit(int(days)), ts)
 
-
-def add_seconds(ts: Column, seconds: float) -> Column:
-    """Shift a timestamp by a (possibly fractional) number of seconds."""
-    micros = int(round(float(seconds) * 1_000_000))
-    return F.timestamp_add("MICROSECOND", F.lit(micros), ts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,7 +41,3 @@ def exact_median(df: DataFrame, key: str, value: str, out: str, scale: int = 5)
         ((lower + upper) / F.lit(2)).cast(f"decimal(38,{scale})").alias(out)
     )
 
-
-def count_distinct_exact(col: str) -> Column:
-    """Exact distinct count of non-null values."""
-    return F.count_distinct(F.col(col))

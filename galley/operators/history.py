@@ -38,7 +38,6 @@ from galley.warehouse import path_exists
 LOG_SCHEMA = T.StructType(
     list(LOG_SCHEMAS["statement_log"].fields) + [T.StructField("note", T.StringType(), True)]
 )
-WRITES = ("CREATE_CLONE", "CREATE", "UPDATE", "UPDATE_WHERE", "DELETE", "INSERT", "UNDROP", "RESTORE")
 STATE_CHANGES = ("DROP",)
 EXPIRE = "EXPIRE"
 

@@ -78,12 +78,9 @@ def hot_keys(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> lis
     return [r[key] for r in counts.where(F.col("count") > threshold).select(key).collect()]
 
 
-def _null_columns(other: DataFrame, exclude: set[str]) -> list[Column]:
-    return [
-        F.lit(None).cast(f.dataType).alias(f.name)
-        for f in other.schema.fields
-        if f.name not in exclude
-    ]
+def _null_columns(other: DataFrame) -> list[Column]:
+    """Typed nulls for every column of ``other``: the right side of an unmatched left-join row."""
+    return [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields]
 
 
 def hot_key_join(
@@ -127,5 +124,5 @@ def hot_key_join(
     parts.append(cold.join(other, cold[big_key] == other[other_key], how))
     if how == "left":
         nulls = big.where(key_col.isNull())
-        parts.append(nulls.select("*", *_null_columns(other, set())))
+        parts.append(nulls.select("*", *_null_columns(other)))
     return reduce(lambda a, b: a.unionByName(b), parts)
