@@ -94,3 +94,26 @@ def test_approximate_reach_is_within_five_percent(spark):
     for key, n in exact.items():
         assert (approx[key] == 0) == (n == 0)
         assert abs(approx[key] - n) <= 0.05 * n
+
+
+def test_table_function_filter_reaches_the_scan(spark):
+    from galley.plans import menu as menu_plans
+
+    plan = plan_of(menu_plans.udtf_filtered(spark, data_dir("sf0.01")))
+    assert "GreaterThan(sale_price_usd,15.0000)" in plan
+    assert "ReadSchema: struct<menu_item_name:string,sale_price_usd:decimal(38,4)>" in plan
+
+
+def test_past_read_scans_one_version(spark):
+    from galley.plans import versions
+
+    plan = plan_of(versions.read_at_timestamp(spark, data_dir("sf0.01")))
+    assert "EqualTo(version_id,1)" in plan
+
+
+def test_stage_prefix_reaches_the_scan(spark):
+    from galley.plans import loading
+
+    plan = plan_of(loading.stage_list(spark, data_dir("sf0.01")))
+    assert "StringStartsWith(file_name,raw_pos/order_header/)" in plan
+    assert "ReadSchema: struct<file_name:string,file_modified_at:timestamp_ntz,line:string>" in plan
