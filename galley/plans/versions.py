@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from galley.catalog import RAW_SCHEMAS, RAW_TABLES, TRUCK_COLUMNS, read_table
 from galley.functions.scalar import add_days
 from galley.operators import history as H
-from galley.operators.mutations import delete_where, update_all, update_where
+from galley.operators.mutations import delete_where, literal_rows, update_all, update_where
 from galley.plans import marts
 from galley.warehouse import new_run_root
 
@@ -176,6 +176,24 @@ def insert_select(spark: SparkSession, source: str) -> DataFrame:
     return store.read("truck_clone", TRUCK)
 
 
+# One new truck, written as literals in column order; the opening date is text.
+NEW_TRUCK = (9001, 4, "Port Lerin", "Region East", "AR-1", "Arvenia", "AR", 1, 2024, "Nissan", "NV200", 1, 2, "2024-05-01")
+
+
+def insert_values(spark: SparkSession, source: str, rows: tuple[tuple, ...] = (NEW_TRUCK,)) -> DataFrame:
+    """On ``truck_dev`` (a clone of truck), append rows given as literals; return the table after.
+
+    Values bind by position and are coerced to the declared column types
+    (text to date, None to a typed NULL).
+    """
+    store = _store(spark, "insert")
+    store.commit("truck_dev", read_table(spark, source, "truck"), "CREATE_CLONE")
+    current = store.read("truck_dev", TRUCK)
+    added = literal_rows(spark, TRUCK, list(rows))
+    store.commit("truck_dev", current.unionByName(added), "INSERT", rows_affected=len(rows))
+    return store.read("truck_dev", TRUCK)
+
+
 def storage_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Stored size of the truck table (with its history) and of a clone: active and historical.
 
@@ -300,6 +318,12 @@ CLONE_TABLE_SQL = "SELECT * FROM truck"
 
 INSERT_SELECT_SQL = "SELECT * FROM truck UNION ALL SELECT * FROM truck"
 
+INSERT_VALUES_SQL = """
+SELECT * FROM truck
+UNION ALL
+SELECT 9001, 4, 'Port Lerin', 'Region East', 'AR-1', 'Arvenia', 'AR', 1, 2024, 'Nissan', 'NV200', 1, 2,
+       DATE '2024-05-01'"""
+
 CLONE_SCRATCH_TABLE_SQL = "SELECT * FROM truck"
 
 RESTORE_DROPPED_SQL = f"""

@@ -143,3 +143,19 @@ def _plan_text(df) -> str:
     with contextlib.redirect_stdout(buffer):
         df.explain("formatted")
     return buffer.getvalue()
+
+
+def test_literal_rows_coerce_text_and_nulls(spark):
+    from pyspark.sql import types as T
+
+    from galley.operators.mutations import literal_rows
+
+    schema = T.StructType([
+        T.StructField("n", T.DecimalType(38, 0)), T.StructField("s", T.StringType()),
+        T.StructField("b", T.BooleanType()), T.StructField("d", T.DateType()),
+    ])
+    row = literal_rows(spark, schema, [(20, "ha!", True, "2026-04-01"), (None, None, None, None)]).collect()
+    assert tuple(row[0]) == (D("20"), "ha!", True, dt.date(2026, 4, 1))
+    assert tuple(row[1]) == (None, None, None, None)
+    with pytest.raises(Exception):
+        literal_rows(spark, schema, [("x", "a", True, "2026-04-01")]).collect()
