@@ -8,22 +8,22 @@ to Catalyst and AQE, which pick a shuffle join.
 ``hot_key_join`` joins a large side to another side on one key when a single
 key may hold a large share of the large side (a frequent customer, a busy
 truck).  Hot keys are found with a partial aggregation whose result is bounded
-by ``1 / hot_fraction`` keys; rows with hot keys join against a broadcast of
-the matching rows of the other side (size checked), and all other rows take an
-ordinary shuffle join.  Null keys never match: an inner join drops them and a
-left join passes them through without entering the shuffle.
+by ``1 / hot_fraction`` keys; their rows are salted across several tasks and
+the matching rows of the other side are repeated once per salt.  Null keys
+never match: an inner join drops them before the shuffle and a left join
+spreads them over the salts instead of one partition.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSION_ROW_LIMIT = 2_000_000
 HOT_FRACTION = 0.01
-HOT_SIDE_ROW_LIMIT = 1_000_000
+SALT_BUCKETS = 32
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -78,11 +78,6 @@ def hot_keys(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> lis
     return [r[key] for r in counts.where(F.col("count") > threshold).select(key).collect()]
 
 
-def _null_columns(other: DataFrame) -> list[Column]:
-    """Typed nulls for every column of ``other``: the right side of an unmatched left-join row."""
-    return [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields]
-
-
 def hot_key_join(
     big: DataFrame,
     other: DataFrame,
@@ -92,6 +87,7 @@ def hot_key_join(
     hot_fraction: float = HOT_FRACTION,
     broadcast_rows: int | None = None,
     other_is_small: bool | None = None,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``big`` to ``other`` on ``big[big_key] == other[other_key]``.
 
@@ -100,29 +96,42 @@ def hot_key_join(
     ``how`` is ``"inner"`` or ``"left"``.  ``other`` is broadcast whole when it
     has at most ``broadcast_rows`` rows (default ``DIMENSION_ROW_LIMIT``);
     ``other_is_small`` passes in that fact when the caller has already proven it.
+
+    Otherwise the join is one shuffle join on (key, salt).  Rows of ``big``
+    with a hot key, or with a null key in a left join, get a salt in
+    ``[0, salt_buckets)`` from a hash of the whole row (deterministic, so a
+    retried task routes every row exactly as before); the rows of ``other``
+    with a hot key are repeated once per salt.  A hot key thus spreads over
+    ``salt_buckets`` tasks, null keys no longer pile into one partition, and
+    ``big`` is scanned once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    cond_cols = (big_key, other_key)
     limit = DIMENSION_ROW_LIMIT if broadcast_rows is None else broadcast_rows
     if other_is_small is None:
         other_is_small = has_at_most(other, limit)
     if other_is_small:
-        return big.join(F.broadcast(other), big[cond_cols[0]] == other[cond_cols[1]], how)
+        return big.join(F.broadcast(other), big[big_key] == other[other_key], how)
 
     keys = hot_keys(big, big_key, hot_fraction)
-    parts: list[DataFrame] = []
-    key_col = F.col(big_key)
-    cold = big.where(key_col.isNotNull())
+    key = F.col(big_key)
+    spread = key.isNull() if how == "left" else F.lit(False)
+    if keys:
+        spread = spread | key.isin(keys)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.withColumn(
+        "_salt", F.when(spread, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
+    )
     if keys:
-        hot_other = other.where(F.col(other_key).isin(keys))
-        if has_at_most(hot_other, HOT_SIDE_ROW_LIMIT):
-            hot = big.where(key_col.isin(keys))
-            parts.append(hot.join(F.broadcast(hot_other), hot[big_key] == hot_other[other_key], how))
-            cold = cold.where(~key_col.isin(keys))
-        # Otherwise the hot keys stay in the shuffle join, where AQE splits skewed partitions.
-    parts.append(cold.join(other, cold[big_key] == other[other_key], how))
-    if how == "left":
-        nulls = big.where(key_col.isNull())
-        parts.append(nulls.select("*", *_null_columns(other)))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        repeats = F.when(
+            F.col(other_key).isin(keys), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        ).otherwise(F.array(F.lit(0)))
+    else:
+        repeats = F.array(F.lit(0))
+    salted_other = other.withColumn("_other_salt", F.explode(repeats))
+    joined = salted_big.join(
+        salted_other,
+        (salted_big[big_key] == salted_other[other_key]) & (salted_big["_salt"] == salted_other["_other_salt"]),
+        how,
+    )
+    return joined.drop("_salt", "_other_salt")
