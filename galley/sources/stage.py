@@ -143,13 +143,15 @@ def with_validity(lines: DataFrame, table_col: str = "target_table") -> DataFram
             for table in RAW_TABLES
         ],
     )
-    checks = F.lit(None).cast("boolean")
+    # One flat CASE with a branch per table.
+    checks = None
     for table in RAW_TABLES:
         schema = RAW_SCHEMAS[table]
         p = F.col(f"_p_{table}")
         oks = [_convert(p.getField(f"f{i}"), f, table)[1] for i, f in enumerate(schema.fields)]
         ok = reduce(lambda a, b: a & b, oks, p.getField(_CORRUPT).isNull())
-        checks = F.when(F.col(table_col) == table, ok).otherwise(checks)
+        branch = F.col(table_col) == table
+        checks = F.when(branch, ok) if checks is None else checks.when(branch, ok)
     valid = F.when(F.col("line").isNotNull(), checks)
     return parsed.select(*lines.columns, valid.alias("is_valid"))
 
