@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def main() -> None:
+    """Parse the command line, run the named job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m galley", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job function, e.g. plans.marts.harmonized_orders")
     parser.add_argument("source", help="folder holding one Parquet dataset per table")

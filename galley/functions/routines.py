@@ -44,19 +44,23 @@ def register_menu_routines(spark: SparkSession, menu: DataFrame, view: str = MEN
 
 
 def max_menu_price(spark: SparkSession) -> DataFrame:
+    """One row: the highest menu sale price as DECIMAL(5,2)."""
     return spark.sql("SELECT max_menu_price() AS max_price")
 
 
 def min_menu_price(spark: SparkSession) -> DataFrame:
+    """One row: the lowest menu sale price as DECIMAL(5,2)."""
     return spark.sql("SELECT min_menu_price() AS min_price")
 
 
 def max_menu_price_converted(spark: SparkSession, rate) -> DataFrame:
+    """One row: ``rate`` times the highest menu price, as DECIMAL(5,2); a null rate gives null."""
     rate_lit = "CAST(NULL AS DECIMAL(12,8))" if rate is None else f"{Decimal(str(rate))}BD"
     return spark.sql(f"SELECT max_menu_price_converted({rate_lit}) AS max_price_converted")
 
 
 def prices_above(spark: SparkSession, price_floor) -> DataFrame:
+    """Items priced strictly above ``price_floor``, dearest first."""
     return spark.sql(
         "SELECT item, price FROM menu_prices_above(:floor) ORDER BY price DESC",
         args={"floor": Decimal(str(price_floor))},
@@ -64,6 +68,7 @@ def prices_above(spark: SparkSession, price_floor) -> DataFrame:
 
 
 def prices_below(spark: SparkSession, price_ceiling) -> DataFrame:
+    """Items priced strictly below ``price_ceiling``, dearest first."""
     return spark.sql(
         "SELECT item, price FROM menu_prices_below(:ceiling) ORDER BY price DESC",
         args={"ceiling": Decimal(str(price_ceiling))},

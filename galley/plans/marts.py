@@ -190,18 +190,21 @@ def _order_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def harmonized_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The order-line view, published as the session view ``harmonized_orders``."""
     df = build_harmonized_orders(**_order_tables(spark, source))
     publish_view(spark, df, "harmonized", "orders")
     return df
 
 
 def analytics_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The order-line view with the order date in front, published for analysts with its comment."""
     df = build_analytics_orders(build_harmonized_orders(**_order_tables(spark, source)))
     publish_view(spark, df, "analytics", "orders", ORDER_VIEW_COMMENT)
     return df
 
 
 def loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Per member profile: total sales and visited locations, published in the harmonized zone."""
     df = build_loyalty_metrics(
         read_table(spark, source, "customer_loyalty"), read_table(spark, source, "order_header")
     )
@@ -210,6 +213,7 @@ def loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def analytics_loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """The loyalty metrics unchanged, published for analysts with its comment."""
     df = build_loyalty_metrics(
         read_table(spark, source, "customer_loyalty"), read_table(spark, source, "order_header")
     )
@@ -218,12 +222,14 @@ def analytics_loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def truck_franchise_view(spark: SparkSession, source: str) -> DataFrame:
+    """Every truck with its franchisee's first and last name."""
     return build_truck_franchise_view(read_table(spark, source, "truck"), read_table(spark, source, "franchise"))
 
 
 def franchisee_truck_makes(
     spark: SparkSession, source: str, first_name: str = "Wilel", last_name: str = "Ulgalha"
 ) -> DataFrame:
+    """Truck ids and makes of the trucks run by a franchisee of the given exact name."""
     return makes_of_franchisee(truck_franchise_view(spark, source), first_name, last_name)
 
 

@@ -183,30 +183,36 @@ def ingredient_usage(menu: DataFrame, order_detail: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a source folder
 
 def brand_menu_items(spark: SparkSession, source: str, brand: str = "Polar Spoon") -> DataFrame:
+    """Names of the menu items sold by one truck brand (exact match)."""
     return items_of_brand(read_table(spark, source, "menu"), brand)
 
 
 def item_profit(
     spark: SparkSession, source: str, brand: str = "The Cheesy Ladle", item: str = "Mango Sticky Rice"
 ) -> DataFrame:
+    """Whole-dollar profit of one named item of one brand."""
     return whole_dollar_profit(read_table(spark, source, "menu"), brand, item)
 
 
 def category_item_count(
     spark: SparkSession, source: str, category: str = "Snack", subcategory: str = "Warm Option"
 ) -> DataFrame:
+    """Number of menu rows in one category and subcategory."""
     return count_in_category(read_table(spark, source, "menu"), category, subcategory)
 
 
 def max_price_by_subcategory(spark: SparkSession, source: str) -> DataFrame:
+    """Highest sale price per item subcategory, dearest first."""
     return max_price_per_subcategory(read_table(spark, source, "menu"))
 
 
 def median_profit_by_item(spark: SparkSession, source: str) -> DataFrame:
+    """Exact median profit per menu item name, highest first."""
     return median_profit_per_item(read_table(spark, source, "menu"))
 
 
 def menu_by_id_text(spark: SparkSession, source: str, id_text: str = "10007") -> DataFrame:
+    """Menu rows whose integer id equals the id written in ``id_text``."""
     return rows_with_id_text(read_table(spark, source, "menu"), id_text)
 
 
@@ -216,44 +222,53 @@ def menu_sample_rows(spark: SparkSession, source: str, n: int = 10) -> DataFrame
 
 
 def udf_max_price(spark: SparkSession, source: str) -> DataFrame:
+    """The highest menu price, through the SQL scalar function ``max_menu_price()``."""
     routines.register_menu_routines(spark, read_table(spark, source, "menu"))
     return routines.max_menu_price(spark)
 
 
 def udf_min_price(spark: SparkSession, source: str) -> DataFrame:
+    """The lowest menu price, through the SQL scalar function ``min_menu_price()``."""
     routines.register_menu_routines(spark, read_table(spark, source, "menu"))
     return routines.min_menu_price(spark)
 
 
 def udf_max_price_converted(spark: SparkSession, source: str, rate="1.35") -> DataFrame:
+    """The highest menu price times a currency rate, through ``max_menu_price_converted(rate)``."""
     routines.register_menu_routines(spark, read_table(spark, source, "menu"))
     return routines.max_menu_price_converted(spark, rate)
 
 
 def udf_winsorize(spark: SparkSession, source: str, up_bound="11.0", low_bound="4.0") -> DataFrame:
+    """Every menu price clamped to fixed bounds (upper bound given and tested first)."""
     return clamp_prices(read_table(spark, source, "menu"), up_bound, low_bound)
 
 
 def udtf_prices_above(spark: SparkSession, source: str, price_floor=15) -> DataFrame:
+    """Items priced strictly above a floor, through the SQL table function ``menu_prices_above``."""
     routines.register_menu_routines(spark, read_table(spark, source, "menu"))
     return routines.prices_above(spark, price_floor)
 
 
 def udtf_prices_below(spark: SparkSession, source: str, price_ceiling=3) -> DataFrame:
+    """Items priced strictly below a ceiling, through the SQL table function ``menu_prices_below``."""
     routines.register_menu_routines(spark, read_table(spark, source, "menu"))
     return routines.prices_below(spark, price_ceiling)
 
 
 def udtf_filtered(spark: SparkSession, source: str, price_floor=15, word: str = "chicken") -> DataFrame:
+    """Items above a price floor whose name contains a word, case ignored."""
     routines.register_menu_routines(spark, read_table(spark, source, "menu"))
     return routines.prices_above_matching(spark, price_floor, word)
 
 
 def variant_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Each menu row's health document parsed as a variant and returned whole."""
     return health_documents(read_table(spark, source, "menu"))
 
 
 def variant_typeof(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct top-level types of the health documents and of the wrapped costs."""
     return document_and_cost_types(read_table(spark, source, "menu"))
 
 
@@ -265,22 +280,27 @@ def create_table_as(spark: SparkSession, source: str, target: str | None = None)
 
 
 def variant_arithmetic(spark: SparkSession, source: str) -> DataFrame:
+    """Each wrapped cost of ``test_menu`` read back as a decimal, and doubled."""
     return doubled_costs(create_table_as(spark, source))
 
 
 def variant_get_key(spark: SparkSession, source: str) -> DataFrame:
+    """The ``menu_item_id`` key at the top of each health document, as an integer."""
     return document_item_ids(read_table(spark, source, "menu"))
 
 
 def variant_get_path(spark: SparkSession, source: str) -> DataFrame:
+    """The ingredient list of each menu row's first health-metrics entry."""
     return ingredient_lists(read_table(spark, source, "menu"))
 
 
 def variant_array_element(spark: SparkSession, source: str, item: str = "Mango Sticky Rice") -> DataFrame:
+    """The first listed ingredient of the menu rows named ``item``."""
     return first_ingredient(read_table(spark, source, "menu"), item)
 
 
 def items_by_ingredient(spark: SparkSession, source: str) -> DataFrame:
+    """Per ingredient: menu rows listing it and order lines that sold such an item."""
     return ingredient_usage(read_table(spark, source, "menu"), read_table(spark, source, "order_detail"))
 
 

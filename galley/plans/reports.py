@@ -176,27 +176,33 @@ def refunds_per_truck(order_detail: DataFrame, order_header: DataFrame) -> DataF
 # ---------------------------------------------------------------- jobs over a source folder
 
 def channel_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue and distinct orders per order channel (spellings folded) and month."""
     return revenue_by_channel(read_table(spark, source, "order_header"))
 
 
 def refunds_by_truck(spark: SparkSession, source: str) -> DataFrame:
+    """Refund lines, refunded units and refunded amount per truck."""
     return refunds_per_truck(read_table(spark, source, "order_detail"), read_table(spark, source, "order_header"))
 
 
 def daily_brand_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Daily line revenue, distinct orders and quantity per truck brand over the analytics order lines."""
     harmonized = marts.build_harmonized_orders(**marts._order_tables(spark, source))
     return brand_sales_by_day(marts.build_analytics_orders(harmonized))
 
 
 def monthly_city_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly order revenue and distinct orders per truck city, each distinct header row once."""
     return city_revenue_by_month(read_table(spark, source, "order_header"), read_table(spark, source, "truck"))
 
 
 def franchisee_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Line revenue and distinct trucks per franchisee over the order-line view."""
     return revenue_per_franchisee(marts.build_harmonized_orders(**marts._order_tables(spark, source)))
 
 
 def top_loyalty_members(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """The ``k`` member profiles with the highest total sales, with their visit counts."""
     loyalty = marts.build_loyalty_metrics(
         read_table(spark, source, "customer_loyalty"), read_table(spark, source, "order_header")
     )
@@ -204,30 +210,37 @@ def top_loyalty_members(spark: SparkSession, source: str, k: int = 10) -> DataFr
 
 
 def location_member_reach(spark: SparkSession, source: str) -> DataFrame:
+    """Per location: distinct loyalty members who ordered there and distinct orders."""
     return member_reach(read_table(spark, source, "order_header"), read_table(spark, source, "locations"))
 
 
 def approx_location_member_reach(spark: SparkSession, source: str) -> DataFrame:
+    """Per location: approximate distinct loyalty members (HyperLogLog++)."""
     return approx_member_reach(read_table(spark, source, "order_header"), read_table(spark, source, "locations"))
 
 
 def approx_median_order_total(spark: SparkSession, source: str) -> DataFrame:
+    """Per truck: approximate median order total and exact count of totals."""
     return approx_median_total(read_table(spark, source, "order_header"))
 
 
 def item_sales_by_truck(spark: SparkSession, source: str) -> DataFrame:
+    """Per truck and menu item: joined line count, quantity and revenue."""
     return sales_by_truck_and_item(read_table(spark, source, "order_detail"), read_table(spark, source, "order_header"))
 
 
 def order_time_span(spark: SparkSession, source: str) -> DataFrame:
+    """Earliest and latest order time and the number of header rows."""
     return time_span(read_table(spark, source, "order_header"))
 
 
 def latest_order_before_cutoff(spark: SparkSession, source: str, days: int = 180) -> DataFrame:
+    """The newest order time, the purge cutoff ``days`` before it, and the latest order before the cutoff."""
     return purge_cutoff(read_table(spark, source, "order_header"), days)
 
 
 def newest_loads(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """The ``k`` most recent file loads of the load log, newest first."""
     return newest_file_loads(read_table(spark, source, "copy_log"), k)
 
 
