@@ -62,9 +62,9 @@ def _snapshot_path(root: str, batch_id: int) -> str:
     return os.path.join(root, "snapshots", f"batch_id={batch_id}")
 
 
-def start_daily_sales(spark: SparkSession, landing: str, root: str):
+def start_daily_sales(spark: SparkSession, landing: str, root: str, files_per_batch: int = 100):
     """Start the stream over a landing folder of joined lines; returns the ``StreamingQuery``."""
-    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         previous = _latest_snapshot(spark, root, before=batch_id)
@@ -102,8 +102,8 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int | None = None)
     return all_snapshots.where(F.col("batch_id") == latest).select(*RESULT_SCHEMA.names)
 
 
-def run_daily_sales(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def run_daily_sales(spark: SparkSession, landing: str, root: str, files_per_batch: int = 100) -> DataFrame:
     """Process everything that has arrived in ``landing``; return the running totals."""
-    query = start_daily_sales(spark, landing, root)
+    query = start_daily_sales(spark, landing, root, files_per_batch)
     query.awaitTermination()
     return _latest_snapshot(spark, root)

@@ -1,8 +1,9 @@
 """Continuous stage load: order-header files are loaded as they arrive, each exactly once.
 
 The stream reads a landing folder of staged lines (schema of ``stage_lines``)
-where every landing file holds whole staged files, one landing file per
-micro-batch.  Each micro-batch runs the same whole-file load as
+where every landing file holds whole staged files; Spark's file source never
+splits a file across micro-batches, so every micro-batch holds whole staged
+files (``files_per_batch`` landing files at most, oldest first).  Each micro-batch runs the same whole-file load as
 ``copy_into``: files already in the load log are skipped, a file with a bad
 line is rejected whole, and a file's rows and its log row are committed
 together.  The stream's checkpoint records which landing files were
@@ -27,11 +28,12 @@ def start_stage_load(
     prefix: str = "raw_pos/order_header/",
     table: str = "order_header",
     checkpoint: str | None = None,
+    files_per_batch: int = 100,
 ):
     """Start the streaming load; returns the running ``StreamingQuery``."""
     lines = (
         spark.readStream.schema(LOG_SCHEMAS["stage_lines"])
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
 
@@ -52,8 +54,9 @@ def loaded_rows(store: loader.LoadStore, table: str = "order_header") -> DataFra
 
 
 def run_stage_load(spark: SparkSession, landing: str, store: loader.LoadStore,
-                   prefix: str = "raw_pos/order_header/", table: str = "order_header") -> DataFrame:
+                   prefix: str = "raw_pos/order_header/", table: str = "order_header",
+                   files_per_batch: int = 100) -> DataFrame:
     """Load everything that has arrived in ``landing`` and return the committed rows."""
-    query = start_stage_load(spark, landing, store, prefix, table)
+    query = start_stage_load(spark, landing, store, prefix, table, files_per_batch=files_per_batch)
     query.awaitTermination()
     return loaded_rows(store, table)
