@@ -4,8 +4,8 @@ The truck table's committed history is given as ``truck_versions`` (every
 version's rows) and ``statement_log`` (every statement, with the version it
 wrote).  Reads of the past work on that history directly; jobs that change
 or copy tables write into a versioned store under the session's shared
-folder.  Parameters that name a moment default to moments taken from the
-statement log, so results do not depend on the wall clock.
+folder.  A moment called ``now`` defaults to the clock; the moment of a past read
+defaults to the start of the first update in the statement log.
 """
 
 from __future__ import annotations
@@ -41,10 +41,6 @@ def _first_statement(log: DataFrame, operation: str) -> tuple[str, dt.datetime]:
     return row[0]["statement_id"], row[0]["started_at"]
 
 
-def _last_commit(log: DataFrame) -> dt.datetime:
-    return log.agg(F.max("committed_at")).first()[0]
-
-
 def _store(spark: SparkSession, label: str) -> H.VersionedStore:
     return H.VersionedStore(spark, new_run_root(spark, label))
 
@@ -70,9 +66,9 @@ def read_before_statement(spark: SparkSession, source: str, statement_id: str |
 def read_at_offset(
     spark: SparkSession, source: str, now: dt.datetime | None = None, offset_seconds: float = -60 * 0.1
 ) -> DataFrame:
-    """The truck table ``offset_seconds`` from ``now`` (default now: the last commit in the log)."""
+    """The truck table ``offset_seconds`` from ``now`` (default: the clock)."""
     versions, log = _given(spark, source)
-    now = now or _last_commit(log)
+    now = now or dt.datetime.now()
     at = now + dt.timedelta(seconds=float(offset_seconds))
     return H.rows_of(versions, H.version_at(log, "truck", at), TRUCK_COLUMNS)
 
@@ -82,7 +78,7 @@ def expire_versions(
 ) -> DataFrame:
     """Apply a retention period to a copy of the truck history; return the versions still readable."""
     versions, log = _given(spark, source)
-    now = now or _last_commit(log)
+    now = now or dt.datetime.now()
     store = _store(spark, "history")
     store.import_history("truck", versions, log)
     store.expire("truck", TRUCK, retention_days, now)
@@ -309,7 +305,7 @@ READ_AT_OFFSET_SQL = f"""
 SELECT {", ".join(TRUCK_COLUMNS)} FROM truck_versions
 WHERE version_id = (SELECT version_id FROM statement_log
                     WHERE table_name = 'truck' AND (version_id IS NOT NULL OR operation = 'DROP')
-                      AND committed_at <= (SELECT max(committed_at) FROM statement_log) - INTERVAL 6 SECOND
+                      AND committed_at <= CAST(now() AS TIMESTAMP) - INTERVAL 6 SECOND
                     ORDER BY committed_at DESC LIMIT 1)"""
 
 CLONE_AS_OF_SQL = READ_AT_OFFSET_SQL
@@ -343,7 +339,7 @@ n AS (SELECT version_id, count(*) AS row_count FROM truck_versions GROUP BY vers
 SELECT c.version_id, c.committed_at, coalesce(n.row_count, 0) AS row_count
 FROM c LEFT JOIN n ON c.version_id = n.version_id
 WHERE c.superseded_at IS NULL
-   OR c.superseded_at >= (SELECT max(committed_at) FROM statement_log) - INTERVAL 90 DAY"""
+   OR c.superseded_at >= CAST(now() AS TIMESTAMP) - INTERVAL 90 DAY"""
 
 INCREASE_PRICES_SQL = """
 SELECT menu_id, menu_type_id, menu_type, truck_brand_name, menu_item_id, menu_item_name,
