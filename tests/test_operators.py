@@ -159,3 +159,17 @@ def test_literal_rows_coerce_text_and_nulls(spark):
     assert tuple(row[1]) == (None, None, None, None)
     with pytest.raises(Exception):
         literal_rows(spark, schema, [("x", "a", True, "2026-04-01")]).collect()
+
+
+def test_python_handler_as_vectorized_udf_matches_the_expression(spark):
+    from galley.functions.python_udfs import vectorized, winsorize_handler
+
+    rows = [(D("12"), D("11"), D("4")), (D("3"), D("11"), D("4")), (None, D("11"), D("4")),
+            (D("5"), D("4"), D("11")), (D("7"), None, D("8"))]
+    df = spark.createDataFrame(rows, "p decimal(38,4), up decimal(38,4), low decimal(38,4)")
+    clamp = vectorized(winsorize_handler, "decimal(38,4)")
+    got = df.select(
+        clamp("p", "up", "low").alias("udf"),
+        winsorize(F.col("p"), F.col("up"), F.col("low")).alias("native"),
+    ).collect()
+    assert [r["udf"] for r in got] == [r["native"] for r in got]
