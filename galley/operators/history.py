@@ -261,9 +261,13 @@ class VersionedStore:
             r[0] for r in log.where((F.col("table_name") == table) & F.col("version_id").isNotNull()
                                     & (F.col("operation") != EXPIRE)).select("version_id").collect()
         }
-        for version in sorted(all_ids - kept_ids - _expired(log, table)):
-            self._append_log(table, EXPIRE, version, None, dt.datetime.now(),
-                             note=f"retention_days={retention_days}")
+        expired = sorted(all_ids - kept_ids - _expired(log, table))
+        if expired:
+            now_ = dt.datetime.now()
+            self._write_log([
+                (uuid.uuid4().hex, table, EXPIRE, now_, now_, v, None, f"retention_days={retention_days}")
+                for v in expired
+            ])
         return kept
 
     def import_history(self, table: str, versions: DataFrame, log: DataFrame) -> None:
