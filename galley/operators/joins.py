@@ -88,6 +88,7 @@ def hot_key_join(
     broadcast_rows: int | None = None,
     other_is_small: bool | None = None,
     salt_buckets: int = SALT_BUCKETS,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``other`` on ``big[big_key] == other[other_key]``.
 
@@ -103,7 +104,10 @@ def hot_key_join(
     retried task routes every row exactly as before); the rows of ``other``
     with a hot key are repeated once per salt.  A hot key thus spreads over
     ``salt_buckets`` tasks, null keys no longer pile into one partition, and
-    ``big`` is scanned once.
+    ``big`` is scanned once.  ``hot_from`` (a frame with a ``big_key``
+    column) is where hot keys are counted when that is cheaper than ``big``
+    itself, such as the base table before enrichment joins; which keys are
+    salted affects only how work spreads, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -113,7 +117,7 @@ def hot_key_join(
     if other_is_small:
         return big.join(F.broadcast(other), big[big_key] == other[other_key], how)
 
-    keys = hot_keys(big, big_key, hot_fraction)
+    keys = hot_keys(big if hot_from is None else hot_from, big_key, hot_fraction)
     key = F.col(big_key)
     spread = key.isNull() if how == "left" else F.lit(False)
     if keys:

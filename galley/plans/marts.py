@@ -104,6 +104,7 @@ def build_harmonized_orders(
     with_member = hot_key_join(
         with_loc.drop("location_id"), members, "customer_id", "m_customer_id", "left",
         broadcast_rows=MEMBER_BROADCAST_ROWS, other_is_small=small["members"],
+        hot_from=order_header.select("customer_id"),
     )
     headers = with_member.select(
         "order_id", "truck_id", "order_ts", "primary_city", "region", "country",
