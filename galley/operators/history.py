@@ -50,6 +50,7 @@ def _state_rows(log: DataFrame, table: str) -> DataFrame:
     """Log rows that change what the table reads as: version writes and drops."""
     return log.where(
         (F.col("table_name") == table)
+        & (F.col("operation") != EXPIRE)
         & (F.col("version_id").isNotNull() | F.col("operation").isin(*STATE_CHANGES))
     )
 

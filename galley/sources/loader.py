@@ -88,7 +88,8 @@ class LoadStore:
 
     def ensure_tables(self, tables) -> None:
         """Declare the typed target tables that do not exist yet (one small catalog write)."""
-        missing = [t for t in tables if t not in self.declared_tables()]
+        declared = self.declared_tables()
+        missing = [t for t in tables if t not in declared]
         if missing:
             rows = [(t, RAW_SCHEMAS[t].json()) for t in missing]
             self.spark.createDataFrame(rows, "table_name string, schema_json string").coalesce(1).write.mode(

@@ -69,6 +69,12 @@ def test_store_changes_drop_restore_and_retention(spark):
     assert [r["version_id"] for r in kept.collect()] == [3]
     with pytest.raises(H.HistoryError):
         store.read("t", base.schema, 1)
+    # A new handle on the same folder knows only the log: expiry markers are not versions.
+    reopened = H.VersionedStore(spark, store.root)
+    assert {r[0]: r[1] for r in reopened.read("t", base.schema).collect()} == {1: 1026, 2: 1026}
+    assert H.current_version(reopened.log(), "t") == 3
+    with pytest.raises(H.HistoryError):
+        reopened.read_before("t", base.schema, sid)
 
 
 def test_recorded_results_of_the_truck_history(spark):
