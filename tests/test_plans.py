@@ -117,3 +117,17 @@ def test_stage_prefix_reaches_the_scan(spark):
     plan = plan_of(loading.stage_list(spark, data_dir("sf0.01")))
     assert "StringStartsWith(file_name,raw_pos/order_header/)" in plan
     assert "ReadSchema: struct<file_name:string,file_modified_at:timestamp_ntz,line:string>" in plan
+
+
+@pytest.mark.parametrize("module,name", [
+    ("marts", "harmonized_orders"), ("marts", "loyalty_metrics"), ("menu", "median_profit_by_item"),
+    ("menu", "variant_get_key"), ("menu", "items_by_ingredient"), ("menu", "udf_winsorize"),
+    ("reports", "daily_brand_sales"), ("reports", "location_member_reach"), ("loading", "csv_stage_read"),
+    ("loading", "stage_list"),
+])
+def test_queries_stay_in_the_jvm(spark, module, name):
+    import importlib
+
+    job = getattr(importlib.import_module(f"galley.plans.{module}"), name)
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
