@@ -8,8 +8,9 @@ to Catalyst and AQE, which pick a shuffle join.
 ``hot_key_join`` joins a large side to another side on one key when a single
 key may hold a large share of the large side (a frequent customer, a busy
 truck).  Hot keys are found with a partial aggregation whose result is bounded
-by ``1 / hot_fraction`` keys; their rows are salted across several tasks and
-the matching rows of the other side are repeated once per salt.  Null keys
+by ``1 / hot_fraction`` keys; their rows are salted across several tasks
+(even identical copies of one row) and the matching rows of the other side
+are repeated once per salt.  Null keys
 never match: an inner join drops them before the shuffle and a left join
 spreads them over the salts instead of one partition.
 """
@@ -100,11 +101,13 @@ def hot_key_join(
 
     Otherwise the join is one shuffle join on (key, salt).  Rows of ``big``
     with a hot key, or with a null key in a left join, get a salt in
-    ``[0, salt_buckets)`` from a hash of the whole row (deterministic, so a
-    retried task routes every row exactly as before); the rows of ``other``
-    with a hot key are repeated once per salt.  A hot key thus spreads over
-    ``salt_buckets`` tasks, null keys no longer pile into one partition, and
-    ``big`` is scanned once.  ``hot_from`` (a frame with a ``big_key``
+    ``[0, salt_buckets)`` that cycles with their position, so even many copies
+    of one identical row spread evenly; the rows of ``other`` with a hot key
+    are repeated once per salt.  A hot key thus spreads over ``salt_buckets``
+    tasks, null keys no longer pile into one partition, and ``big`` is
+    scanned once.  The salt depends on row position, so Spark treats that
+    shuffle as indeterminate and re-runs the whole stage if shuffle output
+    is lost, which keeps results exact when executors fail.  ``hot_from`` (a frame with a ``big_key``
     column) is where hot keys are counted when that is cheaper than ``big``
     itself, such as the base table before enrichment joins; which keys are
     salted affects only how work spreads, never the result.
@@ -122,9 +125,9 @@ def hot_key_join(
     spread = key.isNull() if how == "left" else F.lit(False)
     if keys:
         spread = spread | key.isin(keys)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    position = F.monotonically_increasing_id()
     salted_big = big.withColumn(
-        "_salt", F.when(spread, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
+        "_salt", F.when(spread, F.pmod(position, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
     )
     if keys:
         repeats = F.when(

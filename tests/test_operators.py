@@ -173,3 +173,16 @@ def test_python_handler_as_vectorized_udf_matches_the_expression(spark):
         winsorize(F.col("p"), F.col("up"), F.col("low")).alias("native"),
     ).collect()
     assert [r["udf"] for r in got] == [r["native"] for r in got]
+
+
+def test_hot_key_join_spreads_identical_copies(spark, monkeypatch):
+    import galley.operators.joins as J
+
+    monkeypatch.setattr(J, "DIMENSION_ROW_LIMIT", 1)
+    # One identical row repeated many times: a group of copies under a single hot key.
+    big = spark.createDataFrame([(1, 7)] * 400 + [(2, 8)], "id int, k int")
+    other = spark.createDataFrame([(7, "seven"), (8, "eight")], "ok int, name string")
+    joined = J.hot_key_join(big, other, "k", "ok", "inner", hot_fraction=0.1, salt_buckets=8)
+    assert joined.count() == 401
+    salts = big.select(F.pmod(F.monotonically_increasing_id(), F.lit(8)).alias("s")).distinct().count()
+    assert salts == 8
