@@ -264,22 +264,37 @@ def decrease_item_price(spark: SparkSession, source: str, item: str = "Mango Sti
     return store.read("menu_dev", MENU)
 
 
+def purge_before(store: H.VersionedStore, table: str = "order_header", days: int = 180,
+                 time_column: str = "order_ts") -> int:
+    """Delete rows more than ``days`` days older than the newest ``time_column``; return removed rows.
+
+    The cutoff is the newest time minus ``days`` whole days; rows at or after
+    it and rows without a time stay.  The new version is written only when a
+    row goes, and the cutoff used is recorded in the statement log, so a
+    second run with the same parameters changes nothing.
+    """
+    schema = RAW_SCHEMAS[table]
+    rows = store.read(table, schema)
+    newest = rows.agg(F.max(time_column)).first()[0]
+    if newest is None:
+        return 0
+    cutoff = newest - dt.timedelta(days=int(days))
+    old = F.col(time_column) < F.lit(cutoff).cast("timestamp_ntz")
+    removed = rows.where(old).count()
+    if removed:
+        store.commit(table, delete_where(rows, old), "DELETE", rows_affected=removed,
+                     note=f"cutoff={cutoff.isoformat(sep=' ')}")
+    return removed
+
+
 def purge_old_orders(spark: SparkSession, source: str, days: int = 180) -> DataFrame:
     """On a clone of the raw schema, delete headers more than ``days`` days older than the newest order.
 
-    The cutoff is the newest order time minus ``days`` whole days; rows at or
-    after it and rows without a time stay.  Order lines are left alone.  The
-    cutoff used is recorded in the statement log.
+    Order lines are left alone.  Returns the header rows kept.
     """
     store = _store(spark, "purge")
-    copies = clone_schema(spark, source, store)
-    headers = copies["order_header"]
-    newest = headers.agg(F.max("order_ts")).first()[0]
-    if newest is None:
-        return headers
-    cutoff = newest - dt.timedelta(days=int(days))
-    kept = delete_where(headers, F.col("order_ts") < F.lit(cutoff).cast("timestamp_ntz"))
-    store.commit("order_header", kept, "DELETE", note=f"cutoff={cutoff.isoformat(sep=' ')}")
+    clone_schema(spark, source, store)
+    purge_before(store, "order_header", days)
     return store.read("order_header", RAW_SCHEMAS["order_header"])
 
 

@@ -112,3 +112,19 @@ def test_materialized_result_follows_its_source_after_refresh(spark):
     assert result.read().count() == 1  # stored rows stay until refreshed
     result.refresh()
     assert result.read().count() == 2
+
+
+def test_a_second_purge_removes_nothing_and_lines_stay(spark):
+    from galley.catalog import RAW_SCHEMAS
+
+    store = H.VersionedStore(spark, tempfile.mkdtemp(prefix="purge-"))
+    copies = versions.clone_schema(spark, data_dir("sf0.001"), store)
+    lines_before = copies["order_detail"].count()
+    first = versions.purge_before(store, "order_header", 180)
+    assert first > 0
+    assert versions.purge_before(store, "order_header", 180) == 0
+    kept = store.read("order_header", RAW_SCHEMAS["order_header"])
+    newest = kept.agg(F.max("order_ts")).first()[0]
+    cutoff = newest - dt.timedelta(days=180)
+    assert kept.where(F.col("order_ts") < F.lit(cutoff)).count() == 0
+    assert store.read("order_detail", RAW_SCHEMAS["order_detail"]).count() == lines_before

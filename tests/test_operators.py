@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from galley.functions import variant as V
@@ -186,3 +188,23 @@ def test_hot_key_join_spreads_identical_copies(spark, monkeypatch):
     assert joined.count() == 401
     salts = big.select(F.pmod(F.monotonically_increasing_id(), F.lit(8)).alias("s")).distinct().count()
     assert salts == 8
+
+
+_money = st.decimals(min_value=-1000, max_value=1000, places=4, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    values=st.lists(st.one_of(st.none(), _money), min_size=1, max_size=40),
+    bounds=st.tuples(_money, _money),
+)
+def test_clamp_stays_within_its_bounds(spark, values, bounds):
+    low, up = min(bounds), max(bounds)
+    df = spark.createDataFrame([(v,) for v in values], "p decimal(38,4)")
+    got = [r[0] for r in df.select(winsorize(F.col("p"), money(up), money(low))).collect()]
+    for v, g in zip(values, got):
+        if v is None:
+            assert g is None
+        else:
+            assert low <= g <= up
+            assert g == v or g in (low, up)
