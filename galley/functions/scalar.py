@@ -42,3 +42,15 @@ def add_days(ts: Column, days: int) -> Column:
     """Shift a timestamp by whole days of 24 hours, keeping the time of day."""
     return F.timestamp_add("DAY", F.lit(int(days)), ts)
 
+
+
+def ntz(value) -> Column:
+    """A zone-less timestamp literal from a Python ``datetime``.
+
+    The literal is built from text, so neither the Python process's time
+    zone nor the session's shifts it (a ``datetime`` passed to ``lit`` is
+    read as a zoned timestamp).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

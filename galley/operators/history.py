@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.catalog import LOG_SCHEMAS
+from galley.functions.scalar import ntz
 from galley.warehouse import path_exists
 
 LOG_SCHEMA = T.StructType(
@@ -76,7 +77,7 @@ def _pick(rows: DataFrame, log: DataFrame, table: str, what: str) -> int:
 
 def version_at(log: DataFrame, table: str, at: dt.datetime) -> int:
     """Version the table reads as at time ``at``."""
-    rows = _state_rows(log, table).where(F.col("committed_at") <= F.lit(at).cast("timestamp_ntz"))
+    rows = _state_rows(log, table).where(F.col("committed_at") <= ntz(at))
     return _pick(rows, log, table, f"at or before {at}")
 
 
@@ -86,7 +87,7 @@ def version_before(log: DataFrame, table: str, statement_id: str) -> int:
     if not found:
         raise HistoryError(f"unknown statement {statement_id}")
     started = found[0][0]
-    rows = _state_rows(log, table).where(F.col("committed_at") < F.lit(started).cast("timestamp_ntz"))
+    rows = _state_rows(log, table).where(F.col("committed_at") < ntz(started))
     return _pick(rows, log, table, f"before statement {statement_id}")
 
 
@@ -114,7 +115,7 @@ def retained_versions(log: DataFrame, versions: DataFrame, table: str, retention
     timed = commits.select(
         "version_id", "committed_at", F.lead("committed_at").over(order).alias("superseded_at")
     )
-    horizon = F.timestamp_add("DAY", F.lit(-int(retention_days)), F.lit(now).cast("timestamp_ntz"))
+    horizon = F.timestamp_add("DAY", F.lit(-int(retention_days)), ntz(now))
     kept = timed.where(F.col("superseded_at").isNull() | (F.col("superseded_at") >= horizon))
     counts = versions.groupBy("version_id").agg(F.count(F.lit(1)).alias("row_count"))
     return kept.join(counts, "version_id", "left").select(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import RAW_SCHEMAS, RAW_TABLES, TRUCK_COLUMNS, read_table
-from galley.functions.scalar import add_days
+from galley.functions.scalar import ntz
 from galley.operators import history as H
 from galley.operators.mutations import delete_where, literal_rows, update_all, update_where
 from galley.plans import marts
@@ -93,7 +93,7 @@ def restore_dropped(spark: SparkSession, source: str) -> DataFrame:
     """
     versions, log = _given(spark, source)
     drop_id, drop_started = _first_statement(log, "DROP")
-    before = log.where(F.col("committed_at") < F.lit(drop_started).cast("timestamp_ntz"))
+    before = log.where(F.col("committed_at") < ntz(drop_started))
     kept_versions = before.where(F.col("version_id").isNotNull()).select("version_id")
     store = _store(spark, "restore")
     store.import_history("truck", versions.join(kept_versions, "version_id", "left_semi"), before)
@@ -279,7 +279,7 @@ def purge_before(store: H.VersionedStore, table: str = "order_header", days: int
     if newest is None:
         return 0
     cutoff = newest - dt.timedelta(days=int(days))
-    old = F.col(time_column) < F.lit(cutoff).cast("timestamp_ntz")
+    old = F.col(time_column) < ntz(cutoff)
     removed = rows.where(old).count()
     if removed:
         store.commit(table, delete_where(rows, old), "DELETE", rows_affected=removed,

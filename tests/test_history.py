@@ -126,5 +126,21 @@ def test_a_second_purge_removes_nothing_and_lines_stay(spark):
     kept = store.read("order_header", RAW_SCHEMAS["order_header"])
     newest = kept.agg(F.max("order_ts")).first()[0]
     cutoff = newest - dt.timedelta(days=180)
-    assert kept.where(F.col("order_ts") < F.lit(cutoff)).count() == 0
+    assert kept.where(F.col("order_ts") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")).count() == 0
     assert store.read("order_detail", RAW_SCHEMAS["order_detail"]).count() == lines_before
+
+
+def test_version_lookups_ignore_the_session_time_zone(spark):
+    log = _log(spark, [
+        ("s1", "truck", "CREATE_CLONE", t(9), t(10), 1, 3),
+        ("s2", "truck", "UPDATE", t(12), t(13), 2, 3),
+    ])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert H.version_at(log, "truck", t(10)) == 1
+        assert H.version_at(log, "truck", t(13)) == 2
+        assert H.version_at(log, "truck", t(12, 59, 59)) == 1
+        assert H.version_before(log, "truck", "s2") == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -23,7 +23,7 @@ def _as_lines(df, table: str):
     numbered = df.select(*text).withColumn("line_no", F.monotonically_increasing_id().cast("int"))
     return numbered.select(
         F.lit(f"{stage.prefix_for(table)}round_trip.csv").alias("file_name"),
-        F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("file_modified_at"),
+        F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("file_modified_at"),
         "line_no",
         F.to_csv(F.struct(*[F.col(c) for c in df.columns]), WRITE_OPTIONS).alias("line"),
     ), numbered
