@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galley.catalog import RAW_TABLES, read_table
 from galley.sources import loader, stage
@@ -87,14 +88,12 @@ def resume_load(spark: SparkSession, source: str, store_root: str | None = None)
 
 def _staged_tables(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Raw tables with at least one staged file under their (non-subset) prefix."""
-    frames = [
-        stage.under_prefix(lines, stage.prefix_for(t)).select("file_name").limit(1).selectExpr(f"'{t}' AS table_name")
-        for t in RAW_TABLES
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    prefixes = {t: stage.prefix_for(t) for t in RAW_TABLES}
+    return (
+        lines.select(stage.table_by_prefix(F.col("file_name"), prefixes).alias("table_name"))
+        .where(F.col("table_name").isNotNull())
+        .distinct()
+    )
 
 
 # ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
