@@ -12,6 +12,7 @@ from galley.catalog import LOG_SCHEMAS
 from galley.sources import loader, stage
 
 T0 = dt.datetime(2023, 10, 25, 1, 0)
+# An order-header CSV line made up for the test; cases below alter it.
 GOOD_HEADER = "1,37,1177.0,100001,,5,08:00:00,14:00:00,Kiosk,2023-10-25 09:46:37.242943,,USD,10.5000,,,10.5000"
 
 
