@@ -2,10 +2,11 @@
 
 Plan shape of ``harmonized_orders``: the order header is first enriched with
 its truck, franchisee and location (fixed-size dimensions, broadcast after a
-bounded row check), then left-joined to loyalty members with hot customers
-split out of the shuffle and null customers passed around it, and only then
-joined to the order lines on ``order_id`` (the one large-to-large join), with
-the menu broadcast onto the lines.  Every join keeps bag semantics: repeated
+bounded row check), then left-joined to loyalty members (broadcast when
+proven small, otherwise one shuffle join in which hot and null customers are
+salted across tasks), and only then joined to the order lines on
+``order_id`` (the one large-to-large join), with the menu broadcast onto the
+lines.  Every join keeps bag semantics: repeated
 rows or keys multiply output rows, and null keys never match.
 """
 
@@ -63,7 +64,7 @@ def build_harmonized_orders(
     the location ids and the menu items against the dimension bound, and the
     member table against a lower bound (members are wide and grow with the
     business).  Proven-small sides are broadcast; the others take shuffle
-    joins, with hot members split out.
+    joins, with hot members salted across tasks.
     """
     header = order_header.select(
         "order_id", "truck_id", "order_ts", "location_id", "customer_id", "order_amount",
