@@ -12,14 +12,12 @@ rows or keys multiply output rows, and null keys never match.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import TRUCK_COLUMNS, read_table
 from galley.operators.joins import DIMENSION_ROW_LIMIT, bounded_broadcast, hot_key_join, proven_small
-from galley.warehouse import new_run_root
 
 HARMONIZED_COLUMNS = (
     "order_id", "truck_id", "order_ts", "order_detail_id", "line_number", "truck_brand_name",
