@@ -127,3 +127,14 @@ def test_a_stopped_load_leaves_nothing_visible_and_resumes(spark):
     assert store.read_table("order_header").count() == 1
     added = {r[0]: (r[1], r[2]) for r in loader.added_by_table(store).collect()}
     assert added["order_header"] == (1, 1)
+
+
+def test_subset_load_takes_order_tables_from_subset_prefixes(spark):
+    from galley.plans import loading
+    from tests.conftest import data_dir
+
+    report = {r["table_name"]: r for r in loading.load_raw_zone(spark, data_dir("sf0.01"), subset=True).collect()}
+    assert report["order_header"]["files_loaded"] == 1 and report["order_header"]["rows_loaded"] > 0
+    assert "order_detail" not in report  # no staged file under the subset prefix for order lines
+    full = {r["table_name"]: r for r in loading.load_raw_zone(spark, data_dir("sf0.01")).collect()}
+    assert full["order_header"]["files_loaded"] > 1 and "order_detail" in full
