@@ -5,7 +5,7 @@ statement log ``(statement_id, table_name, operation, started_at,
 committed_at, version_id, rows_affected, note)``.  A change reads the current
 version and writes the next one; a read of the past looks up one version id
 in the (small) log and then scans only that partition.  Only log lookups
-reach the Python driver, never table rows.
+reach the Spark driver, never table rows.
 
 Rules for reading the past:
 

@@ -2,7 +2,7 @@
 
 The menu is a fixed-size dimension, but every query here is written as it
 would be for a large table: filters and projections reach the Parquet scan,
-aggregations are partial-then-final, and no rows pass through the driver.
+aggregations are partial-then-final, and no rows pass through the Spark driver.
 """
 
 from __future__ import annotations

@@ -124,7 +124,7 @@ def purge_cutoff(order_header: DataFrame, days: int) -> DataFrame:
     """Newest order time, the cutoff ``days`` whole days before it, and the latest order before it.
 
     The newest time is a scalar subquery, so both steps run on the cluster and
-    no value passes through the Python driver.
+    no value passes through the Spark driver.
     """
     newest = order_header.select(F.max("order_ts")).scalar()
     cutoff = add_days(newest, -int(days))
