@@ -57,6 +57,28 @@ def load_raw_zone(spark: SparkSession, source: str, subset: bool = False) -> Dat
     return _with_staged_tables(loader.summarize_by_table(audit), audit)
 
 
+def file_load_latency(lines: DataFrame, copy_log: DataFrame) -> DataFrame:
+    """Per loaded file: when it was staged, when it was loaded, and the seconds in between.
+
+    The stage is reduced to one row per file before it meets the load log, so
+    a file with many lines costs one partial row per task.
+    """
+    staged = lines.groupBy("file_name").agg(F.max("file_modified_at").alias("modified_at"))
+    loads = copy_log.where(F.col("status") == "LOADED").select("file_name", "table_name", "loaded_at")
+    joined = loads.join(staged, "file_name")
+    # Zone-less difference: no time zone (or daylight-saving change) enters it.
+    micros = F.timestamp_diff("MICROSECOND", F.col("modified_at"), F.col("loaded_at"))
+    return joined.select(
+        "file_name", "table_name", "modified_at", "loaded_at",
+        (micros.cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(18,6)").alias("latency_seconds"),
+    )
+
+
+def stage_load_latency(spark: SparkSession, source: str) -> DataFrame:
+    """Per file loaded from the stage: modification time, load time and the latency between them."""
+    return file_load_latency(_lines(spark, source), read_table(spark, source, "copy_log"))
+
+
 def _with_staged_tables(summary: DataFrame, audit: DataFrame) -> DataFrame:
     # Only tables with at least one staged file under their prefix report a row.
     return summary.join(audit.select("table_name").distinct(), "table_name", "left_semi")
@@ -98,6 +120,14 @@ def _staged_tables(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
+STAGE_LOAD_LATENCY_SQL = """
+SELECT c.file_name, c.table_name, s.modified_at, c.loaded_at,
+       CAST((epoch_us(c.loaded_at) - epoch_us(s.modified_at)) / 1000000.0 AS DECIMAL(18,6)) AS latency_seconds
+FROM copy_log c
+JOIN (SELECT file_name, max(file_modified_at) AS modified_at FROM stage_lines GROUP BY file_name) s
+  ON c.file_name = s.file_name
+WHERE c.status = 'LOADED'"""
+
 STAGE_LIST_SQL = """
 SELECT file_name, count(line) AS line_count, max(file_modified_at) AS modified_at
 FROM stage_lines WHERE starts_with(file_name, 'raw_pos/order_header/')
