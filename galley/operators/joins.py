@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 DIMENSION_ROW_LIMIT = 2_000_000
 HOT_FRACTION = 0.01
-SALT_BUCKETS = 32
+ROWS_PER_SALT = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -65,18 +65,28 @@ def bounded_broadcasts(frames: dict[str, DataFrame], max_rows: int = DIMENSION_R
 
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> list:
-    """Keys that hold more than ``hot_fraction`` of the non-null rows of ``df``.
+    """Non-null keys that hold more than ``hot_fraction`` of the rows of ``df``.
 
     At most ``1 / hot_fraction`` keys can qualify, so the collected list is
     bounded no matter how large ``df`` grows.
     """
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).count()
-    total = keyed.count()
+    return [k for k in hot_key_counts(df, key, hot_fraction) if k is not None]
+
+
+def hot_key_counts(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> dict:
+    """Row counts of the hot keys of ``df`` (see ``hot_keys``), plus ``None`` for null keys.
+
+    Null keys are reported under ``None`` whenever there are any, since they
+    all meet in one partition of a shuffle.  The result has at most
+    ``1 / hot_fraction + 1`` entries.
+    """
+    counts = df.groupBy(key).count()
+    total = df.count()
     if total == 0:
-        return []
+        return {}
     threshold = max(1, int(total * hot_fraction))
-    return [r[key] for r in counts.where(F.col("count") > threshold).select(key).collect()]
+    hot = counts.where(F.col(key).isNull() | (F.col("count") > threshold)).collect()
+    return {r[key]: r["count"] for r in hot}
 
 
 def hot_key_join(
@@ -88,7 +98,7 @@ def hot_key_join(
     hot_fraction: float = HOT_FRACTION,
     broadcast_rows: int | None = None,
     other_is_small: bool | None = None,
-    salt_buckets: int = SALT_BUCKETS,
+    rows_per_salt: int = ROWS_PER_SALT,
     hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``other`` on ``big[big_key] == other[other_key]``.
@@ -99,13 +109,13 @@ def hot_key_join(
     has at most ``broadcast_rows`` rows (default ``DIMENSION_ROW_LIMIT``);
     ``other_is_small`` passes in that fact when the caller has already proven it.
 
-    Otherwise the join is one shuffle join on (key, salt).  Rows of ``big``
-    with a hot key, or with a null key in a left join, get a salt in
-    ``[0, salt_buckets)`` that cycles with their position, so even many copies
-    of one identical row spread evenly; the rows of ``other`` with a hot key
-    are repeated once per salt.  A hot key thus spreads over ``salt_buckets``
-    tasks, null keys no longer pile into one partition, and ``big`` is
-    scanned once.  The salt depends on row position, so Spark treats that
+    Otherwise the join is one shuffle join on (key, salt).  Each hot key (and,
+    in a left join, the null key) gets ``ceil(rows / rows_per_salt)`` salts,
+    from the row counts found while looking for hot keys; its rows of ``big``
+    take a salt that cycles with their position, so even many copies of one
+    identical row spread evenly, and its rows of ``other`` are repeated once
+    per salt.  No task then receives more than about ``rows_per_salt`` rows
+    of one key, however large the key grows, and ``big`` is scanned once.  The salt depends on row position, so Spark treats that
     shuffle as indeterminate and re-runs the whole stage if shuffle output
     is lost, which keeps results exact when executors fail.  ``hot_from`` (a frame with a ``big_key``
     column) is where hot keys are counted when that is cheaper than ``big``
@@ -120,21 +130,23 @@ def hot_key_join(
     if other_is_small:
         return big.join(F.broadcast(other), big[big_key] == other[other_key], how)
 
-    keys = hot_keys(big if hot_from is None else hot_from, big_key, hot_fraction)
+    counts = hot_key_counts(big if hot_from is None else hot_from, big_key, hot_fraction)
+    salts = {k: max(1, -(-n // rows_per_salt)) for k, n in counts.items() if k is not None}
+    null_salts = max(1, -(-counts.get(None, 0) // rows_per_salt)) if how == "left" else 1
     key = F.col(big_key)
-    spread = key.isNull() if how == "left" else F.lit(False)
-    if keys:
-        spread = spread | key.isin(keys)
     position = F.monotonically_increasing_id()
-    salted_big = big.withColumn(
-        "_salt", F.when(spread, F.pmod(position, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
-    )
-    if keys:
-        repeats = F.when(
-            F.col(other_key).isin(keys), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-        ).otherwise(F.array(F.lit(0)))
+    if salts:
+        salt_map = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
+        big_salts = F.coalesce(F.try_element_at(salt_map, key), F.lit(1))
+        other_salts = F.when(F.col(other_key).isNull(), F.lit(1)).otherwise(
+            F.coalesce(F.try_element_at(salt_map, F.col(other_key)), F.lit(1))
+        )
     else:
-        repeats = F.array(F.lit(0))
+        big_salts = F.lit(1)
+        other_salts = F.lit(1)
+    buckets = F.when(key.isNull(), F.lit(null_salts)).otherwise(big_salts)
+    salted_big = big.withColumn("_salt", F.pmod(position, buckets.cast("long")).cast("int"))
+    repeats = F.sequence(F.lit(0), other_salts - F.lit(1))
     salted_other = other.withColumn("_other_salt", F.explode(repeats))
     joined = salted_big.join(
         salted_other,

@@ -128,7 +128,7 @@ def test_hot_key_join_equals_plain_join(spark, how, monkeypatch):
     )
     other = spark.createDataFrame([(1, "one"), (1, "uno"), (2, "two"), (5, "five"), (None, "nothing")],
                                   "ok int, name string")
-    got = hot_key_join(big, other, "k", "ok", how, hot_fraction=0.1)
+    got = hot_key_join(big, other, "k", "ok", how, hot_fraction=0.1, rows_per_salt=7)
     want = big.join(other, big["k"] == other["ok"], how)
     assert _bag(got) == _bag(want)
 
@@ -184,10 +184,9 @@ def test_hot_key_join_spreads_identical_copies(spark, monkeypatch):
     # One identical row repeated many times: a group of copies under a single hot key.
     big = spark.createDataFrame([(1, 7)] * 400 + [(2, 8)], "id int, k int")
     other = spark.createDataFrame([(7, "seven"), (8, "eight")], "ok int, name string")
-    joined = J.hot_key_join(big, other, "k", "ok", "inner", hot_fraction=0.1, salt_buckets=8)
+    joined = J.hot_key_join(big, other, "k", "ok", "inner", hot_fraction=0.1, rows_per_salt=50)
     assert joined.count() == 401
-    salts = big.select(F.pmod(F.monotonically_increasing_id(), F.lit(8)).alias("s")).distinct().count()
-    assert salts == 8
+    assert J.hot_key_counts(big, "k", 0.1) == {7: 400}
 
 
 _money = st.decimals(min_value=-1000, max_value=1000, places=4, allow_nan=False, allow_infinity=False)
