@@ -5,39 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGE_PARTITIONS = 64
 
-def exact_median(df: DataFrame, key: str, value: str, out: str, scale: int = 5) -> DataFrame:
+
+def exact_median(
+    df: DataFrame, key: str, value: str, out: str, scale: int = 5, partitions: int = RANGE_PARTITIONS
+) -> DataFrame:
     """Exact median of ``value`` per ``key`` in decimal arithmetic.
 
-    Spark's ``median`` and ``percentile`` return doubles.  Here rows are first
-    counted per (key, value) with a partial aggregation, so a hot key costs one
-    row per distinct value rather than one per input row.  A running count over
-    the distinct values of each key then locates the lower middle (smallest
-    value whose running count reaches half the total) and the upper middle
-    (smallest value whose running count exceeds half); the median is their
-    mean at ``scale`` places.  Null values are ignored; a key whose values are
-    all null yields null.  Null keys form their own group.
+    Spark's ``median`` and ``percentile`` return doubles.  Here the median is
+    found from running counts, computed without gathering any key into one
+    task:
+
+    1. rows are counted per (key, value) with a partial aggregation, so ties
+       and copies collapse into one row;
+    2. those pairs are range-partitioned by (key, value), so a key with many
+       distinct values spreads over several ordered partitions;
+    3. running counts are taken inside each partition, and each partition's
+       offset per key comes from a small table of per-partition totals (one
+       row per partition a key touches);
+    4. the lower middle is the smallest value whose running count reaches
+       half the key's total, the upper middle the smallest that passes it;
+       the median is their mean at ``scale`` places.
+
+    Null values are ignored; a key whose values are all null yields null.
+    Null keys form their own group.
     """
-    counted = df.groupBy(key, value).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
     present = F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))
-    by_key = Window.partitionBy(key)
-    running = (
-        Window.partitionBy(key)
-        .orderBy(F.col(value).asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (
+        counted.repartitionByRange(partitions, F.col(key).asc_nulls_first(), F.col(value).asc_nulls_last())
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_present", present)
     )
-    ranked = counted.select(
-        key,
-        value,
-        F.sum(present).over(running).alias("_cum"),
-        F.sum(present).over(by_key).alias("_total"),
+    local = Window.partitionBy("_part", key).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    with_local = placed.withColumn("_local_cum", F.sum("_present").over(local))
+    part_totals = with_local.groupBy("_part", key).agg(F.sum("_present").alias("_part_total"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(key)
+    offsets = part_totals.select(
+        "_part",
+        F.col(key).alias("_key"),
+        F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part_total").over(whole_key).alias("_total"),
+    )
+    joined = with_local.join(
+        offsets, (with_local["_part"] == offsets["_part"]) & with_local[key].eqNullSafe(offsets["_key"])
+    )
+    cum = F.col("_offset") + F.col("_local_cum")
     live = F.col(value).isNotNull()
-    lower = F.min(F.when(live & (F.col("_cum") * 2 >= F.col("_total")), F.col(value)))
-    upper = F.min(F.when(live & (F.col("_cum") * 2 > F.col("_total")), F.col(value)))
-    return ranked.groupBy(key).agg(
+    lower = F.min(F.when(live & (cum * 2 >= F.col("_total")), F.col(value)))
+    upper = F.min(F.when(live & (cum * 2 > F.col("_total")), F.col(value)))
+    return joined.groupBy(with_local[key]).agg(
         ((lower + upper) / F.lit(2)).cast(f"decimal(38,{scale})").alias(out)
     )
-

@@ -207,3 +207,19 @@ def test_clamp_stays_within_its_bounds(spark, values, bounds):
         else:
             assert low <= g <= up
             assert g == v or g in (low, up)
+
+
+def test_exact_median_of_a_key_spread_over_many_partitions(spark):
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    rows = [("hot", D(rng.randint(0, 10**6)) / 10000) for _ in range(3000)]  # many distinct values
+    rows += [("hot", D("50.0000"))] * 500  # and a heap of copies of one value
+    rows += [("cold", D(v)) for v in ("1", "2", "3", "4")] + [("cold", None), (None, D("9"))]
+    df = spark.createDataFrame(rows, "k string, v decimal(38,4)")
+    got = {r["k"]: r["m"] for r in exact_median(df, "k", "v", "m", scale=5, partitions=16).collect()}
+    for k in ("hot", "cold", None):
+        values = sorted(v for key, v in rows if key == k and v is not None)
+        want = (D(statistics.median_low(values)) + D(statistics.median_high(values))) / 2
+        assert got[k] == want.quantize(D("0.00001"))
