@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_PARTITIONS = 64
-
-
 def exact_median(
-    df: DataFrame, key: str, value: str, out: str, scale: int = 5, partitions: int = RANGE_PARTITIONS
+    df: DataFrame, key: str, value: str, out: str, scale: int = 5, partitions: int | None = None
 ) -> DataFrame:
     """Exact median of ``value`` per ``key`` in decimal arithmetic.
 
@@ -20,7 +17,9 @@ def exact_median(
     1. rows are counted per (key, value) with a partial aggregation, so ties
        and copies collapse into one row;
     2. those pairs are range-partitioned by (key, value), so a key with many
-       distinct values spreads over several ordered partitions;
+       distinct values spreads over several ordered partitions (``partitions``
+       of them, or the session's shuffle partitions, which AQE may coalesce
+       for small inputs);
     3. running counts are taken inside each partition, and each partition's
        offset per key comes from a small table of per-partition totals (one
        row per partition a key touches);
@@ -33,8 +32,10 @@ def exact_median(
     """
     counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
     present = F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))
+    order = (F.col(key).asc_nulls_first(), F.col(value).asc_nulls_last())
+    ranged = counted.repartitionByRange(*order) if partitions is None else counted.repartitionByRange(partitions, *order)
     placed = (
-        counted.repartitionByRange(partitions, F.col(key).asc_nulls_first(), F.col(value).asc_nulls_last())
+        ranged
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_present", present)
     )
