@@ -173,8 +173,68 @@ def refunds_per_truck(order_detail: DataFrame, order_header: DataFrame) -> DataF
     )
 
 
+def total_mismatches(order_header: DataFrame) -> DataFrame:
+    """Per truck and month: orders whose total differs from their amount, and the summed difference.
+
+    Each distinct header row counts once; rows with either amount missing are
+    not compared.
+    """
+    headers = order_header.distinct()
+    differs = F.col("order_total").isNotNull() & F.col("order_amount").isNotNull() & (
+        F.col("order_total") != F.col("order_amount")
+    )
+    return (
+        headers.where(differs)
+        .groupBy("truck_id", F.trunc("order_ts", "month").cast("date").alias("month"))
+        .agg(
+            F.count_distinct("order_id").alias("mismatched_orders"),
+            F.sum(F.col("order_total") - F.col("order_amount")).cast(MONEY).alias("difference"),
+        )
+    )
+
+
+HEADER_COLUMNS = (
+    "truck_id", "location_id", "customer_id", "discount_id", "shift_id", "shift_start_time",
+    "shift_end_time", "order_channel", "order_ts", "served_ts", "order_currency", "order_amount",
+    "order_tax_amount", "order_discount_amount", "order_total",
+)
+
+
+def corrected_order_ids(order_header: DataFrame) -> DataFrame:
+    """Order ids that appear with more than one distinct header row, and the columns that differ.
+
+    Per column, versions differ when their smallest and largest values differ
+    or when some but not all of them are null; both checks are partial
+    aggregates, so even an order id repeated very often costs one row per task.
+    """
+    headers = order_header.distinct().where(F.col("order_id").isNotNull())
+    checks = []
+    for c in HEADER_COLUMNS:
+        present = F.count(c)
+        checks.append(
+            F.when(
+                (F.min(c) != F.max(c)) | ((present > 0) & (present < F.count(F.lit(1)))), F.lit(c)
+            )
+        )
+    grouped = headers.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.array_compact(F.array(*checks)).alias("differing_columns"),
+    )
+    return grouped.where(F.col("versions") > 1)
+
+
 # ---------------------------------------------------------------- jobs over a source folder
 
+def order_total_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Per truck and month: orders whose total differs from their amount, and the summed difference."""
+    return total_mismatches(read_table(spark, source, "order_header"))
+
+
+def corrected_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Order ids sent again with a different header row, with the columns that changed."""
+    return corrected_order_ids(read_table(spark, source, "order_header"))
+
+
 def channel_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Revenue and distinct orders per order channel (spellings folded) and month."""
     return revenue_by_channel(read_table(spark, source, "order_header"))
@@ -310,3 +370,21 @@ SELECT h.truck_id, count(*) AS refund_lines, sum(abs(d.quantity)) AS refunded_un
 FROM order_detail d JOIN order_header h ON d.order_id = h.order_id
 WHERE d.quantity < 0
 GROUP BY 1"""
+
+ORDER_TOTAL_MISMATCHES_SQL = """
+SELECT truck_id, CAST(date_trunc('month', order_ts) AS DATE) AS month,
+       count(DISTINCT order_id) AS mismatched_orders, sum(order_total - order_amount) AS difference
+FROM (SELECT DISTINCT * FROM order_header)
+WHERE order_total IS NOT NULL AND order_amount IS NOT NULL AND order_total <> order_amount
+GROUP BY 1, 2"""
+
+CORRECTED_ORDERS_SQL = (
+    "SELECT order_id, count(*) AS versions, list_filter(["
+    + ", ".join(
+        f"CASE WHEN min({c}) <> max({c}) OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+        for c in HEADER_COLUMNS
+    )
+    + "], lambda x: x IS NOT NULL) AS differing_columns "
+    "FROM (SELECT DISTINCT * FROM order_header) WHERE order_id IS NOT NULL "
+    "GROUP BY order_id HAVING count(*) > 1"
+)
