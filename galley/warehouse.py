@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "galley.warehouse.dir"
@@ -36,7 +37,16 @@ def new_run_root(spark: SparkSession, label: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store).
+
+    Uses the public reader: the ``binaryFile`` source has a fixed schema, so
+    loading an existing folder (even an empty one) only lists it, while a
+    missing path fails at load time with ``PATH_NOT_FOUND``.
+    """
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error.getCondition() or "") or "Path does not exist" in str(error):
+            return False
+        raise
+    return True
