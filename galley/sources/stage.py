@@ -65,11 +65,9 @@ def target_table(file_name: Column) -> Column:
     no raw table, have a null target.
     """
     segment = F.regexp_extract(file_name, r"^raw_(?:pos|customer)/(?:subset_)?([^/]+)/", 1)
-    named = reduce(
-        lambda acc, kv: acc.when(segment == kv[0], F.lit(kv[1])),
-        SEGMENT_TABLES.items(),
-        F.when(F.lit(False), F.lit(None).cast("string")),
-    ).otherwise(segment)
+    named = segment
+    for seg, table in SEGMENT_TABLES.items():
+        named = F.when(segment == seg, F.lit(table)).otherwise(named)
     return F.when(named.isin(*RAW_TABLES), named)
 
 
