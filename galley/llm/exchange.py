@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 GROUP_BYTES = 12_000_000
 QUESTION = "grp long, bucket int, head binary, low binary, extra binary"
-ANSWER = "grp long, bucket int, answer binary"
+ANSWER = "grp long, bucket int, answer binary, tally array<long>"
 
 
 def groups_for(docs: DataFrame, text: str, group_bytes: int = GROUP_BYTES) -> int:
@@ -70,12 +70,18 @@ def questions(group: int, keys: np.ndarray, buckets: int, extra: np.ndarray) ->
     })
 
 
-def answered(asked: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answered(
+    asked: DataFrame,
+    kind: np.dtype,
+    answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    tally: Callable[[np.ndarray, np.ndarray, np.ndarray], list[int]] | None = None,
+) -> DataFrame:
     """Answer every question.
 
     ``answer(key, extra, group)`` gets the number of each entry's key among the
     bucket's distinct keys, its extra value and its group, and returns one
-    value per entry.
+    value per entry.  ``tally`` gets the same and returns totals over the
+    bucket, which its first answer carries.
     """
 
     def one_bucket(table: pa.Table) -> pa.Table:
@@ -89,6 +95,7 @@ def answered(asked: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray, np.
         return pa.table({
             "grp": table["grp"], "bucket": table["bucket"],
             "answer": pa.array([f.tobytes() for f in found], pa.binary()),
+            "tally": pa.array([tally(key, extra, groups) if tally else None] + [None] * (len(found) - 1), pa.list_(pa.int64())),
         })
 
     return asked.groupBy("bucket").applyInArrow(one_bucket, ANSWER)

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import read_table
-from galley.llm import mixing, packing, quality, sharding, simhash, substrings
+from galley.llm import interpolation, mixing, neighbours, packing, quality, rollups, sharding, simhash, substrings, vector_dedup
+from galley.llm.storage import written
+from galley.warehouse import new_run_root
 
 GOOD_SCORE = 0.7
 SHARDS = 24
@@ -58,11 +60,45 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_vector_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's number of near copies, and the least vector of its group."""
+    return vector_dedup.vector_groups(read_table(spark, source, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The ten nearest vectors found for every vector whose id is divisible by 100."""
+    return neighbours.nearest_neighbours(read_table(spark, source, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint and the least document of its group of near copies."""
     return simhash.simhash_groups(read_table(spark, source, "documents"))
 
 
+def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
+    """The log probability of each document under a model of those outside the held-out fold."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    scored = interpolation.score_texts(docs, ~held_out(7))
+    return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
+
+
+def token_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Tokens by source, language and tokenizer version, after the toxic documents are withdrawn."""
+    path = tokenizer_path()
+    docs = read_table(spark, source, "documents").select("doc_id", "source", "lang", "text")
+    counts = written(
+        rollups.count_tokens(docs, path).select("doc_id", "source", "lang", F.lit(packing.TOKENIZER_FILE).alias("tokenizer"), "tokens"),
+        "document-tokens",
+    )
+    totals = rollups.TokenTotals(spark, new_run_root(spark, "token-totals"))
+    none = F.lit(None).cast("long")
+    totals.commit("documents", counts.withColumns({"tokens_before": none, "tokens_after": F.col("tokens")}))
+    toxic = read_table(spark, source, "labels").where("toxic = 1").select("doc_id")
+    withdrawn = counts.join(toxic, "doc_id", "left_semi")
+    totals.commit("toxic-withdrawn", withdrawn.withColumns({"tokens_before": F.col("tokens"), "tokens_after": none}))
+    return totals.totals()
+
+
 def without_repeats(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to earlier passages, with a digest of those it keeps."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")

@@ -143,7 +143,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str, t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, part = word_encoder(definition), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in _small(batches, text):
+        for batch in small_batches(batches, text):
             ids, starts = encoder.ids(one_array(pa.chunked_array([batch[text]])))
             size = np.diff(starts)
             pieces = -(-size // capacity)
@@ -170,7 +170,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str, t
     )
 
 
-def _small(batches: Iterator[pa.RecordBatch], text: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes of text."""
     for batch in batches:
         size = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy())
