@@ -47,8 +47,7 @@ def packed_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """A classifier of good text, trained on the labelled documents outside the held-out fold."""
-    known = labels.where(~held_out(4)).select("doc_id", "quality")
-    return quality.train(docs.select("doc_id", "text").join(known, "doc_id"), "quality")
+    return quality.train(docs, labels.where(~held_out(4)), "quality")
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from galley.llm.exchange import one_array
 from galley.llm.storage import written
+from galley.llm.words import small_batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 _WORD_END = "</w>"
@@ -170,17 +171,6 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str, t
     )
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of text."""
-    for batch in batches:
-        size = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy())
-        at = 0
-        while at < len(size):
-            to = max(at + 1, int(np.searchsorted(size, most + (size[at - 1] if at else 0), "right")))
-            yield batch.slice(at, to - at)
-            at = to
-
-
 def pack_documents(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id", text: str = "text",
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.llm.exchange import one_array
-from galley.llm.words import SPACES, mix, word_hashes
+from galley.llm.words import SPACES, mix, small_batches, word_hashes
 
 BITS = 20
 SCALE = 20.0
@@ -61,26 +61,32 @@ class FollowTheLeader:
         self.n[at] = grown
 
 
-def train(labelled: DataFrame, label: str, text: str = "text", max_rows: int = 20_000, passes: int = 3) -> np.ndarray:
+def train(
+    docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text",
+    max_rows: int = 20_000, passes: int = 3,
+) -> np.ndarray:
     """Weights learned from at most ``max_rows`` labelled texts (the last weight is the constant's).
 
-    ``labelled`` has the text and a 0/1 ``label``; rows without a label are
-    ignored.  If there are more rows, a hash of the text picks them.  Updates
-    depend on each other, so one task makes them all; the bound on the rows
-    keeps it small.  Without labelled rows all weights are zero.
+    ``labels`` gives a 0/1 ``label`` for some keys; rows without a label or a
+    key are ignored.  If there are more rows, a hash of the key picks them.
+    Updates depend on each other, so one task makes them all; the bound on the
+    rows keeps it small, and lets the labels go to the texts instead of the
+    texts to the labels.  Without labelled texts all weights are zero.
     """
-    chosen = (
-        labelled.where(F.col(label).isNotNull()).select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-        .withColumn("turn", F.xxhash64("text", "label"))
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("turn")
     )
-    rows = chosen.count()
+    rows = known.count()
     if rows > max_rows:
-        share = max_rows / rows * 0.97  # the count of hashes under a bound varies a little
-        chosen = chosen.where(F.col("turn") < int((share * 2 - 1) * 2**63))
+        share = max_rows / rows * 0.97  # the number of hashes under a bound varies a little
+        known = known.where(F.col("turn") < int((share * 2 - 1) * 2**63))
+    chosen = docs.join(F.broadcast(known), F.col(key) == F.col("_key")).select(
+        F.coalesce(text, F.lit("")).alias("text"), "label", "turn"
+    )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, examples = FollowTheLeader(), []
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             buckets, bounds = ngram_buckets(one_array(pa.chunked_array([batch["text"]])))
             for start, end, y in zip(bounds[:-1], bounds[1:], batch["label"].to_pylist()):
                 at, count = np.unique(buckets[start:end], return_counts=True)
@@ -104,7 +110,7 @@ def score(docs: DataFrame, weights: np.ndarray, text: str = "text", column: str
     kept = docs.drop(column)
 
     def dot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text):
             buckets, bounds = ngram_buckets(one_array(pa.chunked_array([batch[text]])))
             total = np.concatenate([[0.0], np.cumsum(weights[buckets], dtype=np.float64)])
             size = np.diff(bounds)

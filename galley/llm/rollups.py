@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.llm.exchange import one_array
-from galley.llm.packing import small_batches, word_encoder
+from galley.llm.packing import word_encoder
+from galley.llm.words import small_batches
 from galley.warehouse import path_exists
 
 DIMENSIONS = ("source", "lang", "tokenizer")
