@@ -76,7 +76,8 @@ def mixture_weights(codes: np.ndarray, times: np.ndarray, unseen: float, rounds:
         share *= (times / share.sum(1))[:, None]
         total = np.stack([np.bincount(bucket, share[:, k], 64) for k in range(3)], axis=1)
         # One more token for each part keeps every weight above zero.
-        total += [1e-3, 1e-3, 1e-3]
+        total = total + 1e-3
+        total[0, 0] = 0  # a context never seen has no followers
         weights = total / total.sum(1, keepdims=True)
     return weights
 
@@ -97,7 +98,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     and ``score``.  N-grams are counted by a 64-bit hash.
 
     A null or empty text is one end.  Repeated rows and null keys are scored
-    like any others.  Without training rows every token has probability 1 / 1.
+    like any others.  Without training rows every token has probability one.
     """
     n_groups = groups_for(docs, text)
     n_small = n_groups // 5 + 1
@@ -152,6 +153,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     # The codes are few: each stands for two rounded probabilities and a power of two.
     codes = held_out.applyInArrow(estimate, "code long, times long").groupBy("code").agg(F.sum("times")).collect()
     weights = mixture_weights(*np.array(codes, np.int64).reshape(-1, 2).T, unseen)
+    if not tokens:
+        weights[:] = 0, 0, 1
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         own, counts = _Tokens(one_array(table[text])), lined_up(found, _COUNTS)["all"]

@@ -47,7 +47,7 @@ def repetition_rates(
     if weights is None:
         sizes = sizes.withColumn("_weight", F.pow("_size", F.lit(smoothing)))
     else:
-        given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) if weights else F.lit(None)
+        given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)).cast("map<string,double>")
         sizes = sizes.withColumn("_weight", F.coalesce(F.try_element_at(given, F.col("_source")), F.lit(0.0)))
     # A source without text can take no share of the mix.
     sizes = sizes.withColumn("_weight", F.when(F.col("_size") > 0, F.col("_weight")).otherwise(0.0))

@@ -166,6 +166,27 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int, key: str, text: str) -> DataFrame:
+    """Each row's key, hash of its text and fingerprint, with its group's root fingerprint and least key."""
+    if not 0 <= distance <= MAX_DISTANCE:
+        raise ValueError(f"distance must be 0 to {MAX_DISTANCE}")
+
+    def one_print_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = fingerprints(one_array(pa.chunked_array([batch.column(1)])), shingle)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(found.view(np.int64))], names=["key", "text_hash", "fp"]
+            )
+
+    kind = docs.schema[key].dataType.simpleString()
+    marked = written(docs.select(key, text, F.xxhash64(text)).mapInArrow(one_print_each, f"key {kind}, text_hash long, fp long"), "fingerprints")
+    classes = written(marked.groupBy("fp").agg(F.min("key").alias("least")), "fingerprint-classes")
+    roots = connected_components(close_fingerprints(classes, distance))
+    grouped = classes.join(roots, classes.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
+    return marked.join(grouped.join(least, "root").select("fp", "root", "component_id"), "fp")
+
+
 def simhash_groups(
     docs: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE, key: str = "doc_id", text: str = "text",
 ) -> DataFrame:
@@ -181,23 +202,8 @@ def simhash_groups(
     the fingerprint zero and are linked like any others.  Repeated rows stay,
     in one group.  Null keys are never a group's least key unless it has no other.
     """
-    if not 0 <= distance <= MAX_DISTANCE:
-        raise ValueError(f"distance must be 0 to {MAX_DISTANCE}")
-
-    def one_print_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = fingerprints(one_array(pa.chunked_array([batch.column(1)])), shingle)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=[key, "fp"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    marked = written(docs.select(key, text).mapInArrow(one_print_each, f"`{key}` {kind}, fp long"), "fingerprints")
-    classes = written(marked.groupBy("fp").agg(F.min(key).alias("least")), "fingerprint-classes")
-    roots = connected_components(close_fingerprints(classes, distance))
-    grouped = classes.join(roots, classes.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = grouped.join(least, "root").select("fp", "component_id")
-    return marked.join(members, "fp").select(
-        key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    return _grouped(docs, shingle, distance, key, text).select(
+        F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
@@ -206,11 +212,21 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each group of :func:`simhash_groups`: that with the group's least key.
 
-    Of several rows with that key, any one stays.
+    If several texts share that key, the text with the least hash stays, and
+    of repeated rows any one.
     """
-    groups = simhash_groups(docs, shingle, distance, key, text)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(F.col(key).alias("_kept")).count()
-    rows = docs.join(kept, F.col(key).eqNullSafe(F.col("_kept"))).select(*docs.columns, F.col("count").alias("_rows"))
-    if kept.where("count > 1").isEmpty():
-        return rows.drop("_rows")
-    return rows.where("_rows = 1").union(rows.where("_rows > 1").dropDuplicates([key])).drop("_rows")
+    rows = _grouped(docs, shingle, distance, key, text).where(F.col("key").eqNullSafe(F.col("component_id")))
+    texts = rows.groupBy("root", "key", "text_hash").count()
+    kept = written(
+        texts.groupBy("root").agg(F.min(F.struct("text_hash", "key", "count")).alias("kept")).select(
+            F.col("kept.key").alias("_key"), F.col("kept.text_hash").alias("_hash"), F.col("kept.count").alias("_rows")
+        ),
+        "kept-documents",
+    )
+    found = docs.withColumn("_text_hash", F.xxhash64(text)).join(
+        kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash"))
+    )
+    if not kept.where("_rows > 1").isEmpty():
+        repeated = found.where("_rows > 1").dropDuplicates([key, "_text_hash"])
+        found = found.where("_rows = 1").union(repeated)
+    return found.select(*docs.columns)
