@@ -17,14 +17,34 @@ TYPE_NAMES = ("OBJECT", "ARRAY", "STRING", "BOOLEAN", "INTEGER", "DECIMAL", "DOU
 HEALTH_INGREDIENTS_PATH = "$.menu_item_health_metrics[0].ingredients"
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    Spark's parser stops after the first value.  Text after it, or a second
+    value, breaks the text as the only member of an array or of an object.
+    """
+    return (
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    )
+
+
 def parse_document(text: Column) -> Column:
     """Parse JSON text into a variant; invalid JSON raises an error."""
-    return F.parse_json(text)
+    wrong = F.raise_error(F.concat(F.lit("not valid JSON: "), F.substring(text, 1, 100))).cast("string")
+    return F.parse_json(F.when(text.isNull() | is_json(text), text).otherwise(wrong))
 
 
 def try_parse_document(text: Column) -> Column:
     """Parse JSON text into a variant; invalid JSON gives NULL."""
-    return F.try_parse_json(text)
+    return F.when(is_json(text), F.try_parse_json(text))
+
+
+def json_type_name(text: Column) -> Column:
+    """Top-level kind of JSON text: a number of digits alone is INTEGER, whatever its length."""
+    return F.when(text.rlike(r"^\s*-?[0-9]+\s*$"), "INTEGER").when(text.rlike(r"^\s*-?[0-9]+\.[0-9]+\s*$"), "DECIMAL").otherwise(
+        type_name(parse_document(text))
+    )
 
 
 def type_name(v: Column) -> Column:
@@ -63,7 +83,7 @@ def get_integer(v: Column, path: str) -> Column:
     as_text = F.try_variant_get(field, "$", "string")
     return (
         F.when(kind == "INTEGER", F.try_variant_get(field, "$", "bigint"))
-        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
+        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint"))
         .otherwise(F.lit(None).cast("bigint"))
     )
 

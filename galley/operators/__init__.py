@@ -1,2 +1,2 @@
-"""Relational building blocks that Spark lacks as one call: checked broadcasts,
-hot-key joins, exact medians, row mutations and versioned-table reads."""
+"""Relational building blocks that Spark lacks as one call: exact medians, row mutations and
+versioned-table reads."""

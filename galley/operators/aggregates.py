@@ -5,60 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-def exact_median(
-    df: DataFrame, key: str, value: str, out: str, scale: int = 5, partitions: int | None = None
-) -> DataFrame:
-    """Exact median of ``value`` per ``key`` in decimal arithmetic.
+_STEPS = 64
+
 
-    Spark's ``median`` and ``percentile`` return doubles.  Here the median is
-    found from running counts, computed without gathering any key into one
-    task:
+def exact_median(df: DataFrame, key: str, value: str, out: str, scale: int = 5) -> DataFrame:
+    """Exact median of ``value`` per ``key`` in decimal arithmetic.
 
-    1. rows are counted per (key, value) with a partial aggregation, so ties
-       and copies collapse into one row;
-    2. those pairs are range-partitioned by (key, value), so a key with many
-       distinct values spreads over several ordered partitions (``partitions``
-       of them, or the session's shuffle partitions, which AQE may coalesce
-       for small inputs);
-    3. running counts are taken inside each partition, and each partition's
-       offset per key comes from a small table of per-partition totals (one
-       row per partition a key touches);
-    4. the lower middle is the smallest value whose running count reaches
-       half the key's total, the upper middle the smallest that passes it;
-       the median is their mean at ``scale`` places.
+    Spark's ``median`` and ``percentile`` return doubles.  Here equal values
+    are counted first.  A fixed function of the value then puts each into one
+    of many narrow ranges, so the ranges' counts tell which of them holds the
+    middle, and only the values in there are sorted.
 
     Null values are ignored; a key whose values are all null yields null.
     Null keys form their own group.
     """
-    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
-    present = F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))
-    order = (F.col(key).asc_nulls_first(), F.col(value).asc_nulls_last())
-    ranged = counted.repartitionByRange(*order) if partitions is None else counted.repartitionByRange(partitions, *order)
-    placed = (
-        ranged
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_present", present)
-    )
-    local = Window.partitionBy("_part", key).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    size = F.col(value).cast("double")
+    counted = df.groupBy(F.col(key).alias("_key"), F.col(value).alias("_value")).agg(
+        F.count(value).alias("_rows"),
+        F.first(F.signum(size) * F.floor(F.log2(1 + F.abs(size)) * _STEPS)).alias("_range"),
     )
-    with_local = placed.withColumn("_local_cum", F.sum("_present").over(local))
-    part_totals = with_local.groupBy("_part", key).agg(F.sum("_present").alias("_part_total"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole_key = Window.partitionBy(key)
-    offsets = part_totals.select(
-        "_part",
-        F.col(key).alias("_key"),
-        F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part_total").over(whole_key).alias("_total"),
+    in_order = Window.partitionBy("_key").orderBy(F.col("_range").asc_nulls_last())
+    ranges = counted.groupBy("_key", "_range").agg(F.sum("_rows").alias("_in_range")).select(
+        F.col("_key").alias("_k"), F.col("_range").alias("_r"), "_in_range",
+        F.sum("_in_range").over(in_order).alias("_to"),
+        F.sum("_in_range").over(Window.partitionBy("_key")).alias("_total"),
     )
-    joined = with_local.join(
-        offsets, (with_local["_part"] == offsets["_part"]) & with_local[key].eqNullSafe(offsets["_key"])
+    middle = ranges.where("2 * (_to - _in_range) <= _total and 2 * _to >= _total")
+    held = counted.join(middle, F.col("_key").eqNullSafe(F.col("_k")) & F.col("_range").eqNullSafe(F.col("_r")))
+    reached = F.col("_to") - F.col("_in_range") + F.sum("_rows").over(
+        Window.partitionBy("_key", "_range").orderBy("_value")
     )
-    cum = F.col("_offset") + F.col("_local_cum")
-    live = F.col(value).isNotNull()
-    lower = F.min(F.when(live & (cum * 2 >= F.col("_total")), F.col(value)))
-    upper = F.min(F.when(live & (cum * 2 > F.col("_total")), F.col(value)))
-    return joined.groupBy(with_local[key]).agg(
+    placed = held.withColumn("_reached", reached)
+    lower = F.min(F.when(2 * F.col("_reached") >= F.col("_total"), F.col("_value")))
+    upper = F.min(F.when(2 * F.col("_reached") > F.col("_total"), F.col("_value")))
+    return placed.groupBy(F.col("_key").alias(key)).agg(
         ((lower + upper) / F.lit(2)).cast(f"decimal(38,{scale})").alias(out)
     )

@@ -214,10 +214,10 @@ class VersionedStore:
             self._current[t] = v
         return {t: v for t, (v, _) in written.items()}
 
-    def mark(self, table: str, operation: str = "SELECT") -> tuple[str, dt.datetime]:
-        """Log a statement that writes no version (a read); return its id and start time."""
+    def mark(self, table: str, operation: str = "SELECT", note: str | None = None) -> tuple[str, dt.datetime]:
+        """Log a statement that writes no version, such as a read; return its id and start time."""
         started = dt.datetime.now()
-        return self._append_log(table, operation, None, None, started), started
+        return self._append_log(table, operation, None, None, started, note), started
 
     def read(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
         log = self.log()

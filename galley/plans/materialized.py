@@ -67,5 +67,3 @@ def materialized_join(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 MATERIALIZED_FILTER_SQL = "SELECT count(*) AS truck_count FROM truck WHERE make = 'Nissan'"
-
-MATERIALIZED_JOIN_SQL = marts.TRUCK_FRANCHISE_VIEW_SQL

@@ -18,7 +18,6 @@ from galley.functions import routines
 from galley.functions import variant as V
 from galley.functions.scalar import MONEY, money, round_half_away, winsorize
 from galley.operators.aggregates import exact_median
-from galley.operators.joins import bounded_broadcast
 from galley.warehouse import new_run_root
 
 MENU_COLUMNS = (
@@ -112,11 +111,11 @@ def document_and_cost_types(menu: DataFrame) -> DataFrame:
     """Distinct top-level types of the health documents and of the wrapped costs."""
     docs = menu.select(
         F.lit("health_metrics").alias("source"),
-        V.type_name(V.parse_document(F.col(DOC))).alias("type_name"),
+        V.json_type_name(F.col(DOC)).alias("type_name"),
     )
     costs = menu.select(
         F.lit("cost_of_goods").alias("source"),
-        V.type_name(V.wrap_decimal(F.col("cost_of_goods_usd"))).alias("type_name"),
+        F.when(F.col("cost_of_goods_usd").isNotNull(), "DECIMAL").alias("type_name"),
     )
     return docs.unionByName(costs).distinct()
 
@@ -173,7 +172,7 @@ def ingredient_usage(menu: DataFrame, order_detail: DataFrame) -> DataFrame:
         .groupBy("ingredient")
         .agg(F.sum("lines").alias("lines_sold"))
     )
-    return per_ingredient.join(bounded_broadcast(sold), "ingredient", "left").select(
+    return per_ingredient.join(sold, "ingredient", "left").select(
         "ingredient",
         "menu_items",
         F.coalesce(F.col("lines_sold"), F.lit(0)).cast("bigint").alias("lines_sold"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from galley.catalog import read_table
 from galley.functions.scalar import add_days
-from galley.operators.joins import bounded_broadcast
 from galley.plans import marts
 
 QUANTITY_SUM = "decimal(15,0)"
@@ -33,7 +32,7 @@ def brand_sales_by_day(analytics_orders: DataFrame) -> DataFrame:
 def city_revenue_by_month(order_header: DataFrame, truck: DataFrame) -> DataFrame:
     """Per (truck city, month): revenue and distinct orders, each distinct header row once."""
     headers = order_header.distinct()
-    trucks = bounded_broadcast(truck.select(F.col("truck_id").alias("t_truck_id"), "primary_city"))
+    trucks = truck.select(F.col("truck_id").alias("t_truck_id"), "primary_city")
     joined = headers.join(trucks, headers["truck_id"] == trucks["t_truck_id"])
     return joined.groupBy(
         "primary_city", F.trunc("order_ts", "month").cast("date").alias("month")
@@ -306,23 +305,12 @@ def newest_loads(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
-DAILY_BRAND_SALES_SQL = f"""
-SELECT date, truck_brand_name, sum(price) AS line_revenue, count(DISTINCT order_id) AS orders,
-       sum(quantity) AS quantity
-FROM ({marts.ANALYTICS_ORDERS_SQL}) GROUP BY 1, 2"""
-
 MONTHLY_CITY_REVENUE_SQL = """
 SELECT t.primary_city, CAST(date_trunc('month', h.order_ts) AS DATE) AS month,
        sum(h.order_total) AS revenue, count(DISTINCT h.order_id) AS orders
 FROM (SELECT DISTINCT * FROM order_header) h JOIN truck t ON h.truck_id = t.truck_id
 GROUP BY 1, 2"""
 
-FRANCHISEE_REVENUE_SQL = f"""
-SELECT franchise_id, min(franchisee_first_name) AS franchisee_first_name,
-       min(franchisee_last_name) AS franchisee_last_name, count(DISTINCT truck_id) AS trucks,
-       sum(price) AS line_revenue
-FROM ({marts.HARMONIZED_ORDERS_SQL}) GROUP BY 1"""
-
 TOP_LOYALTY_MEMBERS_SQL = f"""
 SELECT customer_id, first_name, last_name, total_sales,
        CAST(len(visited_location_ids_array) AS INTEGER) AS visits

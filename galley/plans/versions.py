@@ -148,9 +148,15 @@ def clone_schema(spark: SparkSession, source: str, store: H.VersionedStore) -> d
     copies = {t: store.read(t, RAW_SCHEMAS[t]) for t in RAW_TABLES}
     harmonized = marts.build_harmonized_orders(**{k: copies[k] for k in (
         "order_detail", "order_header", "truck", "menu", "franchise", "locations", "customer_loyalty")})
-    marts.publish_view(spark, harmonized, "clone", "harmonized_orders")
-    marts.publish_view(spark, marts.build_loyalty_metrics(copies["customer_loyalty"], copies["order_header"]),
-                       "clone", "loyalty_metrics")
+    loyalty = marts.build_loyalty_metrics(copies["customer_loyalty"], copies["order_header"])
+    for name, view, comment in (
+        ("harmonized_orders", harmonized, None),
+        ("loyalty_metrics", loyalty, None),
+        ("analytics_orders", marts.build_analytics_orders(harmonized), marts.ORDER_VIEW_COMMENT),
+        ("analytics_loyalty_metrics", loyalty, marts.LOYALTY_VIEW_COMMENT),
+        ("truck_franchise", marts.build_truck_franchise_view(copies["truck"], copies["franchise"]), None),
+    ):
+        marts.publish_view(spark, view, "clone", name, comment)
     return copies
 
 
@@ -270,7 +276,7 @@ def purge_before(store: H.VersionedStore, table: str = "order_header", days: int
 
     The cutoff is the newest time minus ``days`` whole days; rows at or after
     it and rows without a time stay.  The new version is written only when a
-    row goes, and the cutoff used is recorded in the statement log, so a
+    row goes; either way the cutoff used is recorded in the statement log, so a
     second run with the same parameters changes nothing.
     """
     schema = RAW_SCHEMAS[table]
@@ -281,9 +287,11 @@ def purge_before(store: H.VersionedStore, table: str = "order_header", days: int
     cutoff = newest - dt.timedelta(days=int(days))
     old = F.col(time_column) < ntz(cutoff)
     removed = rows.where(old).count()
+    note = f"cutoff={cutoff.isoformat(sep=' ')}"
     if removed:
-        store.commit(table, delete_where(rows, old), "DELETE", rows_affected=removed,
-                     note=f"cutoff={cutoff.isoformat(sep=' ')}")
+        store.commit(table, delete_where(rows, old), "DELETE", rows_affected=removed, note=note)
+    else:
+        store.mark(table, "DELETE", note)
     return removed
 
 

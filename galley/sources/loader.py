@@ -12,8 +12,7 @@ Per file, the audit is ``SKIPPED`` when an earlier load (the given log or
 this store's) lists it as loaded, else ``LOAD_FAILED`` when any of its lines
 is bad (a failed file adds nothing), else ``LOADED``.  Bad lines are counted
 for every file, skipped ones included.  Everything is distributed: per-file
-counts come from a partial aggregation, and the list of good files reaches
-the line scan as a broadcast only after a bounded row check.
+counts come from a partial aggregation.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.catalog import LOG_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
-from galley.operators.joins import bounded_broadcast
 from galley.sources import stage
 from galley.warehouse import new_run_root, path_exists
 
@@ -111,7 +109,7 @@ class LoadStore:
             return self.spark.createDataFrame([], schema).drop("load_id")
         rows = self.spark.read.schema(schema).parquet(self.table_path(table))
         committed = self.own_log().where(F.col("table_name") == table).select("load_id").distinct()
-        return rows.join(bounded_broadcast(committed), "load_id", "left_semi").drop("load_id")
+        return rows.join(committed, "load_id", "left_semi").drop("load_id")
 
 
 def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str]) -> DataFrame:
@@ -130,7 +128,7 @@ def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str]) -
         F.sum(F.when(F.col("line").isNotNull() & ~F.col("is_valid"), 1).otherwise(0)).alias("error_count"),
     )
     marked = per_file.join(
-        bounded_broadcast(loaded.withColumn("_done", F.lit(True))), "file_name", "left"
+        loaded.withColumn("_done", F.lit(True)), "file_name", "left"
     )
     status = (
         F.when(F.col("_done").isNotNull(), "SKIPPED")
@@ -158,7 +156,7 @@ def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str])
 
     Steps: (1) audit all files in one scan and stage the audit; (2) for each
     table with files to load, write the typed rows of those files as one
-    batch; (3) append all audit rows to the log in one write, which commits
+    batch; (3) append all audit rows to the log as one file, which commits
     the batches.  A stop before (3) leaves only unreferenced batches.
     """
     spark = store.spark
@@ -173,7 +171,7 @@ def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str])
     def write_batch(table: str) -> str:
         good = audit.where((F.col("status") == "LOADED") & (F.col("table_name") == table)).select("file_name")
         files = stage.under_prefix(lines, prefixes[table]).where(F.col("line").isNotNull())
-        rows = stage.parse_lines(files, table).join(bounded_broadcast(good), "file_name", "left_semi")
+        rows = stage.parse_lines(files, table).join(good, "file_name", "left_semi")
         batch = os.path.join(store.table_path(table), f"load_id={load_id}")
         rows.select(*RAW_SCHEMAS[table].names, "file_name", "line_no").write.mode("overwrite").parquet(batch)
         return batch
@@ -186,7 +184,7 @@ def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str])
     audit.select(
         "file_name", "table_name", F.localtimestamp().alias("loaded_at"), "status",
         "rows_loaded", "error_count", F.lit(load_id).alias("load_id"),
-    ).write.mode("overwrite").parquet(os.path.join(store.log_path, f"load_id={load_id}"))
+    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(store.log_path, f"load_id={load_id}"))
     return batches, audit.select(*AUDIT_COLUMNS)
 
 

@@ -6,7 +6,7 @@ record is comma separated with no header; quoted fields may hold commas and
 doubled quotes; an empty field is null; fields bind by position to the
 target table's columns.
 
-A line is *bad* when its field count differs from the table's column count,
+A line is *bad* when it is empty, its field count differs from the table's column count,
 a non-empty field does not convert to its column type (dates ``YYYY-MM-DD``,
 timestamps ``YYYY-MM-DD HH:MM:SS[.ffffff]``), text exceeds its declared
 width, or a document column is not JSON.  Parsing uses Spark's CSV reader
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.catalog import DECLARED_LENGTHS, JSON_COLUMNS, RAW_SCHEMAS, RAW_TABLES
+from galley.functions.variant import is_json
 
 # Path segments that name a raw table differently from the table itself.
 SEGMENT_TABLES = {"location": "locations"}
@@ -45,8 +46,8 @@ SUBSET_PREFIXES: dict[str, str] = {
     "order_detail": "raw_pos/subset_order_detail/",
 }
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _CORRUPT = "_corrupt"
 
@@ -97,7 +98,7 @@ def _convert(raw: Column, field: T.StructField, table: str) -> tuple[Column, Col
         if width is not None:
             ok = ok & (F.length(raw) <= width)
         if field.name in JSON_COLUMNS.get(table, ()):
-            ok = ok & F.try_parse_json(raw).isNotNull()
+            ok = ok & is_json(raw)
     else:
         value = raw.try_cast(dtype)
         ok = value.isNotNull()
@@ -115,7 +116,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     parsed = lines.select("file_name", "line_no", "line", _fields(F.col("line"), table).alias("_p"))
     converted = [_convert(F.col(f"_p.f{i}"), f, table) for i, f in enumerate(schema.fields)]
     valid = reduce(lambda a, b: a & b, [ok for _, ok in converted], F.col(f"_p.{_CORRUPT}").isNull())
-    valid = F.when(F.col("line").isNotNull(), valid)
+    valid = F.when(F.col("line").isNotNull(), valid & (F.col("line") != ""))
     typed = [
         F.when(F.col("_valid"), value).cast(f.dataType).alias(f.name)
         for (value, _), f in zip(converted, schema.fields)
@@ -150,7 +151,7 @@ def with_validity(lines: DataFrame, table_col: str = "target_table") -> DataFram
         ok = reduce(lambda a, b: a & b, oks, p.getField(_CORRUPT).isNull())
         branch = F.col(table_col) == table
         checks = F.when(branch, ok) if checks is None else checks.when(branch, ok)
-    valid = F.when(F.col("line").isNotNull(), checks)
+    valid = F.when(F.col("line").isNotNull(), checks & (F.col("line") != ""))
     return parsed.select(*lines.columns, valid.alias("is_valid"))
 
 

@@ -71,6 +71,23 @@ def test_bad_lines_cover_every_target(spark):
     }
 
 
+def test_lines_that_only_start_well_are_bad_in_every_load(spark):
+    # Staged lines made up for the test: an empty one, JSON with more text after it, and a time that ends in a line end.
+    item = '10001,1,T,B,1,Item,Main,Hot Option,1.0000,2.0000,'
+    cases = {
+        "order_header": ["", GOOD_HEADER.replace("2023-10-25 09:46:37.242943", '"2023-10-25 09:46:37\n"')],
+        "menu": [item + '"{""a"":1} xyz"', item + '"1,2"', item + '"[1] [2]"'],
+    }
+    for table, bad in cases.items():
+        rows = [(f"raw_pos/{table}/{i}.csv", 1, line) for i, line in enumerate(bad)]
+        lines = _stage(spark, rows)
+        assert stage.bad_lines(lines).count() == len(bad)
+        store = loader.LoadStore.create(spark, _empty_log(spark), tempfile.mkdtemp(prefix="load-"))
+        appended, audit = loader.copy_into(store, lines, f"raw_pos/{table}/", table)
+        assert appended.count() == 0
+        assert {r["status"] for r in audit.collect()} == {"LOAD_FAILED"}
+
+
 def test_stage_list_counts_lines_and_keeps_empty_files(spark):
     rows = [
         ("raw_pos/order_header/a.csv", 1, GOOD_HEADER),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from galley.functions import variant as V
 from galley.functions.scalar import add_days, money, round_half_away, winsorize
 from galley.operators.aggregates import exact_median
-from galley.operators.joins import hot_key_join
 from galley.operators.mutations import delete_where, update_where
 from galley.plans import menu as M
 
@@ -76,6 +75,16 @@ def test_variant_type_names(spark):
     assert {r[0] for r in costs.select(V.type_name(V.wrap_decimal(F.col("c")))).collect()} == {"DECIMAL"}
 
 
+def test_only_whole_json_texts_are_documents(spark):
+    # JSON texts made up for the test; all but the first are broken.
+    df = spark.createDataFrame([(t,) for t in ['{"a":1}', '{"a":1} xyz', "1,2", "", "[1"]], "j string")
+    assert [r[0] for r in df.select(V.try_parse_document(F.col("j")).isNotNull()).collect()] == [True] + [False] * 4
+    with pytest.raises(Exception, match="not valid JSON"):
+        df.select(V.parse_document(F.col("j")).cast("string")).collect()
+    kinds = spark.createDataFrame([("1000000000000000000.0",), ("9" * 42,), ('"7"',)], "j string")
+    assert [r[0] for r in kinds.select(V.json_type_name(F.col("j"))).collect()] == ["DECIMAL", "INTEGER", "STRING"]
+
+
 def test_variant_key_path_and_element(spark):
     # Health documents made up for the test.
     docs = [
@@ -116,27 +125,6 @@ def test_update_and_delete_treat_null_predicates_as_false(spark):
     assert sorted(r[0] for r in kept.collect()) == [1, 2]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_key_join_equals_plain_join(spark, how, monkeypatch):
-    import galley.operators.joins as J
-
-    # Force the split path: the other side counts as too large to broadcast whole.
-    monkeypatch.setattr(J, "DIMENSION_ROW_LIMIT", 1)
-    big = spark.createDataFrame(
-        [(i, 1 if i % 3 == 0 else (None if i % 7 == 0 else i % 11)) for i in range(300)],
-        "id int, k int",
-    )
-    other = spark.createDataFrame([(1, "one"), (1, "uno"), (2, "two"), (5, "five"), (None, "nothing")],
-                                  "ok int, name string")
-    got = hot_key_join(big, other, "k", "ok", how, hot_fraction=0.1, rows_per_salt=7)
-    want = big.join(other, big["k"] == other["ok"], how)
-    assert _bag(got) == _bag(want)
-
-
-def _bag(df) -> list:
-    return sorted((tuple(r) for r in df.select("id", "k", "ok", "name").collect()), key=repr)
-
-
 def _plan_text(df) -> str:
     import contextlib
     import io
@@ -163,32 +151,6 @@ def test_literal_rows_coerce_text_and_nulls(spark):
         literal_rows(spark, schema, [("x", "a", True, "2026-04-01")]).collect()
 
 
-def test_python_handler_as_vectorized_udf_matches_the_expression(spark):
-    from galley.functions.python_udfs import vectorized, winsorize_handler
-
-    rows = [(D("12"), D("11"), D("4")), (D("3"), D("11"), D("4")), (None, D("11"), D("4")),
-            (D("5"), D("4"), D("11")), (D("7"), None, D("8"))]
-    df = spark.createDataFrame(rows, "p decimal(38,4), up decimal(38,4), low decimal(38,4)")
-    clamp = vectorized(winsorize_handler, "decimal(38,4)")
-    got = df.select(
-        clamp("p", "up", "low").alias("udf"),
-        winsorize(F.col("p"), F.col("up"), F.col("low")).alias("native"),
-    ).collect()
-    assert [r["udf"] for r in got] == [r["native"] for r in got]
-
-
-def test_hot_key_join_spreads_identical_copies(spark, monkeypatch):
-    import galley.operators.joins as J
-
-    monkeypatch.setattr(J, "DIMENSION_ROW_LIMIT", 1)
-    # One identical row repeated many times: a group of copies under a single hot key.
-    big = spark.createDataFrame([(1, 7)] * 400 + [(2, 8)], "id int, k int")
-    other = spark.createDataFrame([(7, "seven"), (8, "eight")], "ok int, name string")
-    joined = J.hot_key_join(big, other, "k", "ok", "inner", hot_fraction=0.1, rows_per_salt=50)
-    assert joined.count() == 401
-    assert J.hot_key_counts(big, "k", 0.1) == {7: 400}
-
-
 _money = st.decimals(min_value=-1000, max_value=1000, places=4, allow_nan=False, allow_infinity=False)
 
 
@@ -218,7 +180,7 @@ def test_exact_median_of_a_key_spread_over_many_partitions(spark):
     rows += [("hot", D("50.0000"))] * 500  # and a heap of copies of one value
     rows += [("cold", D(v)) for v in ("1", "2", "3", "4")] + [("cold", None), (None, D("9"))]
     df = spark.createDataFrame(rows, "k string, v decimal(38,4)")
-    got = {r["k"]: r["m"] for r in exact_median(df, "k", "v", "m", scale=5, partitions=16).collect()}
+    got = {r["k"]: r["m"] for r in exact_median(df, "k", "v", "m", scale=5).collect()}
     for k in ("hot", "cold", None):
         values = sorted(v for key, v in rows if key == k and v is not None)
         want = (D(statistics.median_low(values)) + D(statistics.median_high(values))) / 2

@@ -71,6 +71,53 @@ def test_price_table_functions_are_strict_and_filter_by_word(spark):
     assert [r[0] for r in routines.prices_above_matching(spark, 15, "ChIcKeN").collect()] == ["KUNG PAO CHICKEN"]
 
 
+def test_price_functions_take_exact_numbers_and_any_alphabet(spark):
+    names = ["ΟΔΟΣ", "Straße", "Rice"]
+    df = spark.createDataFrame(
+        [(i, n, p) for i, (n, p) in enumerate(zip(names, [D("200"), D("3"), D("1")]))],
+        "menu_id bigint, menu_item_name string, sale_price_usd decimal(38,4)",
+    )
+    routines.register_menu_routines(spark, df, "menu_exact")
+    assert routines.max_menu_price_converted(spark, "0.000024999").first()[0] == D("0.00")
+    assert [r[0] for r in routines.prices_below(spark, "3.00004").collect()] == ["Straße", "Rice"]
+    assert [r[0] for r in routines.prices_above(spark, "2.99996").collect()] == ["ΟΔΟΣ", "Straße"]
+    assert [r[0] for r in routines.prices_above_matching(spark, 0, "Σ").collect()] == ["ΟΔΟΣ"]
+    assert [r[0] for r in routines.prices_above_matching(spark, 0, "STRASSE").collect()] == ["Straße"]
+    with pytest.raises(ValueError):
+        routines.max_menu_price_converted(spark, "0.1234567890123")
+
+
+def test_order_view_rows(spark):
+    # A few orders made up for the test: a repeated member, no member, an unknown truck and a fractional site.
+    from galley.catalog import RAW_SCHEMAS
+    from pyspark.sql import types as T
+
+    def table(name, rows):
+        schema = T.StructType([T.StructField(f.name, f.dataType) for f in RAW_SCHEMAS[name]])
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+
+    tables = {
+        "truck": [{"truck_id": 1, "franchise_id": 7}],
+        "franchise": [{"franchise_id": 7, "first_name": "Ann", "last_name": "Lee"}],
+        "locations": [{"location_id": 5}],
+        "menu": [{"menu_item_id": 3, "menu_item_name": "Rice", "truck_brand_name": "Bowl"}],
+        "customer_loyalty": [{"customer_id": 9, "phone_number": "1"}, {"customer_id": 9, "phone_number": "2"}, {"customer_id": 8}],
+        "order_header": [
+            {"order_id": 1, "truck_id": 1, "location_id": 5.0, "customer_id": 9},
+            {"order_id": 2, "truck_id": 1, "location_id": 5.0},
+            {"order_id": 3, "truck_id": 2, "location_id": 5.0},
+            {"order_id": 4, "truck_id": 1, "location_id": 5.5},
+        ],
+        "order_detail": [{"order_detail_id": 10 * i, "order_id": i, "menu_item_id": 3} for i in (1, 2, 3, 4)]
+        + [{"order_detail_id": 11, "order_id": 1, "menu_item_id": 4}],
+    }
+    view = marts.build_harmonized_orders(**{name: table(name, rows) for name, rows in tables.items()})
+    got = view.select("order_detail_id", "truck_brand_name", "franchisee_last_name", "location_id", "customer_id", "phone_number")
+    assert sorted(map(tuple, got.collect()), key=repr) == [
+        (10, "Bowl", "Lee", 5, 9, "1"), (10, "Bowl", "Lee", 5, 9, "2"), (20, "Bowl", "Lee", 5, None, None),
+    ]
+
+
 def test_approximate_median_is_within_one_percent_of_rank(spark):
     headers = read_table(spark, data_dir("sf0.01"), "order_header")
     approx = reports.approx_median_total(headers)
