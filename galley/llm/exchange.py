@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 8_000_000
 QUESTION = "grp long, bucket int, head binary, low binary, extra binary"
 ANSWER = "grp long, bucket int, answer binary, tally array<long>"
 

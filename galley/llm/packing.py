@@ -30,7 +30,7 @@ class WordEncoder:
     word and kept in a table of bounded size.
     """
 
-    def __init__(self, definition: str, most: int = 600_000):
+    def __init__(self, definition: str, most: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
         size = self.tokenizer.get_vocab_size()

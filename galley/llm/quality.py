@@ -85,16 +85,20 @@ def train(
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, examples = FollowTheLeader(), []
+        model, examples = FollowTheLeader(), []  # a few large arrays for each batch, which return their memory
         for batch in small_batches(batches, "text"):
             buckets, bounds = ngram_buckets(one_array(pa.chunked_array([batch["text"]])))
-            for start, end, y in zip(bounds[:-1], bounds[1:], batch["label"].to_pylist()):
+            found = []
+            for start, end in zip(bounds[:-1], bounds[1:]):
                 at, count = np.unique(buckets[start:end], return_counts=True)
-                value = np.append(SCALE * count / max(end - start, 1), 1.0)
-                examples.append((np.append(at, 1 << BITS).astype(np.int32), value.astype(np.float32), y))
+                found.append((np.append(at, 1 << BITS), np.append(SCALE * count / max(end - start, 1), 1.0)))
+            cuts = np.cumsum([0, *(len(at) for at, _ in found)])
+            at, value = (np.concatenate(c).astype(kind) for c, kind in zip(zip(*found), (np.int32, np.float32)))
+            examples.append((at, value, cuts, batch["label"].to_pylist()))
         for _ in range(passes):
-            for example in examples:
-                model.learn(*example)
+            for at, value, cuts, known_labels in examples:
+                for start, end, y in zip(cuts[:-1], cuts[1:], known_labels):
+                    model.learn(at[start:end], value[start:end], y)
         yield pa.RecordBatch.from_arrays([pa.array([model.weights().astype("<f4").tobytes()])], names=["weights"])
 
     found = chosen.repartition(1).sortWithinPartitions("turn", "text").mapInArrow(fit, "weights binary").first()
