@@ -16,8 +16,9 @@ Rules for reading the past:
 * The state before statement ``s`` is the last version committed strictly
   before ``s`` started; ``s`` may be a read that wrote nothing.
 
-Retention marks versions as expired in the log; expired versions can no
-longer be read.  The current version is always kept.
+A table keeps its retention period in the log.  Expiry marks the versions
+outside it, which can no longer be read, and deletes the rows of those that the
+same store object wrote.  The current version is always kept.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +42,8 @@ LOG_SCHEMA = T.StructType(
 )
 STATE_CHANGES = ("DROP",)
 EXPIRE = "EXPIRE"
+SET_RETENTION = "SET_RETENTION"
+DEFAULT_RETENTION_DAYS = 90
 
 
 class HistoryError(LookupError):
@@ -123,6 +126,52 @@ def retained_versions(log: DataFrame, versions: DataFrame, table: str, retention
     )
 
 
+def version_lifetimes(log: DataFrame, table: str, retention_days: int) -> DataFrame:
+    """When each version was committed and superseded, and the last moment at which it can be read.
+
+    The latest version is not superseded and never expires.
+    """
+    written = log.where((F.col("table_name") == table) & F.col("version_id").isNotNull() & (F.col("operation") != EXPIRE))
+    following = F.lead("committed_at").over(Window.partitionBy("table_name").orderBy("version_id"))
+    return written.select("version_id", "committed_at", following.alias("superseded_at")).withColumn(
+        "readable_until", F.timestamp_add("HOUR", F.lit(24 * int(retention_days)), F.col("superseded_at"))
+    )
+
+
+def row_changes(versions: DataFrame, log: DataFrame, table: str, key: str) -> DataFrame:
+    """What each version changed against the one before it, in rows matched by ``key``.
+
+    A row is ``added``, ``removed`` or, for each column that differs,
+    ``altered`` with its old and new value as text.  Nulls are equal.  The log
+    names the versions, so one without rows counts as an empty table.
+    """
+    order = Window.partitionBy("table_name").orderBy("version_id")
+    steps = log.where((F.col("table_name") == table) & F.col("version_id").isNotNull() & (F.col("operation") != EXPIRE)).select(
+        "version_id", "operation", F.lag("version_id").over(order).alias("_earlier")
+    ).where(F.col("_earlier").isNotNull())
+    columns = [c for c in versions.columns if c not in ("version_id", key)]
+    values = F.struct(*(F.col(c).cast("string").alias(c) for c in columns))
+    new = versions.join(steps.select("version_id"), "version_id").select("version_id", key, values.alias("_new"))
+    old = versions.withColumnRenamed("version_id", "_earlier").join(steps, "_earlier").select("version_id", key, values.alias("_old"))
+
+    def change(kind: str, name: str | None = None) -> Column:
+        before, after = (F.col(f"{side}.{name}") if name else F.lit(None) for side in ("_old", "_new"))
+        return F.struct(
+            F.lit(kind).alias("change"), F.lit(name).cast("string").alias("column_name"),
+            before.cast("string").alias("old_value"), after.cast("string").alias("new_value"),
+        )
+
+    altered = F.array_compact(F.array(*(
+        F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), change("altered", c)) for c in columns
+    )))
+    changes = (
+        F.when(F.col("_old").isNull(), F.array(change("added")))
+        .when(F.col("_new").isNull(), F.array(change("removed"))).otherwise(altered)
+    )
+    found = old.join(new, ["version_id", key], "full").select("version_id", key, F.explode(changes).alias("_change"))
+    return found.join(steps, "version_id").select("version_id", "operation", key, "_change.*")
+
+
 @dataclass
 class VersionedStore:
     """Versioned tables and their statement log under one shared folder.
@@ -137,6 +186,7 @@ class VersionedStore:
     def __post_init__(self) -> None:
         self._last_version: dict[str, int] = {}
         self._current: dict[str, int | None] = {}
+        self._made: set[tuple[str, int]] = set()
 
     @property
     def log_path(self) -> str:
@@ -171,6 +221,7 @@ class VersionedStore:
         path = os.path.join(self.data_path(table), f"version_id={version}")
         observed = Observation(f"{table}_v{version}_{uuid.uuid4().hex[:6]}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self._made.add((table, version))
         return version, int(observed.get["rows"])
 
     def versions(self, table: str, schema: T.StructType) -> DataFrame:
@@ -253,11 +304,28 @@ class VersionedStore:
         rows = rows_of(self.versions(table, schema), int(last[0]["version_id"]), tuple(schema.names))
         return self.commit(table, rows, "UNDROP", rows_affected=0)
 
-    def expire(self, table: str, schema: T.StructType, retention_days: int, now: dt.datetime) -> DataFrame:
-        """Mark versions outside the retention period as expired; return the retained versions."""
+    def set_retention(self, table: str, retention_days: int) -> None:
+        """Keep a retention period with the table; a negative one is an error and changes nothing."""
+        if retention_days < 0:
+            raise ValueError(f"retention of {retention_days} days")
+        self._append_log(table, SET_RETENTION, None, None, dt.datetime.now(), str(int(retention_days)))
+
+    def retention(self, table: str) -> int:
+        """The retention period kept with the table, in days."""
+        kept = self.log().where((F.col("table_name") == table) & (F.col("operation") == SET_RETENTION))
+        last = kept.orderBy(F.col("committed_at").desc()).select("note").first()
+        return int(last[0]) if last else DEFAULT_RETENTION_DAYS
+
+    def expire(self, table: str, schema: T.StructType, retention_days: int | None, now: dt.datetime) -> DataFrame:
+        """End the versions outside the retention period; return the retained ones.
+
+        Without ``retention_days`` the period kept with the table applies.
+        Rows are deleted by writing an empty version over them, which works on
+        any storage.
+        """
+        days = self.retention(table) if retention_days is None else retention_days
         log = self.log()
-        versions = self.versions(table, schema)
-        kept = retained_versions(log, versions, table, retention_days, now)
+        kept = retained_versions(log, self.versions(table, schema), table, days, now)
         kept_ids = {r[0] for r in kept.select("version_id").collect()}
         all_ids = {
             r[0] for r in log.where((F.col("table_name") == table) & F.col("version_id").isNotNull()
@@ -267,16 +335,22 @@ class VersionedStore:
         if expired:
             now_ = dt.datetime.now()
             self._write_log([
-                (uuid.uuid4().hex, table, EXPIRE, now_, now_, v, None, f"retention_days={retention_days}")
-                for v in expired
+                (uuid.uuid4().hex, table, EXPIRE, now_, now_, v, None, f"retention_days={days}") for v in expired
             ])
-        return kept
+        for version in expired:
+            if (table, version) in self._made:
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+                    os.path.join(self.data_path(table), f"version_id={version}")
+                )
+        return retained_versions(log, self.versions(table, schema), table, days, now)
 
     def import_history(self, table: str, versions: DataFrame, log: DataFrame) -> None:
         """Copy an existing history (versions with a ``version_id`` column plus its log) into this store."""
         self._last_version.pop(table, None)
         self._current.pop(table, None)
         versions.write.mode("overwrite").partitionBy("version_id").parquet(self.data_path(table))
-        log.where(F.col("table_name") == table).select(
+        own = log.where(F.col("table_name") == table)
+        self._made |= {(table, r[0]) for r in own.where("version_id IS NOT NULL").select("version_id").collect()}
+        own.select(
             *LOG_SCHEMAS["statement_log"].names, F.lit(None).cast("string").alias("note")
         ).write.mode("append").parquet(self.log_path)

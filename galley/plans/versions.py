@@ -74,26 +74,44 @@ def read_at_offset(
 
 
 def expire_versions(
-    spark: SparkSession, source: str, retention_days: int = 90, now: dt.datetime | None = None
+    spark: SparkSession, source: str, retention_days: int | None = None, now: dt.datetime | None = None
 ) -> DataFrame:
-    """Apply a retention period to a copy of the truck history; return the versions still readable."""
+    """Apply a retention period to a copy of the truck history; return the versions still readable.
+
+    Without ``retention_days``, the period kept with the table applies (90 days if none was set).
+    """
     versions, log = _given(spark, source)
-    now = now or dt.datetime.now()
     store = _store(spark, "history")
     store.import_history("truck", versions, log)
-    store.expire("truck", TRUCK, retention_days, now)
-    return H.retained_versions(store.log(), store.versions("truck", TRUCK), "truck", retention_days, now)
+    return store.expire("truck", TRUCK, retention_days, now or dt.datetime.now())
+
+
+def set_retention(spark: SparkSession, source: str, retention_days: int = H.DEFAULT_RETENTION_DAYS) -> DataFrame:
+    """Keep a retention period with a copy of the truck table; show until when each version stays readable."""
+    versions, log = _given(spark, source)
+    store = _store(spark, "history")
+    store.import_history("truck", versions, log)
+    store.set_retention("truck", retention_days)
+    return H.version_lifetimes(store.log(), "truck", store.retention("truck"))
+
+
+def truck_changes(spark: SparkSession, source: str) -> DataFrame:
+    """The trucks that each committed statement added, removed or altered, with old and new values."""
+    versions, log = _given(spark, source)
+    return H.row_changes(versions, log, "truck", "truck_id")
 
 
 def restore_dropped(spark: SparkSession, source: str) -> DataFrame:
     """Drop the truck table and restore it: it reads again as its last version before the drop.
 
-    The given history is replayed up to its first drop, then the drop is
+    The given history is replayed up to its latest drop, then the drop is
     logged and the restore writes the last rows as the next version.
     """
     versions, log = _given(spark, source)
-    drop_id, drop_started = _first_statement(log, "DROP")
-    before = log.where(F.col("committed_at") < ntz(drop_started))
+    dropped = log.where("table_name = 'truck' AND operation = 'DROP'").agg(F.max("committed_at")).first()[0]
+    if dropped is None:
+        raise H.HistoryError("truck was never dropped")
+    before = log.where(F.col("committed_at") < ntz(dropped))
     kept_versions = before.where(F.col("version_id").isNotNull()).select("version_id")
     store = _store(spark, "restore")
     store.import_history("truck", versions.join(kept_versions, "version_id", "left_semi"), before)
@@ -231,8 +249,10 @@ def storage_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- changes on copies
 
-def update_all_years(spark: SparkSession, source: str, today: dt.date | None = None) -> DataFrame:
-    """On ``truck_dev`` (a clone of truck), set every year to the current year minus 1000.
+def update_all_years(spark: SparkSession, source: str, today: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """On ``truck_dev`` (a clone of truck), set every year to that of ``today`` minus 1000.
+
+    A live run passes the current date; the fixed default makes runs repeatable.
 
     The statement id and time are marked before the update, and the earlier
     version stays readable by time or by that statement.
@@ -241,8 +261,7 @@ def update_all_years(spark: SparkSession, source: str, today: dt.date | None = N
     store.commit("truck_dev", read_table(spark, source, "truck"), "CREATE_CLONE")
     store.mark("truck_dev", "SELECT")
     current = store.read("truck_dev", TRUCK)
-    year = F.lit(today.year) if today else F.year(F.current_date())
-    store.commit("truck_dev", update_all(current, {"year": year - F.lit(1000)}), "UPDATE")
+    store.commit("truck_dev", update_all(current, {"year": F.lit(today.year - 1000)}), "UPDATE")
     return store.read("truck_dev", TRUCK)
 
 
@@ -349,7 +368,7 @@ RESTORE_DROPPED_SQL = f"""
 SELECT {", ".join(TRUCK_COLUMNS)} FROM truck_versions
 WHERE version_id = (SELECT version_id FROM statement_log
                     WHERE table_name = 'truck' AND version_id IS NOT NULL
-                      AND committed_at < (SELECT min(started_at) FROM statement_log
+                      AND committed_at < (SELECT max(committed_at) FROM statement_log
                                           WHERE table_name = 'truck' AND operation = 'DROP')
                     ORDER BY committed_at DESC LIMIT 1)"""
 
@@ -364,6 +383,11 @@ FROM c LEFT JOIN n ON c.version_id = n.version_id
 WHERE c.superseded_at IS NULL
    OR c.superseded_at >= CAST(now() AS TIMESTAMP) - INTERVAL 90 DAY"""
 
+SET_RETENTION_SQL = """
+SELECT version_id, committed_at, lead(committed_at) OVER (ORDER BY version_id) AS superseded_at,
+       lead(committed_at) OVER (ORDER BY version_id) + INTERVAL 2160 HOUR AS readable_until
+FROM statement_log WHERE table_name = 'truck' AND version_id IS NOT NULL"""
+
 INCREASE_PRICES_SQL = """
 SELECT menu_id, menu_type_id, menu_type, truck_brand_name, menu_item_id, menu_item_name,
        item_category, item_subcategory, cost_of_goods_usd, sale_price_usd + 1 AS sale_price_usd,

@@ -72,10 +72,10 @@ def target_table(file_name: Column) -> Column:
     return F.when(named.isin(*RAW_TABLES), named)
 
 
-def _fields(line: Column, table: str) -> Column:
+def _fields(line: Column, table: str, delimiter: str = ",", quote: str = '"') -> Column:
     n = len(RAW_SCHEMAS[table])
     schema = ", ".join(f"`f{i}` STRING" for i in range(n)) + f", `{_CORRUPT}` STRING"
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "escape": '"'}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "sep": delimiter, "quote": quote, "escape": quote}
     return F.from_csv(line, schema, options)
 
 
@@ -105,7 +105,7 @@ def _convert(raw: Column, field: T.StructField, table: str) -> tuple[Column, Col
     return value, raw.isNull() | ok
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+def parse_lines(lines: DataFrame, table: str, delimiter: str = ",", quote: str = '"') -> DataFrame:
     """Staged lines parsed as rows of ``table``.
 
     Returns ``file_name, line_no, line`` plus the table's typed columns and
@@ -113,7 +113,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     line every typed column is null.
     """
     schema = RAW_SCHEMAS[table]
-    parsed = lines.select("file_name", "line_no", "line", _fields(F.col("line"), table).alias("_p"))
+    parsed = lines.select("file_name", "line_no", "line", _fields(F.col("line"), table, delimiter, quote).alias("_p"))
     converted = [_convert(F.col(f"_p.f{i}"), f, table) for i, f in enumerate(schema.fields)]
     valid = reduce(lambda a, b: a & b, [ok for _, ok in converted], F.col(f"_p.{_CORRUPT}").isNull())
     valid = F.when(F.col("line").isNotNull(), valid & (F.col("line") != ""))

@@ -144,3 +144,49 @@ def test_version_lookups_ignore_the_session_time_zone(spark):
         assert H.version_before(log, "truck", "s2") == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_retention_stays_with_the_table_and_expiry_deletes_rows(spark):
+    store = H.VersionedStore(spark, tempfile.mkdtemp(prefix="hist-"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    for _ in range(3):
+        store.commit("t", rows, "UPDATE")
+    assert store.retention("t") == H.DEFAULT_RETENTION_DAYS
+    store.set_retention("t", 1)
+    with pytest.raises(ValueError):
+        store.set_retention("t", -1)
+    later = H.VersionedStore(spark, store.root)
+    assert later.retention("t") == 1
+    assert store.expire("t", rows.schema, None, dt.datetime.now()).count() == 3
+    kept = store.expire("t", rows.schema, None, dt.datetime.now() + dt.timedelta(days=2)).collect()
+    assert [(r["version_id"], r["row_count"]) for r in kept] == [(3, 2)]
+    stored = store.versions("t", rows.schema).groupBy("version_id").count().collect()
+    assert {tuple(r) for r in stored} == {(3, 2)}
+    assert store.read("t", rows.schema).count() == 2
+
+
+def test_versions_stay_readable_until_their_period_ends(spark):
+    log = _log(spark, [
+        ("s1", "truck", "CREATE_CLONE", t(9), t(10), 1, 3), ("s2", "truck", "SELECT", t(11), t(11), None, 3),
+        ("s3", "truck", "UPDATE", t(12), t(13), 2, 3), ("s4", "menu", "UPDATE", t(12), t(14), 3, 3),
+    ])
+    assert sorted(map(tuple, H.version_lifetimes(log, "truck", 2).collect())) == [
+        (1, t(10), t(13), t(13) + dt.timedelta(days=2)), (2, t(13), None, None),
+    ]
+
+
+def test_row_changes_between_versions(spark):
+    log = _log(spark, [
+        (f"s{v}", "truck", operation, t(9), t(9 + v), v, 0)
+        for v, operation in ((1, "CREATE_CLONE"), (2, "UPDATE"), (4, "DELETE"), (5, "INSERT"))
+    ])
+    rows = spark.createDataFrame(
+        [(1, 1, 2009, None), (1, 2, 2010, "x"), (1, 3, 1, "y"), (2, 1, 2009, None), (2, 2, None, "X"), (2, 4, 5, None), (5, 1, 3, None)],
+        "version_id bigint, truck_id bigint, year bigint, make string",
+    )
+    assert {tuple(r) for r in H.row_changes(rows, log, "truck", "truck_id").collect()} == {
+        (2, "UPDATE", 2, "altered", "year", "2010", None), (2, "UPDATE", 2, "altered", "make", "x", "X"),
+        (2, "UPDATE", 3, "removed", None, None, None), (2, "UPDATE", 4, "added", None, None, None),
+        (4, "DELETE", 1, "removed", None, None, None), (4, "DELETE", 2, "removed", None, None, None),
+        (4, "DELETE", 4, "removed", None, None, None), (5, "INSERT", 1, "added", None, None, None),
+    }
