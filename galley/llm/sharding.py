@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galley.llm.storage import written
+
 ROW_BYTES = 8
 
 
@@ -35,6 +37,11 @@ def shuffle_into_shards(
     and lays the buckets of a shard end to end.  Only the key and the number
     of shards decide the shard; see :func:`shard_of`.
 
+    The shards are written, a folder ``shard=...`` each, and read back.  Spark's
+    shuffle depends on the order in which rows arrive, so a bucket that is
+    dealt again after a lost executor may get another order; once written,
+    every row keeps its slot.
+
     A null text has no bytes.  Rows with a null key share a shard, and their
     texts scatter them over its buckets.  Rows equal in key land in one
     bucket, so a key must not repeat without bound.  An empty input gives no
@@ -53,8 +60,9 @@ def shuffle_into_shards(
     )
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
     shuffled = docs.groupBy(*place).agg(F.shuffle(F.collect_list(F.struct(*kept)), seed).alias("_rows"))
-    return (
+    dealt = (
         shuffled.join(first, (F.col("_shard") == F.col("_s")) & (F.col("_bucket") == F.col("_b")))
         .select("_shard", "_first", F.posexplode("_rows").alias("_at", "_row"))
         .select("_row.*", F.col("_shard").alias("shard"), (F.col("_first") + F.col("_at")).alias("slot"))
     )
+    return written(dealt, "shards", "shard").select(*kept, "shard", "slot")

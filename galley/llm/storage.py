@@ -26,8 +26,8 @@ def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and read it back.
+def written(df: DataFrame, label: str, *folders: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder, divided by the columns ``folders``, and read it back.
 
     This cuts the lineage: a later stage that loses an executor reads the
     table again instead of running everything before it.
@@ -35,5 +35,5 @@ def written(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_root(spark, label)
     with _shuffle_files_freed(spark):
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
