@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import TRUCK_COLUMNS, read_table
+from galley.warehouse import save_as_view
 
 HARMONIZED_COLUMNS = (
     "order_id", "truck_id", "order_ts", "order_detail_id", "line_number", "truck_brand_name",
@@ -27,6 +28,7 @@ HARMONIZED_COLUMNS = (
 MEMBER_PROFILE = ("customer_id", "city", "country", "first_name", "last_name", "phone_number", "e_mail")
 LOYALTY_COLUMNS = MEMBER_PROFILE + ("total_sales", "visited_location_ids_array")
 
+ORDERS_VIEW, METRICS_VIEW = "orders_v", "customer_loyalty_metrics_v"
 ORDER_VIEW_COMMENT = "Order Detail View"
 LOYALTY_VIEW_COMMENT = "Customer Loyalty Member Metrics View"
 
@@ -168,10 +170,9 @@ def harmonized_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def analytics_orders(spark: SparkSession, source: str) -> DataFrame:
-    """The order-line view with the order date in front, published for analysts with its comment."""
+    """The order-line view with the order date in front, stored as a catalog view for analysts with its comment."""
     df = build_analytics_orders(build_harmonized_orders(**_order_tables(spark, source)))
-    publish_view(spark, df, "analytics", "orders", ORDER_VIEW_COMMENT)
-    return df
+    return save_as_view(df, f"analytics.{ORDERS_VIEW}", ORDER_VIEW_COMMENT)
 
 
 def loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
@@ -184,12 +185,11 @@ def loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def analytics_loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """The loyalty metrics unchanged, published for analysts with its comment."""
+    """The loyalty metrics unchanged, stored as a catalog view for analysts with its comment."""
     df = build_loyalty_metrics(
         read_table(spark, source, "customer_loyalty"), read_table(spark, source, "order_header")
     )
-    publish_view(spark, df, "analytics", "loyalty_metrics", LOYALTY_VIEW_COMMENT)
-    return df
+    return save_as_view(df, f"analytics.{METRICS_VIEW}", LOYALTY_VIEW_COMMENT)
 
 
 def truck_franchise_view(spark: SparkSession, source: str) -> DataFrame:

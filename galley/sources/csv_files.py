@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from galley.catalog import RAW_SCHEMAS
 from galley.sources import stage
-from galley.warehouse import new_run_root
+from galley.warehouse import new_run_root, publish_table
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
@@ -72,25 +72,42 @@ def read_csv_lines(spark: SparkSession, folder: str, prefix: str = "", header_li
     return lines.drop("start")
 
 
+def raw_table_name(table: str) -> str:
+    """The catalog name of a raw table: loyalty members have a zone of their own."""
+    return f"{'raw_customer' if table == 'customer_loyalty' else 'raw_pos'}.{table}"
+
+
 def replace_from_csv(
     spark: SparkSession, folder: str, prefix: str, table: str,
-    delimiter: str = ",", quote: str = '"', header_lines: int = 0,
+    delimiter: str = ",", quote: str = '"', header_lines: int = 0, line_ends: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fill ``table`` anew from CSV files; return its rows, the bad records and a log of the files.
 
-    The rows go to a fresh folder, which the session view ``raw_<table>`` then
-    shows, so rows of earlier loads don't count.  A bad record is set
-    aside alone (``file_name, line``), and the rest of its file loads.  The log has
-    a row for each file, empty ones included: ``file_name, rows_loaded, error_count``.
+    The rows go to a fresh folder, which the catalog table (see
+    :func:`raw_table_name`) then shows, so rows of earlier loads don't count.  A
+    bad record is set aside alone (``file_name, line``), and the rest of its file
+    loads.  The log has a row for each file, empty ones included:
+    ``file_name, rows_loaded, error_count``.
+
+    With ``line_ends``, quoted fields may hold line ends.  Each file is then read
+    by one task, and header lines can't be skipped.
     """
-    lines = read_csv_lines(spark, folder, prefix, header_lines).withColumn("line_no", F.lit(None).cast("int"))
     path = os.path.join(new_run_root(spark, "csv-load"), table)
-    parsed = stage.parse_lines(lines, table, delimiter, quote).drop("line_no")
-    parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line"))).write.parquet(path)
+    if line_ends:
+        if header_lines:
+            raise ValueError("header lines can't be skipped in files whose fields hold line ends")
+        parsed = stage.parse_files(spark.read, folder, table, delimiter, quote)
+        parsed = parsed.select(_below(folder, F.col("path")).alias("file_name"), *parsed.columns[1:])
+        parsed = parsed.where(F.col("file_name").startswith(prefix))
+    else:
+        lines = read_csv_lines(spark, folder, prefix, header_lines).withColumn("line_no", F.lit(None).cast("int"))
+        parsed = stage.parse_lines(lines, table, delimiter, quote).drop("line_no")
+        parsed = parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line")))
+    parsed.write.partitionBy("is_valid").parquet(path)
     stored = spark.read.schema(parsed.schema).parquet(path)
 
     rows = stored.where("is_valid").select("file_name", *RAW_SCHEMAS[table].names)
-    rows.createOrReplaceTempView(f"raw_{table}")
+    publish_table(spark, raw_table_name(table), RAW_SCHEMAS[table], os.path.join(path, "is_valid=true"))
     counts = stored.groupBy("file_name").agg(
         F.count_if("is_valid").alias("rows_loaded"), F.count_if(~F.col("is_valid")).alias("error_count")
     )

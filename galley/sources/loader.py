@@ -96,8 +96,8 @@ class LoadStore:
     def ensure_table(self, table: str) -> None:
         self.ensure_tables([table])
 
-    def read_table(self, table: str) -> DataFrame:
-        """Committed rows of a raw table: batches whose load is in the log."""
+    def read_table(self, table: str, loads: list[str] | None = None) -> DataFrame:
+        """Committed rows of a raw table: batches whose load is in the log (and in ``loads``, if given)."""
         if table not in self.declared_tables():
             raise LookupError(f"table {table} does not exist in {self.root}")
         schema = T.StructType(
@@ -108,11 +108,13 @@ class LoadStore:
         if not self._exists(self.table_path(table)):
             return self.spark.createDataFrame([], schema).drop("load_id")
         rows = self.spark.read.schema(schema).parquet(self.table_path(table))
+        if loads is not None:
+            rows = rows.where(F.col("load_id").isin(loads))
         committed = self.own_log().where(F.col("table_name") == table).select("load_id").distinct()
         return rows.join(committed, "load_id", "left_semi").drop("load_id")
 
 
-def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str]) -> DataFrame:
+def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str], whole_files: bool) -> DataFrame:
     """Per staged file under the prefixes: target table, status, lines to load and bad lines.
 
     One scan of the stage: each line is assigned to the table whose prefix its
@@ -132,14 +134,14 @@ def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str]) -
     )
     status = (
         F.when(F.col("_done").isNotNull(), "SKIPPED")
-        .when(F.col("error_count") > 0, "LOAD_FAILED")
+        .when(F.lit(whole_files) & (F.col("error_count") > 0), "LOAD_FAILED")
         .otherwise("LOADED")
     )
     return marked.select(
         "file_name",
         "table_name",
         status.alias("status"),
-        F.when(status == "LOADED", F.col("lines")).otherwise(0).cast("bigint").alias("rows_loaded"),
+        F.when(status == "LOADED", F.col("lines") - F.col("error_count")).otherwise(0).cast("bigint").alias("rows_loaded"),
         F.col("error_count").cast("bigint"),
     )
 
@@ -151,19 +153,24 @@ def _typed_schema(table: str) -> T.StructType:
     )
 
 
-def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str]) -> tuple[dict[str, str], DataFrame]:
+def load_prefixes(
+    store: LoadStore, lines: DataFrame, prefixes: dict[str, str], whole_files: bool = True
+) -> tuple[dict[str, str], DataFrame]:
     """Load every new file under each table's prefix; return (batch folder per table, per-file audit).
 
     Steps: (1) audit all files in one scan and stage the audit; (2) for each
     table with files to load, write the typed rows of those files as one
     batch; (3) append all audit rows to the log as one file, which commits
     the batches.  A stop before (3) leaves only unreferenced batches.
+
+    Without ``whole_files`` a bad line doesn't hold back the rest of its file: it
+    alone goes to the store's ``quarantine`` folder, with its file and position.
     """
     spark = store.spark
     store.ensure_tables(list(prefixes))
     load_id = uuid.uuid4().hex
     staging = os.path.join(store.root, "_staging", load_id)
-    _file_audit(lines, store.loaded_files(), prefixes).write.mode("overwrite").parquet(staging)
+    _file_audit(lines, store.loaded_files(), prefixes, whole_files).write.mode("overwrite").parquet(staging)
     audit = spark.read.parquet(staging)
 
     to_load = {r[0] for r in audit.where(F.col("status") == "LOADED").select("table_name").distinct().collect()}
@@ -172,6 +179,11 @@ def load_prefixes(store: LoadStore, lines: DataFrame, prefixes: dict[str, str])
         good = audit.where((F.col("status") == "LOADED") & (F.col("table_name") == table)).select("file_name")
         files = stage.under_prefix(lines, prefixes[table]).where(F.col("line").isNotNull())
         rows = stage.parse_lines(files, table).join(good, "file_name", "left_semi")
+        if not whole_files:
+            rows.where("NOT is_valid").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
+                os.path.join(store.root, "quarantine", table, f"load_id={load_id}")
+            )
+            rows = rows.where("is_valid")
         batch = os.path.join(store.table_path(table), f"load_id={load_id}")
         rows.select(*RAW_SCHEMAS[table].names, "file_name", "line_no").write.mode("overwrite").parquet(batch)
         return batch

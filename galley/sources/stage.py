@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,20 +112,43 @@ def parse_lines(lines: DataFrame, table: str, delimiter: str = ",", quote: str =
     ``is_valid``.  Null lines (empty files) keep a null ``is_valid``; on a bad
     line every typed column is null.
     """
-    schema = RAW_SCHEMAS[table]
     parsed = lines.select("file_name", "line_no", "line", _fields(F.col("line"), table, delimiter, quote).alias("_p"))
+    return _typed(parsed, table, F.when(F.col("line").isNotNull(), F.col("line") != ""))
+
+
+def _typed(parsed: DataFrame, table: str, readable: Column) -> DataFrame:
+    """The text fields in ``_p`` as typed columns, with ``is_valid``; other columns stay in front."""
+    schema = RAW_SCHEMAS[table]
     converted = [_convert(F.col(f"_p.f{i}"), f, table) for i, f in enumerate(schema.fields)]
     valid = reduce(lambda a, b: a & b, [ok for _, ok in converted], F.col(f"_p.{_CORRUPT}").isNull())
-    valid = F.when(F.col("line").isNotNull(), valid & (F.col("line") != ""))
     typed = [
         F.when(F.col("_valid"), value).cast(f.dataType).alias(f.name)
         for (value, _), f in zip(converted, schema.fields)
     ]
-    return parsed.withColumn("_valid", valid).select(
-        "file_name", "line_no", "line", *typed, F.col("_valid").alias("is_valid")
+    return parsed.withColumn("_valid", F.when(readable.isNotNull(), valid & readable)).select(
+        *(c for c in parsed.columns if c != "_p"), *typed, F.col("_valid").alias("is_valid")
     )
 
 
+def parse_files(files: DataFrameReader, folder: str, table: str, delimiter: str = ",", quote: str = '"') -> DataFrame:
+    """CSV files below ``folder`` parsed as rows of ``table``; records may hold line ends within quotes.
+
+    Returns ``path, line``, the table's typed columns and ``is_valid``.  ``line`` is
+    the text of a bad record.  One task reads a whole file, and blank lines are
+    no records.
+    """
+    names = [f"f{i}" for i in range(len(RAW_SCHEMAS[table]))]
+    text = files.schema(", ".join(f"`{n}` STRING" for n in [*names, _CORRUPT])).options(
+        multiLine=True, lineSep="\n", columnNameOfCorruptRecord=_CORRUPT, sep=delimiter, quote=quote, escape=quote,
+        recursiveFileLookup=True,
+    ).csv(folder)
+    fields = text.select(F.col("_metadata.file_path").alias("path"), F.struct(*names, _CORRUPT).alias("_p"))
+    typed = _typed(fields.withColumn("_text", F.col("_p")), table, F.lit(True))
+    again = F.to_csv(F.struct(*(F.col(f"_text.{n}") for n in names)), {"sep": delimiter, "quote": quote, "escape": quote})
+    line = F.when(~F.col("is_valid"), F.coalesce(f"_text.{_CORRUPT}", again))
+    return typed.select("path", line.alias("line"), *RAW_SCHEMAS[table].names, "is_valid")
+
+
 def with_validity(lines: DataFrame, table_col: str = "target_table") -> DataFrame:
     """``lines`` plus ``is_valid``: whether each non-null line is valid for the table in ``table_col``.
 

@@ -14,7 +14,8 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "galley.warehouse.dir"
 
@@ -36,6 +37,37 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_root(spark), "galley", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def publish_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    """Let the catalog table ``name`` (``zone.table``) show the Parquet files at ``path``.
+
+    A table of that name is pointed to the new files; its old ones stay where
+    they are.  It lasts as long as the session's catalog does.
+    """
+    zone = name.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {zone} LOCATION '{new_run_root(spark, zone)}'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet", schema)
+
+
+def save_view(spark: SparkSession, name: str, query: str, comment: str | None = None) -> None:
+    """Create or replace the catalog view ``name`` (``zone.view``), with a comment that the catalog shows."""
+    zone = name.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {zone} LOCATION '{new_run_root(spark, zone)}'")
+    words = "" if comment is None else "COMMENT '" + comment.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {words} AS {query}")
+
+
+def save_as_view(df: DataFrame, name: str, comment: str | None = None) -> DataFrame:
+    """Store the rows of ``df`` and let the catalog view ``name`` (``zone.view``) show them."""
+    path = new_run_root(df.sparkSession, name)
+    df.write.parquet(path)
+    save_view(df.sparkSession, name, f"SELECT * FROM parquet.`{path}`", comment)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS or object store).
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from galley.catalog import RAW_SCHEMAS
 from galley.sources import csv_files
 
 # Made-up records: quoted commas and quotes, a repeat, one with a bad number and one that is blank.
@@ -38,4 +39,20 @@ def test_records_load_alike_in_every_format(spark, tmp_path, delimiter, quote, h
         )
         assert sorted(r["file_name"] for r in bad.collect()) == sorted(names * 2)
         assert sorted(map(tuple, log.collect())) == [(names[0], 3, 2), ("franchise/empty.csv", 0, 0), (names[1], 3, 2)]
-        assert spark.table("raw_franchise").count() == 6
+        assert spark.table("raw_pos.franchise").count() == 6
+
+
+def test_quoted_fields_may_hold_line_ends(spark, tmp_path):
+    # Made-up records: line ends and blanks within quotes, a short record and one with a bad number.
+    text = '1,"Ann\nA.\r\nB "," ""x"", y",,,,\n2,short\n3,,,,,,\nx,"a\nb",,,,,\n'
+    (tmp_path / "franchise").mkdir()
+    (tmp_path / "franchise" / "one.csv").write_bytes(text.encode())
+    (tmp_path / "truck").mkdir()
+    (tmp_path / "truck" / "empty.csv").write_text("")
+    rows, bad, log = csv_files.replace_from_csv(spark, str(tmp_path), "franchise/", "franchise", line_ends=True)
+    assert sorted(tuple(r)[1:4] for r in rows.collect()) == [(1, "Ann\nA.\r\nB ", ' "x", y'), (3, None, None)]
+    assert sorted(r["line"].split(",")[0] for r in bad.collect()) == ["2", "x"]
+    assert [tuple(r) for r in log.collect()] == [("franchise/one.csv", 2, 2)]
+    csv_files.replace_from_csv(spark, str(tmp_path), "truck/", "truck", line_ends=True)
+    trucks = spark.table("raw_pos.truck")
+    assert trucks.schema == RAW_SCHEMAS["truck"] and trucks.isEmpty()
