@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from galley.llm.components import connected_components
 from galley.llm.storage import written
 from galley.llm.vectors import matrix, some_vectors, usable, usual_length
+from galley.llm.words import mix
 
 _SLACK = 1e-9
 _BLOCK = 512
@@ -41,37 +42,45 @@ def _boundary(unit: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.nd
     return own, beyond <= 2 * apart[own] * (reach + _SLACK) + _SLACK
 
 
-def _join_cell(unit: np.ndarray, home: np.ndarray, weight: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weight of the links of each home vector, and links that connect the cell as all its close pairs would."""
-    links, linked = np.zeros(len(unit), np.int64), np.zeros(len(unit), bool)
-    rough = unit.astype(np.float32)
-    homes = np.flatnonzero(home)
+def _join_blocks(
+    unit: np.ndarray, home: np.ndarray, copied: np.ndarray, weight: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight of the copied vectors close to each home vector, and pairs that connect them as all close pairs would."""
+    homes, others = np.flatnonzero(home), np.flatnonzero(copied)
+    rough, close = unit.astype(np.float32), np.empty((len(homes), len(others)), bool)
     for start in range(0, len(homes), _BLOCK):
         rows = homes[start:start + _BLOCK]
-        near = rough[rows] @ rough.T
-        close = near >= least + 1e-5
-        row, column = np.nonzero((near > least - 1e-5) & ~close)  # too near the threshold for single precision
+        near = rough[rows] @ rough[others].T
+        sure = near >= least + 1e-5
+        row, column = np.nonzero((near > least - 1e-5) & ~sure)  # too near the threshold for single precision
         for k in range(0, len(row), 1 << 16):
             a, b = row[k:k + (1 << 16)], column[k:k + (1 << 16)]
-            close[a, b] = np.einsum("ij,ij->i", unit[rows[a]], unit[b]) >= least
-        close[np.arange(len(rows)), rows] = True
-        several = np.flatnonzero(close.sum(1) > 1)
-        links[rows] = weight[rows]
-        links[rows[several]] = close[several] @ weight
-        linked |= close[several].any(0)
-    left, pairs = np.flatnonzero(linked), [np.zeros((0, 2), np.int64)]
-    while len(left):
-        reached, left = [left[:1]], left[1:]
-        while reached and len(left):
-            centre, *rest = reached.pop()
-            if rest:
-                reached.append(np.array(rest))
-            close = unit[left] @ unit[centre] >= least
-            if close.any():
-                near, left = left[close], left[~close]
-                pairs.append(np.stack([np.full(len(near), centre), near], axis=1))
-                reached.append(near)
-    return links, *np.concatenate(pairs).T
+            sure[a, b] = np.einsum("ij,ij->i", unit[rows[a]], unit[others[b]]) >= least
+        close[start:start + _BLOCK] = sure
+    both = np.flatnonzero(home & copied)
+    close[np.searchsorted(homes, both), np.searchsorted(others, both)] = True
+    links = np.array([weight[others[c]].sum() for c in close], np.int64)
+
+    left, free, shared = close.any(1), np.ones(len(others), bool), np.count_nonzero(close, axis=0) > 1
+    pairs = [np.zeros((2, 0), np.int64)]
+    for first in np.flatnonzero(left):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached:
+            row = reached.pop()
+            new = np.flatnonzero(close[row] & free)
+            free[new] = False
+            pairs.append(np.stack([np.full(len(new), row), new]))
+            new = new[shared[new]]
+            for k in range(0, len(new), _BLOCK):
+                rest = np.flatnonzero(left)
+                some = close[np.ix_(rest, new[k:k + _BLOCK])]
+                met = some.any(1)
+                pairs.append(np.stack([rest[met], new[k + some[met].argmax(1)]]))
+                reached.extend(rest[met])
+                left[rest[met]] = False
+    row, column = np.concatenate(pairs, axis=1)
+    return links, homes[row], others[column]
 
 
 def vector_groups(
@@ -88,10 +97,11 @@ def vector_groups(
     Equal vectors are joined once.  On the unit sphere a cosine is a distance,
     so the join is a range join: each vector lives in the cell of its nearest
     pivot and is copied to every cell that may hold a vector in range of it.
-    A cell finds all links of the vectors that live there on its own.  Cells
-    with more than ``cell_size`` of them are split, with the copies sent to
-    each part.  Pivots come from at most ``sample`` vectors and only decide
-    where vectors go, never which links are found.
+    Both the vectors that live in a cell and those copied to it are divided into
+    blocks of about ``cell_size``, and each task compares one block with
+    another, so its memory doesn't grow with the table.  Pivots come from at
+    most ``sample`` vectors and only decide where vectors go, never which links
+    are found.
 
     A vector that is null, empty, zero or has null or non-finite components
     has no links, and neither has one whose length isn't the usual one.
@@ -110,46 +120,60 @@ def vector_groups(
     pivots = choose_pivots(points, min(1 + total // cell_size, 1 + len(points) // 4)) if total else points
     reach = float(np.sqrt(max(0.0, 2 - 2 * least)))
 
-    def live(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = matrix(batch["v"], length)
-            unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-            yield pa.RecordBatch.from_arrays([pa.array(_boundary(unit, pivots, reach)[0])], names=["cell"])
-
-    sizes = {r[0]: r[1] for r in classes.select("v").mapInArrow(live, "cell long").groupBy("cell").count().collect()}
-    parts = np.array([1 + sizes.get(k, 0) // (2 * cell_size) for k in range(len(pivots))], np.int64)
+    def cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        unit = matrix(batch["v"], length)
+        return _boundary(unit / np.linalg.norm(unit, axis=1, keepdims=True), pivots, reach)
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lives, copied = np.zeros(len(pivots), np.int64), np.zeros(len(pivots), np.int64)
         for batch in batches:
-            unit = matrix(batch["v"], length)
-            own, near = _boundary(unit / np.linalg.norm(unit, axis=1, keepdims=True), pivots, reach)
-            row, cell = np.nonzero(near)
-            copies = parts[cell]
-            row, cell = np.repeat(row, copies), np.repeat(cell, copies)
-            part = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-            node = batch["node"].to_numpy()[row]
-            home = (cell == own[row]) & (node % parts[cell] == part)
-            for at in range(0, len(row), 20_000):
-                some = slice(at, at + 20_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell[some] << 32 | part[some]), pa.array(home[some]), *(batch[c].take(pa.array(row[some])) for c in ("node", "weight", "v"))],
-                    names=["cell", "home", "node", "weight", "v"],
-                )
+            own, near = cells(batch)
+            lives += np.bincount(own, minlength=len(pivots))
+            copied += near.sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pivots))), pa.array(lives), pa.array(copied)], names=["cell", "lives", "copied"])
+
+    sizes = classes.select("v").mapInArrow(measure, "cell long, lives long, copied long").groupBy("cell").agg(F.sum("lives"), F.sum("copied"))
+    home_blocks, copy_blocks = np.ones((2, len(pivots)), np.int64)
+    for cell, lives, copied in sizes.collect():
+        home_blocks[cell], copy_blocks[cell] = 1 + lives // cell_size, 1 + copied // cell_size
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each vector to the pairs of blocks that compare it, as one that lives there, as a copy, or as both."""
+        for batch in batches:
+            own, near = cells(batch)
+            place = mix(batch["node"].to_numpy().astype(np.uint64))
+            for cell in np.flatnonzero(near.any(0)):
+                home_of = (place % np.uint64(home_blocks[cell])).astype(np.int64)
+                copy_of = (mix(place) % np.uint64(copy_blocks[cell])).astype(np.int64)
+                lives = own == cell
+                sent = [(near[:, cell], k, copy_of, lives & (home_of == k), True) for k in range(home_blocks[cell])]
+                sent += [(lives & (copy_of != k), home_of, k, True, False) for k in range(copy_blocks[cell])]
+                for which, home_block, copy_block, home, copied in sent:
+                    row = np.flatnonzero(which)
+                    if len(row):
+                        marks = (np.broadcast_to(x, len(batch))[row] for x in (np.int64(cell), home_block, copy_block, home, copied))
+                        yield pa.RecordBatch.from_arrays(
+                            [*(pa.array(m) for m in marks), *(batch[c].take(pa.array(row)) for c in ("node", "weight", "v"))],
+                            names=["cell", "home_block", "copy_block", "home", "copied", "node", "weight", "v"],
+                        )
 
     def join(table: pa.Table) -> pa.Table:
         unit = matrix(table["v"], length)
         unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-        node, home = table["node"].to_numpy(), table["home"].to_numpy()
-        links, a, b = _join_cell(unit, home, table["weight"].to_numpy(), least)
+        node, home, copied, weight = (table[c].to_numpy() for c in ("node", "home", "copied", "weight"))
+        links, a, b = _join_blocks(unit, home, copied, weight, least)
+        a, b = a[a != b], b[a != b]
         return pa.table({
             "a": pa.array(np.concatenate([node[home], node[a]])),
             "b": pa.array(np.concatenate([node[home], node[b]])),
-            "links": pa.array(np.concatenate([links[home], np.zeros(len(a), np.int64)])),
+            "links": pa.array(np.concatenate([links, np.zeros(len(a), np.int64)])),
         })
 
-    copied = classes.mapInArrow(copy, "cell long, home boolean, node long, weight long, v array<double>")
-    found = written(copied.groupBy("cell").applyInArrow(join, "a long, b long, links long"), "vector-links")
-    links = found.where("a = b").select(F.col("a").alias("node"), F.col("links") - 1)
+    dealt = classes.mapInArrow(
+        deal, "cell long, home_block long, copy_block long, home boolean, copied boolean, node long, weight long, v array<double>"
+    )
+    found = written(dealt.groupBy("cell", "home_block", "copy_block").applyInArrow(join, "a long, b long, links long"), "vector-links")
+    links = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links") - 1)
     roots = connected_components(found.select("a", "b"))
     nodes = classes.select("v", "node").join(links.toDF("node", "n_links"), "node").join(roots, "node", "left")
     nodes = nodes.select(F.col("v").alias("_v"), "n_links", F.coalesce("root", "node").alias("_root"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def test_groups_match_a_comparison_of_all_pairs(vectors, points, cell_size):
     assert vector_dedup.vector_groups(vectors.limit(0)).count() == 0
 
 
+def test_no_task_compares_more_than_two_blocks(vectors, monkeypatch):
+    def small_matrix(column, length, read=vector_dedup.matrix):
+        if isinstance(column, pa.ChunkedArray) and len(column) > 160:  # twice the expected size of two blocks
+            raise ValueError(f"one task got {len(column)} vectors")
+        return read(column, length)
+
+    monkeypatch.setattr(vector_dedup, "matrix", small_matrix)
+    assert vector_dedup.vector_groups(vectors, least=0.5, cell_size=40).count() == vectors.count()
+
+
 def test_neighbours_are_exact_in_score_and_mostly_found(vectors, points):
     every = np.stack([v.astype(float) for v in points.values()])
     found = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 10 == 0, list_size=40, part_size=50).toPandas()
