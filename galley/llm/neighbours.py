@@ -30,28 +30,35 @@ def balanced_centres(sample: np.ndarray, lists: int) -> np.ndarray:
 
 
 class CentreGraph:
-    """The centres with links between near ones, searched from one centre to the next nearer."""
+    """The centres with links between near ones, searched from several entries toward the nearest.
 
-    def __init__(self, centres: np.ndarray, degree: int = 16):
-        self.centres = centres
+    A search goes on from the nearest centre not yet left until it has left
+    ``beam`` of them, so one that is nearer than all its neighbours doesn't end it.
+    """
+
+    def __init__(self, centres: np.ndarray, degree: int = 16, entries: int = 64, beam: int = 64):
+        self.centres, self.beam = centres, beam
         squares = ((centres[:, None] - centres) ** 2).sum(-1)
         near = np.argsort(squares, axis=1)[:, 1:degree + 1]
         ring = (np.arange(len(centres)) + 1)[:, None] % len(centres)  # joins all centres
         self.links = np.concatenate([near, ring], axis=1)
+        # Each entry is the centre farthest from those before it.
+        self.entries, apart = [0], squares[0]
+        while len(self.entries) < min(entries, len(centres)):
+            self.entries.append(int(apart.argmax()))
+            apart = np.minimum(apart, squares[self.entries[-1]])
 
     def search(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs (point, centre, distance) with distances up to ``ratio`` times the nearest found, nearest first."""
+        every = np.arange(len(points))
         found = np.full((len(points), len(self.centres)), np.inf)
-        open_ = np.zeros(found.shape, bool)
-        row, node = np.arange(len(points)), np.zeros(len(points), np.int64)
-        while len(row):
-            found[row, node] = np.sqrt(((points[row] - self.centres[node]) ** 2).sum(1))
-            open_[row, node] = True
-            # Go on from what lies in range, or else from the nearest not yet left.
-            row, node = np.nonzero(open_ & (found <= found.min(1)[:, None] * ratio))
-            open_[row, node] = False
-            ahead = np.unique(np.repeat(row, self.links.shape[1]) * len(self.centres) + self.links[node].ravel())
-            row, node = ahead // len(self.centres), ahead % len(self.centres)
+        ahead = found.copy()  # distances of the centres found but not yet left
+        row, node = np.repeat(every, len(self.entries)), np.tile(self.entries, len(points))
+        for _ in range(min(self.beam, len(self.centres)) + 1):
+            found[row, node] = ahead[row, node] = np.sqrt(((points[row] - self.centres[node]) ** 2).sum(1))
+            nearest = ahead.argmin(1)
+            ahead[every, nearest] = np.inf
+            row, node = np.repeat(every, self.links.shape[1]), self.links[nearest].ravel()
             new = np.isinf(found[row, node])
             row, node = row[new], node[new]
         row, node = np.nonzero(found <= found.min(1)[:, None] * ratio)

@@ -72,6 +72,19 @@ def test_neighbours_are_exact_in_score_and_mostly_found(vectors, points):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_in_clusters_of_clusters(spark):
+    rng = np.random.default_rng(1)
+    middles = np.repeat(rng.normal(size=(40, 64)), 10, axis=0) + rng.normal(scale=0.3, size=(400, 64))
+    made = np.repeat(middles, 20, axis=0) + rng.normal(scale=0.1, size=(8_000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 40 == 0, list_size=20).toPandas()  # 401 lists
+    hits = 0
+    for query in range(0, len(made), 40):
+        best = np.argsort(((made - made[query]) ** 2).sum(1), kind="stable")[1:11]
+        hits += len(set(best) & set(found.vec_id[found.query_id == query]))
+    assert hits >= 0.95 * 2_000, hits
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 230)] + [(7, 7), (None, 3), (230, 7), (230, 7)]
