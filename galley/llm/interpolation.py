@@ -19,11 +19,12 @@ HELD_OUT_SHARE = 7
 _END, _BEGIN = np.uint64(0x656E64), np.uint64(0x626567696E)
 _ASK = np.dtype([("count", "<u4"), ("word", "u1")])
 _COUNTS = np.dtype([("all", "<u4"), ("kept", "<u4")])
+_PAIRS = 64  # buckets from here on are for contexts of two words
 _STEPS = 4  # probabilities are told apart by quarters of a power of two when weights are learned
 
 
 class _Tokens:
-    """The tokens of a group's texts with the keys of their words and word pairs."""
+    """The tokens of a group's texts with the keys of their words, word pairs and triples."""
 
     def __init__(self, texts: pa.Array):
         words, starts = word_hashes(texts, lower=True)
@@ -37,9 +38,13 @@ class _Tokens:
         self.first = self.bounds[:-1]
         before = np.roll(tokens, 1)
         before[self.first] = _BEGIN
-        keys = np.concatenate([mix(tokens), mix(mix(before) + np.uint64(3) * tokens)])
+        pairs = mix(mix(before) + np.uint64(3) * tokens)
+        self.later = np.ones(len(tokens), bool)  # a text's first token has no triple
+        self.later[self.first] = False
+        triples = mix(np.roll(pairs, 1) + np.uint64(5) * tokens)[self.later]
+        keys = np.concatenate([mix(tokens), pairs, triples])
         self.keys, place, self.count = np.unique(keys, return_inverse=True, return_counts=True)
-        self.word, self.pair = place[:len(tokens)], place[len(tokens):]
+        self.word, self.pair, self.triple = np.split(place, [len(tokens), 2 * len(tokens)])
         self.is_word = np.zeros(len(self.keys), np.uint8)
         self.is_word[self.word] = 1
 
@@ -48,12 +53,17 @@ class _Tokens:
         extra["count"], extra["word"] = self.count if counts else 0, self.is_word
         return questions(group, self.keys, buckets, extra)
 
-    def estimates(self, counts: np.ndarray, tokens: int, documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each token: its context's count, and its maximum-likelihood estimates by pair and by word."""
+    def estimates(self, counts: np.ndarray, tokens: int, documents: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of each token: the bucket of its context, and its maximum-likelihood estimates by triple, pair and word."""
         alone, both = counts[self.word].astype(np.float64), counts[self.pair].astype(np.float64)
         context = np.roll(alone, 1)
         context[self.first] = documents
-        return context, both / np.maximum(context, 1), alone / max(tokens, 1)
+        two = np.roll(both, 1)
+        two[self.first] = 0
+        three = np.zeros(len(both))
+        three[self.later] = counts[self.triple]
+        bucket = np.where(two > 0, _PAIRS + _bucket(two), _bucket(context))
+        return bucket, np.stack([three / np.maximum(two, 1), both / np.maximum(context, 1), alone / max(tokens, 1)])
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -62,22 +72,23 @@ def _bucket(context: np.ndarray) -> np.ndarray:
 
 
 def mixture_weights(codes: np.ndarray, times: np.ndarray, unseen: float, rounds: int = 40) -> np.ndarray:
-    """Weights of pair, word and uniform estimates for each bucket, by expectation-maximisation.
+    """Weights of triple, pair, word and uniform estimates for each bucket, by expectation-maximisation.
 
-    ``codes`` holds the bucket and both estimates of held-out tokens as small
-    numbers, ``times`` how often each combination occurs.
+    ``codes`` holds the bucket and the three estimates of held-out tokens as
+    small numbers, ``times`` how often each combination occurs.
     """
-    bucket, pair, word = codes >> 20, codes >> 10 & 1023, codes & 1023
-    chance = np.stack([np.where(p > 0, 2.0 ** (-(p - 1) / _STEPS), 0) for p in (pair, word)] + [np.full(len(codes), unseen)], axis=1)
-    weights = np.full((64, 3), 1 / 3)
-    weights[0] = 0, 1 / 2, 1 / 2
+    bucket, levels = codes >> 30, (codes >> 20 & 1023, codes >> 10 & 1023, codes & 1023)
+    chance = np.stack([np.where(p > 0, 2.0 ** (-(p - 1) / _STEPS), 0) for p in levels] + [np.full(len(codes), unseen)], axis=1)
+    possible = np.ones((2 * _PAIRS, 4))
+    possible[:_PAIRS, 0] = 0  # two words never seen together have no followers
+    possible[0, 1] = 0  # nor has a word never seen
+    weights = possible / possible.sum(1, keepdims=True)
     for _ in range(rounds):
         share = weights[bucket] * chance
         share *= (times / share.sum(1))[:, None]
-        total = np.stack([np.bincount(bucket, share[:, k], 64) for k in range(3)], axis=1)
-        # One more token for each part keeps every weight above zero.
-        total = total + 1e-3
-        total[0, 0] = 0  # a context never seen has no followers
+        total = np.stack([np.bincount(bucket, share[:, k], 2 * _PAIRS) for k in range(4)], axis=1)
+        # One more token for each part keeps every possible weight above zero.
+        total = (total + 1e-3) * possible
         weights = total / total.sum(1, keepdims=True)
     return weights
 
@@ -87,11 +98,13 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     Tokens are words (runs without ASCII white space, lower-cased in A-Z) and
     one end for each text.  A token's probability mixes its share among the
-    followers of the word before it, its share among all tokens, and an equal
-    share for every known token and one unknown.  How much each counts depends
-    on how often the word before occurs: the weights are learned, for each
-    power of two of that count, on a seventh of the training texts while their
-    n-grams are left out of the counts.  Then all training texts are counted.
+    followers of the two words before it, its share among the followers of the
+    one before it, its share among all tokens, and an equal share for every
+    known token and one unknown.  How much each counts depends on how often the
+    two words before occur together or, if they never do, on how often the one
+    before occurs: the weights are learned, for each power of two of that count,
+    on a seventh of the training texts while their n-grams are left out of the
+    counts.  Then all training texts are counted.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens that training holds),
     ``train_tokens``, ``base_score`` (single words with one added to each count)
@@ -141,26 +154,25 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     def estimate(table: pa.Table, found: pa.Table) -> pa.Table:
         own = _Tokens(one_array(table[text]))
-        context, pair, word = own.estimates(lined_up(found, _COUNTS)["kept"], kept_tokens, counted)
-        code = _bucket(context)
-        for chance in (pair, word):
+        code, chances = own.estimates(lined_up(found, _COUNTS)["kept"], kept_tokens, counted)
+        for chance in chances:
             level = np.where(chance > 0, np.round(-_STEPS * np.log2(np.maximum(chance, 2.0**-250))) + 1, 0)
             code = code << 10 | level.astype(np.int64)
         codes, times = np.unique(code, return_counts=True)
         return pa.table({"code": pa.array(codes), "times": pa.array(times)})
 
     held_out = grouped.where(F.col("_grp") >= held_from).groupBy("_grp").cogroup(answers.where(F.col("grp") >= held_from).groupBy("grp"))
-    # The codes are few: each stands for two rounded probabilities and a power of two.
-    codes = held_out.applyInArrow(estimate, "code long, times long").groupBy("code").agg(F.sum("times")).collect()
-    weights = mixture_weights(*np.array(codes, np.int64).reshape(-1, 2).T, unseen)
+    # The codes are few: each stands for three rounded probabilities and a power of two.
+    codes = held_out.applyInArrow(estimate, "code long, times long").groupBy("code").agg(F.sum("times")).toArrow()
+    weights = mixture_weights(*(c.to_numpy() for c in codes.columns), unseen)
     if not tokens:
-        weights[:] = 0, 0, 1
+        weights[:] = 0, 0, 0, 1
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         own, counts = _Tokens(one_array(table[text])), lined_up(found, _COUNTS)["all"]
-        context, pair, word = own.estimates(counts, tokens, counted + held)
-        share = weights[_bucket(context)]
-        model = np.log10(share[:, 0] * pair + share[:, 1] * word + share[:, 2] * unseen)
+        bucket, chances = own.estimates(counts, tokens, counted + held)
+        share = weights[bucket].T
+        model = np.log10((share[:3] * chances).sum(0) + share[3] * unseen)
         seen = counts[own.word].astype(np.float64)
         base = np.log10((seen + 1) / (tokens + distinct + 1))
         return pa.table({

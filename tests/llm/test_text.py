@@ -218,3 +218,17 @@ def test_token_totals_count_a_batch_once(spark, docs, tokenizer, tmp_path):
 def test_crc_of_ids_reads_little_endian_numbers(spark):
     ids = np.array([5, 70000, 0], "<u4").tobytes()
     assert spark.createDataFrame([(ids,)], "b binary").select(F.crc32("b")).first()[0] == zlib.crc32(ids)
+
+
+def test_model_scores_use_both_words_before(spark):
+    rng = random.Random(3)
+
+    def sums() -> str:
+        numbers = [rng.randrange(5), rng.randrange(5)]
+        while len(numbers) < 60:
+            numbers.append((numbers[-1] + numbers[-2]) % 5)  # one number alone doesn't tell the next
+        return " ".join(map(str, numbers))
+
+    made = spark.createDataFrame([(i, sums()) for i in range(400)], "doc_id long, text string")
+    held = interpolation.score_texts(made, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").toPandas()
+    assert held.score.sum() > held.base_score.sum() * 0.25
