@@ -31,8 +31,9 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, counted without gaps from 0.
 
-    The first pass scatters a shard's rows by a seeded hash over as many
-    buckets as keep each near ``bucket_bytes``.  The second shuffles each
+    The first pass gives every row a random number and writes it down, which
+    scatters a shard's rows over as many buckets as keep each near
+    ``bucket_bytes``, however many share a key.  The second shuffles each
     bucket in memory (Spark's ``shuffle`` function, a Fisher-Yates shuffle)
     and lays the buckets of a shard end to end.  Only the key and the number
     of shards decide the shard; see :func:`shard_of`.
@@ -42,24 +43,27 @@ def shuffle_into_shards(
     dealt again after a lost executor may get another order; once written,
     every row keeps its slot.
 
-    A null text has no bytes.  Rows with a null key share a shard, and their
-    texts scatter them over its buckets.  Rows equal in key land in one
-    bucket, so a key must not repeat without bound.  An empty input gives no
-    rows.  Columns of the input named like the new ones are replaced.
+    A null text has no bytes.  Rows with a null key share a shard.  An empty
+    input gives no rows.  Columns of the input named like the new ones are
+    replaced.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    per_shard = int(total // (shards * bucket_bytes)) + 1
-    shard = shard_of(F.col(key), shards)
-    scatter = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.col(text)), F.lit(seed)), F.lit(per_shard))
-    place = [shard.alias("_shard"), scatter.alias("_bucket")]
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    rows = written(
+        docs.select(F.struct(*kept).alias("_row"), size.alias("_size"), shard_of(F.col(key), shards).alias("_shard"), F.rand(seed).alias("_salt")),
+        "salted-rows",
+    )
+    buckets = [1] * shards
+    for number, total in rows.groupBy("_shard").agg(F.sum("_size")).collect():
+        buckets[number] += total // bucket_bytes
+    of_shard = F.element_at(F.lit(buckets), F.col("_shard").cast("int") + 1)
+    place = ["_shard", F.floor(F.col("_salt") * of_shard).alias("_bucket")]
 
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    first = docs.groupBy(*place).count().select(
+    first = rows.groupBy(*place).count().select(
         F.col("_shard").alias("_s"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")
     )
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    shuffled = docs.groupBy(*place).agg(F.shuffle(F.collect_list(F.struct(*kept)), seed).alias("_rows"))
+    shuffled = rows.groupBy(*place).agg(F.shuffle(F.collect_list("_row"), seed).alias("_rows"))
     dealt = (
         shuffled.join(first, (F.col("_shard") == F.col("_s")) & (F.col("_bucket") == F.col("_b")))
         .select("_shard", "_first", F.posexplode("_rows").alias("_at", "_row"))
