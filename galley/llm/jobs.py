@@ -82,7 +82,7 @@ def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Tokens by source, language and tokenizer version, after the toxic documents are withdrawn."""
+    """Tokens of all documents by source, language and tokenizer version; the toxic ones are withdrawn and put back."""
     path = tokenizer_path()
     docs = read_table(spark, source, "documents").select("doc_id", "source", "lang", "text")
     counts = written(
@@ -95,6 +95,7 @@ def token_totals(spark: SparkSession, source: str) -> DataFrame:
     toxic = read_table(spark, source, "labels").where("toxic = 1").select("doc_id")
     withdrawn = counts.join(toxic, "doc_id", "left_semi")
     totals.commit("toxic-withdrawn", withdrawn.withColumns({"tokens_before": F.col("tokens"), "tokens_after": none}))
+    totals.commit("toxic-restored", withdrawn.withColumns({"tokens_before": none, "tokens_after": F.col("tokens")}))
     return totals.totals()
 
 
