@@ -101,6 +101,31 @@ def answered(
     return asked.groupBy("bucket").applyInArrow(one_bucket, ANSWER)
 
 
+def frequent_keys(asked: DataFrame, at_least: int) -> DataFrame:
+    """The keys (column ``key``, a signed long) whose counts, sent as 64-bit ``extra`` values, add up to ``at_least``."""
+
+    def one_bucket(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([_unpack(h, low) for h, low in zip(table["head"].to_pylist(), table["low"].to_pylist())])
+        counts = np.concatenate([np.frombuffer(x, "<u8") for x in table["extra"].to_pylist()])
+        keys, total = summed(keys, counts)
+        return pa.table({"key": pa.array(keys[total >= at_least].view(np.int64))})
+
+    return asked.groupBy("bucket").applyInArrow(one_bucket, "key long")
+
+
+def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys with the sums of their counts (one each, if not given)."""
+    if counts is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+    if counts is None:
+        return keys[first], np.diff(np.append(first, len(keys))).astype("<u8")
+    return keys[first], np.add.reduceat(counts, first).astype("<u8") if len(first) else np.zeros(0, "<u8")
+
+
 def lined_up(answers: pa.Table, kind: np.dtype) -> np.ndarray:
     """A group's answers in the order of its sorted distinct keys."""
     found = sorted(zip(answers["bucket"].to_pylist(), answers["answer"].to_pylist()))

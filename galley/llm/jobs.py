@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import read_table
-from galley.llm import interpolation, mixing, neighbours, packing, quality, rollups, sharding, simhash, substrings, vector_dedup
+from galley.llm import collocations, interpolation, languages, mixing, neighbours, packing, quality, rollups, sharding, simhash, substrings, vector_dedup
 from galley.llm.storage import written
 from galley.warehouse import new_run_root
 
@@ -119,3 +119,17 @@ def sharded_documents(spark: SparkSession, source: str) -> DataFrame:
         "shard", "slot",
         sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of each document's text, learned from the documents outside the held-out fold."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
+    model = languages.train(docs.where(~held_out(3, 1)))
+    return languages.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def common_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases of each language whose words belong together, from all documents."""
+    return collocations.collocations(read_table(spark, source, "documents"))

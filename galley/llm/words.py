@@ -84,16 +84,24 @@ def runs(kinds: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at[:-1][real], at[1:][real]
 
 
-def word_hashes(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text's words start (one more bound at the end).
+def word_blocks(
+    texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some megabytes of texts at a time: bytes, bounds of the texts in them, and start, end and hash of every word.
 
     ``kinds`` gives each byte value a kind; a word is a run of one kind other than zero.
     """
-    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for data, bounds in blocks(texts):
         starts, ends = runs(kinds[data], bounds)
         data = LOWER[data] if lower else data
-        hashes.append(_sums(data + np.uint64(1), starts, ends, _BYTE_BASE))
+        yield data, bounds, starts, ends, _sums(data + np.uint64(1), starts, ends, _BYTE_BASE)
+
+
+def word_hashes(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (as in :func:`word_blocks`), and where each text's words start (one more bound at the end)."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, bounds, starts, _, found in word_blocks(texts, lower, kinds):
+        hashes.append(found)
         counts.append(np.diff(np.searchsorted(starts, bounds)))
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
