@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import read_table
-from galley.llm import collocations, interpolation, languages, mixing, neighbours, packing, quality, rollups, sharding, simhash, substrings, vector_dedup
+from galley.llm import collocations, interpolation, languages, mixing, neighbours, packing, quality, rollups, search, sharding, simhash, substrings, vector_dedup
 from galley.llm.storage import written
 from galley.warehouse import new_run_root
 
@@ -133,3 +133,8 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 def common_phrases(spark: SparkSession, source: str) -> DataFrame:
     """The phrases of each language whose words belong together, from all documents."""
     return collocations.collocations(read_table(spark, source, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search.search(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
