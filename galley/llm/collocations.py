@@ -63,7 +63,7 @@ def dictionary(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataF
     return chunks.groupBy("lang", "own", "chunk").agg(F.count("*").alias("times"))
 
 
-def _some(batches: Iterator[pa.RecordBatch], most: int = 12_000_000) -> Iterator[pa.Table]:
+def _some(batches: Iterator[pa.RecordBatch], most: int = 8_000_000) -> Iterator[pa.Table]:
     """The chunks in tables of some megabytes, so that their phrases are summed before they are sent."""
     held, size = [], 0
     for batch in small_batches(batches, "chunk"):

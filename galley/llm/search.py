@@ -156,11 +156,6 @@ def _search(docs: DataFrame, index: DataFrame, asked: _Questions, most_broadcast
     kind = docs.schema["key"].dataType.simpleString()
     pairs = f"item int, key {kind}, bound double"
 
-    def frame(columns: list[list]) -> pa.RecordBatch:
-        item, keys, bound = columns
-        key_type = pa.array(keys).type if keys else pa.null()
-        return pa.RecordBatch.from_arrays([pa.array(item, pa.int32()), pa.array(keys, key_type), pa.array(bound, pa.float64())], names=["item", "key", "bound"])
-
     def promising(least: list[float] | None):
         """Documents that can reach ``least`` for an item; without it, those of each block with the highest bounds."""
 
@@ -179,7 +174,9 @@ def _search(docs: DataFrame, index: DataFrame, asked: _Questions, most_broadcast
                         out[1] += [keys[at + j] for j in near.tolist()]
                         out[2] += bound[near].tolist()
                     if out[0]:
-                        yield frame(out)
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(values, kind) for values, kind in zip(out, (pa.int32(), batch["keys"].type.value_type, pa.float64()))
+                        ], names=["item", "key", "bound"])
 
         return index.select("keys", "sizes", "width", "slices").mapInArrow(pick, pairs)
 
