@@ -54,7 +54,7 @@ def load_raw_zone(spark: SparkSession, source: str, subset: bool = False) -> Dat
     """Load all eight raw tables from the stage and report per table."""
     store = _store(spark, source)
     audit = loader.load_raw_zone(store, _lines(spark, source), subset)
-    return _with_staged_tables(loader.summarize_by_table(audit), audit)
+    return loader.summarize_by_table(audit)
 
 
 def file_load_latency(lines: DataFrame, copy_log: DataFrame) -> DataFrame:
@@ -79,11 +79,6 @@ def stage_load_latency(spark: SparkSession, source: str) -> DataFrame:
     return file_load_latency(_lines(spark, source), read_table(spark, source, "copy_log"))
 
 
-def _with_staged_tables(summary: DataFrame, audit: DataFrame) -> DataFrame:
-    # Only tables with at least one staged file under their prefix report a row.
-    return summary.join(audit.select("table_name").distinct(), "table_name", "left_semi")
-
-
 def load_history(spark: SparkSession, source: str) -> DataFrame:
     """Per-file audit of a full stage load (status, rows loaded, bad lines), also kept in the log."""
     store = _store(spark, source)

@@ -2,10 +2,11 @@
 
 A load store keeps, under one shared folder, each raw table as a set of load
 batches (``tables/<table>/load_id=<id>/``) and a log of file loads
-(``load_log/load_id=<id>/``).  A load first writes its batch, then appends
-its log rows; a batch whose log rows are missing (the job stopped between the
-two writes) is never read.  So a file's rows and its log row become visible
-together, a stopped load leaves no partial file behind, and a restarted load
+(``load_log/load_id=<id>/``).  A load parses every staged line once and writes
+it as a typed row, good ones apart from bad ones.  What it wrote says how many bad lines each
+file has; with that the load appends one log row per file, and these decide
+which files show.  So a file's rows and its log row become visible
+together, a load that stops at any point leaves nothing visible, and a restarted one
 skips exactly the files the log lists as loaded.
 
 Per file, the audit is ``SKIPPED`` when an earlier load (the given log or
@@ -21,6 +22,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,108 +98,76 @@ class LoadStore:
     def ensure_table(self, table: str) -> None:
         self.ensure_tables([table])
 
-    def read_table(self, table: str, loads: list[str] | None = None) -> DataFrame:
-        """Committed rows of a raw table: batches whose load is in the log (and in ``loads``, if given)."""
+    def _rows(self, table: str, loads: list[str] | None, good: bool) -> DataFrame:
+        """Good or bad rows of the files that the log shows (of ``loads``, if given)."""
         if table not in self.declared_tables():
             raise LookupError(f"table {table} does not exist in {self.root}")
-        schema = T.StructType(
-            list(RAW_SCHEMAS[table].fields)
-            + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-               T.StructField("load_id", T.StringType())]
-        )
         if not self._exists(self.table_path(table)):
-            return self.spark.createDataFrame([], schema).drop("load_id")
-        rows = self.spark.read.schema(schema).parquet(self.table_path(table))
+            return self.spark.createDataFrame([], batch_schema(table))
+        rows = self.spark.read.schema(batch_schema(table)).parquet(self.table_path(table)).where(F.col("is_valid") == good)
         if loads is not None:
             rows = rows.where(F.col("load_id").isin(loads))
-        committed = self.own_log().where(F.col("table_name") == table).select("load_id").distinct()
-        return rows.join(committed, "load_id", "left_semi").drop("load_id")
-
+        shown = self.own_log().where((F.col("table_name") == table) & (F.col("status") == "LOADED"))
+        return rows.join(shown.select("load_id", "file_name"), ["load_id", "file_name"], "left_semi")
 
-def _file_audit(lines: DataFrame, loaded: DataFrame, prefixes: dict[str, str], whole_files: bool) -> DataFrame:
-    """Per staged file under the prefixes: target table, status, lines to load and bad lines.
+    def read_table(self, table: str, loads: list[str] | None = None) -> DataFrame:
+        """The rows of a raw table with ``file_name`` and ``line_no``: those of all loaded files (of ``loads``, if given)."""
+        return self._rows(table, loads, True).select(*RAW_SCHEMAS[table].names, "file_name", "line_no")
 
-    One scan of the stage: each line is assigned to the table whose prefix its
-    file starts with and validated against that table only; the per-file
-    counts are a partial-then-final aggregation.
-    """
-    assigned = lines.select(
-        "file_name", "line", stage.table_by_prefix(F.col("file_name"), prefixes).alias("table_name")
-    ).where(F.col("table_name").isNotNull())
-    checked = stage.with_validity(assigned, "table_name")
-    per_file = checked.groupBy("table_name", "file_name").agg(
-        F.count("line").alias("lines"),
-        F.sum(F.when(F.col("line").isNotNull() & ~F.col("is_valid"), 1).otherwise(0)).alias("error_count"),
-    )
-    marked = per_file.join(
-        loaded.withColumn("_done", F.lit(True)), "file_name", "left"
-    )
-    status = (
-        F.when(F.col("_done").isNotNull(), "SKIPPED")
-        .when(F.lit(whole_files) & (F.col("error_count") > 0), "LOAD_FAILED")
-        .otherwise("LOADED")
-    )
-    return marked.select(
-        "file_name",
-        "table_name",
-        status.alias("status"),
-        F.when(status == "LOADED", F.col("lines") - F.col("error_count")).otherwise(0).cast("bigint").alias("rows_loaded"),
-        F.col("error_count").cast("bigint"),
-    )
+    def quarantined(self, table: str) -> DataFrame:
+        """The bad lines of files that were loaded without them: ``file_name, line_no, line``."""
+        return self._rows(table, None, False).select("file_name", "line_no", "line")
 
 
-def _typed_schema(table: str) -> T.StructType:
-    return T.StructType(
-        list(RAW_SCHEMAS[table].fields)
-        + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
-    )
+def batch_schema(table: str) -> T.StructType:
+    """How a load batch stores the lines of a raw table; ``line`` is the text of a bad one."""
+    return T.StructType([
+        *RAW_SCHEMAS[table].fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()), T.StructField("load_id", T.StringType()), T.StructField("is_valid", T.BooleanType()),
+    ])
 
 
 def load_prefixes(
     store: LoadStore, lines: DataFrame, prefixes: dict[str, str], whole_files: bool = True
-) -> tuple[dict[str, str], DataFrame]:
-    """Load every new file under each table's prefix; return (batch folder per table, per-file audit).
-
-    Steps: (1) audit all files in one scan and stage the audit; (2) for each
-    table with files to load, write the typed rows of those files as one
-    batch; (3) append all audit rows to the log as one file, which commits
-    the batches.  A stop before (3) leaves only unreferenced batches.
+) -> tuple[str, DataFrame]:
+    """Load every new file under each table's prefix; return (id of the load, per-file audit).
 
     Without ``whole_files`` a bad line doesn't hold back the rest of its file: it
-    alone goes to the store's ``quarantine`` folder, with its file and position.
+    alone is left out, and :meth:`LoadStore.quarantined` gives it with its file and
+    position.  Of a file that an earlier load took, only the bad lines are written, to count them.
     """
-    spark = store.spark
     store.ensure_tables(list(prefixes))
     load_id = uuid.uuid4().hex
-    staging = os.path.join(store.root, "_staging", load_id)
-    _file_audit(lines, store.loaded_files(), prefixes, whole_files).write.mode("overwrite").parquet(staging)
-    audit = spark.read.parquet(staging)
-
-    to_load = {r[0] for r in audit.where(F.col("status") == "LOADED").select("table_name").distinct().collect()}
-
-    def write_batch(table: str) -> str:
-        good = audit.where((F.col("status") == "LOADED") & (F.col("table_name") == table)).select("file_name")
-        files = stage.under_prefix(lines, prefixes[table]).where(F.col("line").isNotNull())
-        rows = stage.parse_lines(files, table).join(good, "file_name", "left_semi")
-        if not whole_files:
-            rows.where("NOT is_valid").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
-                os.path.join(store.root, "quarantine", table, f"load_id={load_id}")
-            )
-            rows = rows.where("is_valid")
-        batch = os.path.join(store.table_path(table), f"load_id={load_id}")
-        rows.select(*RAW_SCHEMAS[table].names, "file_name", "line_no").write.mode("overwrite").parquet(batch)
-        return batch
+    loaded = store.loaded_files().withColumn("_done", F.lit(True))
+
+    def write_batch(table: str) -> DataFrame:
+        """Write the table's lines and count each file's."""
+        parsed = stage.parse_lines(stage.under_prefix(lines, prefixes[table]).where(F.col("line").isNotNull()), table)
+        rows = stage.kept_rows(parsed.join(loaded, "file_name", "left"), F.col("_done").isNull() | ~F.col("is_valid"))
+        text = F.when(~F.col("is_valid"), F.col("line")).alias("line")
+        path = os.path.join(store.table_path(table), f"load_id={load_id}")
+        rows.select(*RAW_SCHEMAS[table].names, "file_name", "line_no", text, "is_valid").write.partitionBy("is_valid").parquet(path)
+        written = store.spark.read.schema("file_name string, is_valid boolean").parquet(path)
+        return written.groupBy("file_name").agg(F.count_if("is_valid").alias("good"), F.count_if(~F.col("is_valid")).alias("error_count"))
 
     # Batches of different tables are independent jobs; submit them together.
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(to_load)))) as pool:
-        futures = {t: pool.submit(write_batch, t) for t in sorted(to_load)}
-        batches = {t: f.result() for t, f in futures.items()}
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(prefixes)))) as pool:
+        counts = reduce(DataFrame.union, pool.map(write_batch, prefixes))
 
-    audit.select(
-        "file_name", "table_name", F.localtimestamp().alias("loaded_at"), "status",
-        "rows_loaded", "error_count", F.lit(load_id).alias("load_id"),
-    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(store.log_path, f"load_id={load_id}"))
-    return batches, audit.select(*AUDIT_COLUMNS)
+    files = lines.select("file_name", stage.table_by_prefix(F.col("file_name"), prefixes).alias("table_name")).where(
+        F.col("table_name").isNotNull()
+    ).distinct()
+    status = (
+        F.when(F.col("_done"), "SKIPPED").when(F.lit(whole_files) & (F.col("error_count") > 0), "LOAD_FAILED").otherwise("LOADED")
+    )
+    audit = files.join(counts, "file_name", "left").join(loaded, "file_name", "left").select(
+        "file_name", "table_name", F.localtimestamp().alias("loaded_at"), status.alias("status"),
+        F.when(status == "LOADED", F.coalesce("good", F.lit(0))).otherwise(0).alias("rows_loaded"),
+        F.coalesce("error_count", F.lit(0)).alias("error_count"),
+    )
+    path = os.path.join(store.log_path, f"load_id={load_id}")
+    audit.coalesce(1).write.parquet(path)
+    return load_id, store.spark.read.schema(LOG_SCHEMA).parquet(path).select(*AUDIT_COLUMNS)
 
 
 def copy_into(store: LoadStore, lines: DataFrame, prefix: str, table: str) -> tuple[DataFrame, DataFrame]:
@@ -206,12 +176,8 @@ def copy_into(store: LoadStore, lines: DataFrame, prefix: str, table: str) -> tu
     Files already logged as loaded are skipped; a file with any bad line is
     rejected whole.
     """
-    batches, audit = load_prefixes(store, lines, {table: prefix})
-    if table not in batches:
-        empty = store.spark.createDataFrame([], _typed_schema(table))
-        return empty.select("file_name", "line_no", *RAW_SCHEMAS[table].names), audit
-    appended = store.spark.read.schema(_typed_schema(table)).parquet(batches[table])
-    return appended.select("file_name", "line_no", *RAW_SCHEMAS[table].names), audit
+    load_id, audit = load_prefixes(store, lines, {table: prefix})
+    return store.read_table(table, [load_id]).select("file_name", "line_no", *RAW_SCHEMAS[table].names), audit
 
 
 def load_raw_zone(

@@ -49,6 +49,8 @@ SUBSET_PREFIXES: dict[str, str] = {
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# A cast to double also takes Java's type letters and hexadecimal numbers, such as 12d and 0x1p3.
+_DOUBLE_TEXT = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?\s*$|^\s*([+-]?inf(inity)?|nan)\s*$"
 _CORRUPT = "_corrupt"
 
 
@@ -91,6 +93,9 @@ def _convert(raw: Column, field: T.StructField, table: str) -> tuple[Column, Col
     elif isinstance(dtype, T.TimestampNTZType):
         value = raw.try_cast(dtype)
         ok = raw.rlike(_TIMESTAMP_TEXT) & value.isNotNull()
+    elif isinstance(dtype, T.DoubleType):
+        value = raw.try_cast(dtype)
+        ok = raw.rlike(_DOUBLE_TEXT) & value.isNotNull()
     elif isinstance(dtype, T.StringType):
         value = raw
         ok = F.lit(True)
@@ -105,6 +110,15 @@ def _convert(raw: Column, field: T.StructField, table: str) -> tuple[Column, Col
     return value, raw.isNull() | ok
 
 
+def kept_rows(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows for which ``condition`` is true, without working out again the columns that it reads.
+
+    Spark moves a plain filter below the projection that makes such a column, and so
+    parses every line twice; it can't move one below an explosion.
+    """
+    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+
+
 def parse_lines(lines: DataFrame, table: str, delimiter: str = ",", quote: str = '"') -> DataFrame:
     """Staged lines parsed as rows of ``table``.
 
@@ -219,6 +233,6 @@ def read_header_files(lines: DataFrame, prefix: str = "raw_pos/order_header/") -
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The bad lines of the whole stage, with file, position, target table and text."""
-    return line_validity(lines).where(~F.col("is_valid")).select(
+    return kept_rows(line_validity(lines), ~F.col("is_valid")).select(
         "file_name", "line_no", "target_table", "line"
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
-import os
+import io
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from galley.catalog import LOG_SCHEMAS
+from galley.plans import loading
 from galley.sources import loader, stage
 
 T0 = dt.datetime(2023, 10, 25, 1, 0)
@@ -128,26 +131,53 @@ def test_copy_into_loads_whole_files_once(spark):
     assert store.read_table("order_header").count() == 3
 
 
-def test_a_stopped_load_leaves_nothing_visible_and_resumes(spark):
-    rows = [("raw_pos/order_header/a.csv", 1, GOOD_HEADER)]
-    lines = _stage(spark, rows)
-    store = loader.LoadStore.create(spark, _empty_log(spark), tempfile.mkdtemp(prefix="load-"))
-    store.ensure_table("order_header")
-    # A batch written by a load that stopped before logging it.
-    orphan = stage.parse_lines(lines, "order_header").where(F.col("is_valid"))
-    orphan.drop("line", "is_valid").select(
-        *[c for c in orphan.columns if c not in ("file_name", "line_no", "line", "is_valid")], "file_name", "line_no"
-    ).write.parquet(os.path.join(store.table_path("order_header"), "load_id=stopped"))
-    assert store.read_table("order_header").count() == 0
-    loader.load_raw_zone(store, lines)
-    loader.load_raw_zone(store, lines)
-    assert store.read_table("order_header").count() == 1
-    added = {r[0]: (r[1], r[2]) for r in loader.added_by_table(store).collect()}
-    assert added["order_header"] == (1, 1)
+@pytest.mark.parametrize("stop", ["parse_lines", "table_by_prefix"])  # among the batches, or after them and before the log
+def test_a_load_that_stops_leaves_nothing_visible_and_resumes(spark, tmp_path, monkeypatch, stop):
+    item = "10001,1,T,B,1,Item,Main,Hot Option,1.0000,2.0000,"
+    rows = [("raw_pos/order_header/a.csv", 1, GOOD_HEADER), ("raw_pos/menu/m.csv", 1, item), ("raw_pos/menu/m.csv", 2, item)]
+    _stage(spark, rows).write.parquet(str(tmp_path / "stage_lines.parquet"))
+    _empty_log(spark).write.parquet(str(tmp_path / "copy_log.parquet"))
+    root = str(tmp_path / "store")
+    store = loader.LoadStore.create(spark, None, root)
+    real = getattr(stage, stop)
+
+    def stopped(what, given, *more):
+        if stop == "table_by_prefix" or given == "order_header":
+            raise KeyboardInterrupt
+        return real(what, given, *more)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stage, stop, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            loader.load_raw_zone(store, _stage(spark, rows))
+    assert store.read_table("menu").count() == store.read_table("order_header").count() == 0
+    for _ in range(2):
+        assert {tuple(r) for r in loading.resume_load(spark, str(tmp_path), root).collect()} == {("menu", 2, 1), ("order_header", 1, 1)}
+    assert store.read_table("menu").count() == 2 and store.read_table("order_header").count() == 1
+
+
+def test_each_staged_line_is_parsed_once(spark, monkeypatch):
+    lines = _stage(spark, [("raw_pos/order_header/a.csv", 1, GOOD_HEADER)])
+    parsed = stage.kept_rows(stage.parse_lines(lines, "order_header"), F.col("is_valid"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        parsed.explain("extended")
+    optimized = plan.getvalue().split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    assert optimized.count("from_csv") == 1
+
+
+def test_numbers_with_type_letters_are_bad(spark):
+    # Location ids made up for the test; a plain cast would take the first three.
+    cases = {"12d": False, "1177.0F": False, "0x1p3": False, "1e3": True, " 12.5 ": True, "-.5": True, "5.": True, "1,2": False}
+    rows = [("raw_pos/order_header/a.csv", i, GOOD_HEADER.replace("1177.0", f'"{text}"')) for i, text in enumerate(cases)]
+    got = {r["line_no"]: r["is_valid"] for r in stage.read_header_files(_stage(spark, rows)).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+    assert stage.bad_lines(_stage(spark, rows)).count() == 4
+    _, audit = loader.copy_into(loader.LoadStore.create(spark), _stage(spark, rows), "raw_pos/order_header/", "order_header")
+    assert [(r["status"], r["error_count"]) for r in audit.collect()] == [("LOAD_FAILED", 4)]
 
 
 def test_subset_load_takes_order_tables_from_subset_prefixes(spark):
-    from galley.plans import loading
     from tests.conftest import data_dir
 
     report = {r["table_name"]: r for r in loading.load_raw_zone(spark, data_dir("sf0.01"), subset=True).collect()}

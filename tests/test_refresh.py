@@ -64,7 +64,7 @@ def test_refresh_reports_the_days_that_new_rows_touch(spark, source, tmp_path):
     put(**first)
     three, nine, six = Decimal(3), Decimal(9), Decimal(6)
     assert _changes(spark, folder, root) == [(None, "Brand", six, 1, 2, three), (DAY, "Brand", nine, 1, 3, three)]
-    bad = spark.read.parquet(f"{root}/quarantine/order_detail")
+    bad = loader.LoadStore.create(spark, None, root).quarantined("order_detail")
     assert [(r["file_name"], r["line_no"]) for r in bad.collect()] == [("raw_pos/order_detail/a.csv", 2)]
     assert _changes(spark, folder, root) == []
 
