@@ -150,13 +150,15 @@ def load_prefixes(
         written = store.spark.read.schema("file_name string, is_valid boolean").parquet(path)
         return written.groupBy("file_name").agg(F.count_if("is_valid").alias("good"), F.count_if(~F.col("is_valid")).alias("error_count"))
 
-    # Batches of different tables are independent jobs; submit them together.
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(prefixes)))) as pool:
-        counts = reduce(DataFrame.union, pool.map(write_batch, prefixes))
-
     files = lines.select("file_name", stage.table_by_prefix(F.col("file_name"), prefixes).alias("table_name")).where(
         F.col("table_name").isNotNull()
     ).distinct()
+    staged = [r[0] for r in files.select("table_name").distinct().collect()]
+    counts = store.spark.createDataFrame([], "file_name string, good long, error_count long")
+    # Batches of different tables are independent jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = reduce(DataFrame.union, pool.map(write_batch, staged), counts)
+
     status = (
         F.when(F.col("_done"), "SKIPPED").when(F.lit(whole_files) & (F.col("error_count") > 0), "LOAD_FAILED").otherwise("LOADED")
     )
