@@ -1,11 +1,12 @@
 """Versioned tables: point-in-time reads, clones, drops, restores and retention.
 
-A versioned table is a Parquet dataset partitioned by ``version_id`` plus a
-statement log ``(statement_id, table_name, operation, started_at,
-committed_at, version_id, rows_affected, note)``.  A change reads the current
-version and writes the next one; a read of the past looks up one version id
-in the (small) log and then scans only that partition.  Only log lookups
-reach the Spark driver, never table rows.
+A versioned table is a Parquet dataset partitioned by the ``version_id`` that wrote
+each row, plus a statement log ``(statement_id, table_name, operation, started_at,
+committed_at, version_id, rows_affected, note, parts)``.  A change reads the current
+version and writes the next one.  An append writes only its new rows: the log
+lists as ``parts`` the earlier partitions that the new version also consists of.  A read
+of the past looks up one version in the (small) log and then scans only its
+parts.  Only log lookups reach the Spark driver, never table rows.
 
 Rules for reading the past:
 
@@ -35,11 +36,11 @@ from pyspark.sql import types as T
 
 from galley.catalog import LOG_SCHEMAS
 from galley.functions.scalar import ntz
-from galley.warehouse import path_exists
+from galley.warehouse import path_exists, shared_root
 
-LOG_SCHEMA = T.StructType(
-    list(LOG_SCHEMAS["statement_log"].fields) + [T.StructField("note", T.StringType(), True)]
-)
+LOG_SCHEMA = T.StructType([
+    *LOG_SCHEMAS["statement_log"].fields, T.StructField("note", T.StringType()), T.StructField("parts", T.ArrayType(T.LongType())),
+])
 STATE_CHANGES = ("DROP",)
 EXPIRE = "EXPIRE"
 SET_RETENTION = "SET_RETENTION"
@@ -102,6 +103,12 @@ def current_version(log: DataFrame, table: str) -> int | None:
     return int(rows[0]["version_id"])
 
 
+def _with_parts(log: DataFrame) -> DataFrame:
+    """The log with the partitions that each version consists of: its own, if nothing else is said."""
+    own = F.when(F.col("version_id").isNotNull(), F.array("version_id"))
+    return log.withColumn("parts", F.coalesce("parts", own) if "parts" in log.columns else own)
+
+
 def rows_of(versions: DataFrame, version: int, columns: tuple[str, ...]) -> DataFrame:
     """The rows of one version (a filter on the partition column prunes to one folder)."""
     return versions.where(F.col("version_id") == F.lit(version)).select(*columns)
@@ -113,17 +120,18 @@ def retained_versions(log: DataFrame, versions: DataFrame, table: str, retention
     A version is kept when it is the current one or when the commit that
     superseded it is at or after ``now - retention_days`` days.
     """
-    commits = log.where((F.col("table_name") == table) & F.col("version_id").isNotNull() & (F.col("operation") != EXPIRE))
+    commits = _with_parts(log).where(
+        (F.col("table_name") == table) & F.col("version_id").isNotNull() & (F.col("operation") != EXPIRE)
+    )
     order = Window.partitionBy("table_name").orderBy("committed_at", "version_id")
     timed = commits.select(
-        "version_id", "committed_at", F.lead("committed_at").over(order).alias("superseded_at")
+        "version_id", "committed_at", "parts", F.lead("committed_at").over(order).alias("superseded_at")
     )
     horizon = F.timestamp_add("DAY", F.lit(-int(retention_days)), ntz(now))
     kept = timed.where(F.col("superseded_at").isNull() | (F.col("superseded_at") >= horizon))
-    counts = versions.groupBy("version_id").agg(F.count(F.lit(1)).alias("row_count"))
-    return kept.join(counts, "version_id", "left").select(
-        "version_id", "committed_at", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
-    )
+    counts = versions.groupBy(F.col("version_id").alias("part")).agg(F.count(F.lit(1)).alias("row_count"))
+    held = kept.select("version_id", "committed_at", F.explode("parts").alias("part")).join(counts, "part", "left")
+    return held.groupBy("version_id", "committed_at").agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
 
 
 def version_lifetimes(log: DataFrame, table: str, retention_days: int) -> DataFrame:
@@ -183,6 +191,11 @@ class VersionedStore:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "VersionedStore":
+        """The store that any session with the same shared folder finds under ``name``."""
+        return cls(spark, os.path.join(shared_root(spark), "galley", "stores", name))
+
     def __post_init__(self) -> None:
         self._last_version: dict[str, int] = {}
         self._current: dict[str, int | None] = {}
@@ -201,9 +214,9 @@ class VersionedStore:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def _append_log(self, table: str, operation: str, version: int | None, rows: int | None,
-                    started: dt.datetime, note: str | None = None, statement_id: str | None = None) -> str:
-        sid = statement_id or uuid.uuid4().hex
-        self._write_log([(sid, table, operation, started, dt.datetime.now(), version, rows, note)])
+                    started: dt.datetime, note: str | None = None, parts: list[int] | None = None) -> str:
+        sid = uuid.uuid4().hex
+        self._write_log([(sid, table, operation, started, dt.datetime.now(), version, rows, note, parts)])
         return sid
 
     def _write_log(self, rows: list[tuple]) -> None:
@@ -229,9 +242,11 @@ class VersionedStore:
         return self.spark.read.schema(full).parquet(self.data_path(table))
 
     def commit(self, table: str, df: DataFrame, operation: str, rows_affected: int | None = None,
-               note: str | None = None, started: dt.datetime | None = None) -> int:
+               note: str | None = None, started: dt.datetime | None = None, earlier: tuple[int, ...] = ()) -> int:
         """Write ``df`` as the next version of ``table`` and log it; return the version id.
 
+        The rows of the ``earlier`` parts belong to the version as well.
+
         The version folder is written with overwrite, so a retried job leaves
         exactly one copy; the log row is appended only after the data write
         succeeded, so a failed change stays invisible.
@@ -239,11 +254,30 @@ class VersionedStore:
         started = started or dt.datetime.now()
         version, count = self._write_version(table, df)
         self._append_log(table, operation, version, rows_affected if rows_affected is not None else count,
-                         started, note)
+                         started, note, [*earlier, version] if earlier else None)
         self._last_version[table] = version
         self._current[table] = version
         return version
 
+    def append(self, table: str, df: DataFrame, operation: str = "INSERT") -> int:
+        """Add rows to ``table`` as its next version; only they are written."""
+        return self.commit(table, df, operation, earlier=tuple(self.parts(table)))
+
+    def parts(self, table: str, version: int | None = None) -> list[int]:
+        """The partitions whose rows make up a version (default: the current one)."""
+        log = self.log()
+        if version is None:
+            version = self._current[table] if table in self._current else current_version(log, table)
+            if version is None:
+                raise HistoryError(f"{table} does not exist")
+        elif version in _expired(log, table):
+            raise HistoryError(f"{table}: version {version} is no longer retained")
+        written = (F.col("table_name") == table) & (F.col("version_id") == version) & (F.col("operation") != EXPIRE)
+        found = _with_parts(log).where(written).select("parts").first()
+        if found is None:
+            raise HistoryError(f"{table} has no version {version}")
+        return found[0]
+
     def commit_many(self, tables: dict[str, DataFrame], operation: str) -> dict[str, int]:
         """Write several tables' next versions, then log them all in one append.
 
@@ -258,7 +292,7 @@ class VersionedStore:
             written = {t: f.result() for t, f in futures.items()}
         now = dt.datetime.now()
         self._write_log([
-            (uuid.uuid4().hex, t, operation, started, now, v, n, None) for t, (v, n) in written.items()
+            (uuid.uuid4().hex, t, operation, started, now, v, n, None, None) for t, (v, n) in written.items()
         ])
         for t, (v, _) in written.items():
             self._last_version[t] = v
@@ -271,14 +305,9 @@ class VersionedStore:
         return self._append_log(table, operation, None, None, started, note), started
 
     def read(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        log = self.log()
-        if version is None:
-            version = self._current[table] if table in self._current else current_version(log, table)
-            if version is None:
-                raise HistoryError(f"{table} does not exist")
-        elif version in _expired(log, table):
-            raise HistoryError(f"{table}: version {version} is no longer retained")
-        return rows_of(self.versions(table, schema), version, tuple(schema.names))
+        """The rows of a version (default: the current one)."""
+        parts = self.parts(table, version)
+        return self.versions(table, schema).where(F.col("version_id").isin(parts)).select(*schema.names)
 
     def read_at(self, table: str, schema: T.StructType, at: dt.datetime) -> DataFrame:
         return self.read(table, schema, version_at(self.log(), table, at))
@@ -301,8 +330,7 @@ class VersionedStore:
             F.col("committed_at").desc()).limit(1).collect()
         if not last:
             raise HistoryError(f"{table} was never committed")
-        rows = rows_of(self.versions(table, schema), int(last[0]["version_id"]), tuple(schema.names))
-        return self.commit(table, rows, "UNDROP", rows_affected=0)
+        return self.commit(table, self.read(table, schema, int(last[0]["version_id"])), "UNDROP", rows_affected=0)
 
     def set_retention(self, table: str, retention_days: int) -> None:
         """Keep a retention period with the table; a negative one is an error and changes nothing."""
@@ -320,8 +348,8 @@ class VersionedStore:
         """End the versions outside the retention period; return the retained ones.
 
         Without ``retention_days`` the period kept with the table applies.
-        Rows are deleted by writing an empty version over them, which works on
-        any storage.
+        Rows that no retained version consists of are deleted by writing an empty
+        version over them, which works on any storage.
         """
         days = self.retention(table) if retention_days is None else retention_days
         log = self.log()
@@ -335,10 +363,11 @@ class VersionedStore:
         if expired:
             now_ = dt.datetime.now()
             self._write_log([
-                (uuid.uuid4().hex, table, EXPIRE, now_, now_, v, None, f"retention_days={days}") for v in expired
+                (uuid.uuid4().hex, table, EXPIRE, now_, now_, v, None, f"retention_days={days}", None) for v in expired
             ])
+        in_use = {part for version in kept_ids for part in self.parts(table, version)} if expired else set()
         for version in expired:
-            if (table, version) in self._made:
+            if (table, version) in self._made and version not in in_use:
                 self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
                     os.path.join(self.data_path(table), f"version_id={version}")
                 )
@@ -352,5 +381,6 @@ class VersionedStore:
         own = log.where(F.col("table_name") == table)
         self._made |= {(table, r[0]) for r in own.where("version_id IS NOT NULL").select("version_id").collect()}
         own.select(
-            *LOG_SCHEMAS["statement_log"].names, F.lit(None).cast("string").alias("note")
+            *LOG_SCHEMAS["statement_log"].names, F.lit(None).cast("string").alias("note"),
+            F.lit(None).cast("array<long>").alias("parts"),
         ).write.mode("append").parquet(self.log_path)

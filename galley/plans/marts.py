@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.catalog import TRUCK_COLUMNS, read_table
-from galley.warehouse import save_as_view
+from galley.catalog import RAW_TABLES, TRUCK_COLUMNS, read_table, table_path
+from galley.warehouse import save_view
 
 HARMONIZED_COLUMNS = (
     "order_id", "truck_id", "order_ts", "order_detail_id", "line_number", "truck_brand_name",
@@ -169,10 +169,54 @@ def harmonized_orders(spark: SparkSession, source: str) -> DataFrame:
     return df
 
 
+def _view_sources(source: str) -> dict[str, str]:
+    """Each raw table as SQL that reads its files whenever a view is queried."""
+    return {t: "parquet.`" + table_path(source, t).replace("`", "``") + "`" for t in RAW_TABLES}
+
+
+def order_view_sql(source: str) -> str:
+    """The order-line view as a query over the files of ``source``, equal to :func:`build_analytics_orders`."""
+    columns = ", ".join(HARMONIZED_COLUMNS)
+    return """
+        WITH owned AS (
+            SELECT truck_id, primary_city, region, truck.country, franchise_flag, franchise_id,
+                   owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name
+            FROM {truck} truck JOIN {franchise} owner USING (franchise_id)
+        ), placed AS (
+            SELECT head.* EXCEPT (location_id, customer_id), site.location_id
+            , member.customer_id, first_name, last_name, e_mail, phone_number, children_count, gender, marital_status
+            FROM {order_header} head
+            JOIN {locations} site ON head.location_id = CAST(site.location_id AS DOUBLE)
+            LEFT JOIN {customer_loyalty} member ON member.customer_id = head.customer_id
+        ), sold AS (
+            SELECT line.*, truck_brand_name, menu_type, menu_item_name
+            FROM {order_detail} line JOIN {menu} item ON item.menu_item_id = line.menu_item_id
+        )
+        SELECT to_date(order_ts) AS date, {columns}
+        FROM sold JOIN placed USING (order_id) JOIN owned USING (truck_id)
+    """.format(columns=columns, **_view_sources(source))
+
+
+def metrics_view_sql(source: str) -> str:
+    """The members' metrics as a query over the files of ``source``, equal to :func:`build_loyalty_metrics`."""
+    return """
+        WITH spent AS (
+            SELECT customer_id, sum(order_total) AS sales, sort_array(collect_set(location_id)) AS sites
+            FROM {order_header} GROUP BY customer_id
+        )
+        SELECT {profile}, CAST(sum(sales) AS DECIMAL(38,4)) AS total_sales, any_value(sites) AS visited_location_ids_array
+        FROM {customer_loyalty} JOIN spent USING (customer_id)
+        GROUP BY {profile}
+    """.format(profile=", ".join(MEMBER_PROFILE), **_view_sources(source))
+
+
 def analytics_orders(spark: SparkSession, source: str) -> DataFrame:
-    """The order-line view with the order date in front, stored as a catalog view for analysts with its comment."""
-    df = build_analytics_orders(build_harmonized_orders(**_order_tables(spark, source)))
-    return save_as_view(df, f"analytics.{ORDERS_VIEW}", ORDER_VIEW_COMMENT)
+    """The order-line view with the order date in front, kept in the catalog for analysts with its comment.
+
+    The view reads the source files anew for each query, so new orders show at once.
+    """
+    save_view(spark, f"analytics.{ORDERS_VIEW}", order_view_sql(source), ORDER_VIEW_COMMENT)
+    return spark.table(f"analytics.{ORDERS_VIEW}")
 
 
 def loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
@@ -185,11 +229,9 @@ def loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def analytics_loyalty_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """The loyalty metrics unchanged, stored as a catalog view for analysts with its comment."""
-    df = build_loyalty_metrics(
-        read_table(spark, source, "customer_loyalty"), read_table(spark, source, "order_header")
-    )
-    return save_as_view(df, f"analytics.{METRICS_VIEW}", LOYALTY_VIEW_COMMENT)
+    """The loyalty metrics unchanged, kept in the catalog for analysts with its comment; new orders show at once."""
+    save_view(spark, f"analytics.{METRICS_VIEW}", metrics_view_sql(source), LOYALTY_VIEW_COMMENT)
+    return spark.table(f"analytics.{METRICS_VIEW}")
 
 
 def truck_franchise_view(spark: SparkSession, source: str) -> DataFrame:
@@ -202,14 +244,3 @@ def franchisee_truck_makes(
 ) -> DataFrame:
     """Truck ids and makes of the trucks run by a franchisee of the given exact name."""
     return makes_of_franchisee(truck_franchise_view(spark, source), first_name, last_name)
-
-
-# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
-
-LOYALTY_METRICS_SQL = """
-SELECT cl.customer_id, cl.city, cl.country, cl.first_name, cl.last_name, cl.phone_number, cl.e_mail,
-       sum(h.order_total) AS total_sales,
-       coalesce(list_sort(array_agg(DISTINCT h.location_id) FILTER (WHERE h.location_id IS NOT NULL)),
-                CAST([] AS DOUBLE[])) AS visited_location_ids_array
-FROM customer_loyalty cl JOIN order_header h ON cl.customer_id = h.customer_id
-GROUP BY 1, 2, 3, 4, 5, 6, 7"""

@@ -311,13 +311,16 @@ SELECT t.primary_city, CAST(date_trunc('month', h.order_ts) AS DATE) AS month,
 FROM (SELECT DISTINCT * FROM order_header) h JOIN truck t ON h.truck_id = t.truck_id
 GROUP BY 1, 2"""
 
-TOP_LOYALTY_MEMBERS_SQL = f"""
-SELECT customer_id, first_name, last_name, total_sales,
-       CAST(len(visited_location_ids_array) AS INTEGER) AS visits
-FROM ({marts.LOYALTY_METRICS_SQL})
-ORDER BY total_sales DESC NULLS LAST, customer_id ASC NULLS LAST, phone_number ASC NULLS LAST,
-         e_mail ASC NULLS LAST
-LIMIT 10"""
+TOP_LOYALTY_MEMBERS_SQL = """
+WITH orders AS (
+    SELECT customer_id, sum(order_total) AS sales, count(DISTINCT location_id) AS sites FROM order_header GROUP BY ALL
+), profiles AS (
+    SELECT customer_id, first_name, last_name, phone_number, e_mail, count(*) AS copies
+    FROM customer_loyalty GROUP BY customer_id, first_name, last_name, city, country, phone_number, e_mail
+)
+SELECT customer_id, first_name, last_name, copies * sales AS total_sales, CAST(sites AS INTEGER) AS visits
+FROM profiles JOIN orders USING (customer_id)
+ORDER BY total_sales DESC NULLS LAST, customer_id, phone_number NULLS LAST, e_mail NULLS LAST LIMIT 10"""
 
 LOCATION_MEMBER_REACH_SQL = """
 SELECT l.location_id, min(l.location) AS location, count(DISTINCT h.customer_id) AS members,

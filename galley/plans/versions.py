@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import atexit
 import datetime as dt
+import hashlib
 import os
 import shutil
 from decimal import Decimal
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from galley.catalog import RAW_SCHEMAS, RAW_TABLES, TRUCK_COLUMNS, read_table
 from galley.functions.scalar import ntz
 from galley.operators import history as H
-from galley.operators.mutations import delete_where, literal_rows, update_all, update_where
+from galley.operators.mutations import conform, delete_where, literal_rows, update_all, update_where
 from galley.plans import marts
 from galley.warehouse import new_run_root
 
@@ -73,26 +74,35 @@ def read_at_offset(
     return H.rows_of(versions, H.version_at(log, "truck", at), TRUCK_COLUMNS)
 
 
+def _kept_settings(spark: SparkSession, source: str) -> H.VersionedStore:
+    """What jobs keep with the truck table of ``source`` for later sessions."""
+    return H.VersionedStore.named(spark, f"truck-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+
+
 def expire_versions(
     spark: SparkSession, source: str, retention_days: int | None = None, now: dt.datetime | None = None
 ) -> DataFrame:
     """Apply a retention period to a copy of the truck history; return the versions still readable.
 
-    Without ``retention_days``, the period kept with the table applies (90 days if none was set).
+    Without ``retention_days``, the period that :func:`set_retention` last kept with the
+    table applies, in this session or an earlier one (90 days if none was set).
     """
     versions, log = _given(spark, source)
+    if retention_days is None:
+        retention_days = _kept_settings(spark, source).retention("truck")
     store = _store(spark, "history")
     store.import_history("truck", versions, log)
     return store.expire("truck", TRUCK, retention_days, now or dt.datetime.now())
 
 
 def set_retention(spark: SparkSession, source: str, retention_days: int = H.DEFAULT_RETENTION_DAYS) -> DataFrame:
-    """Keep a retention period with a copy of the truck table; show until when each version stays readable."""
-    versions, log = _given(spark, source)
-    store = _store(spark, "history")
-    store.import_history("truck", versions, log)
-    store.set_retention("truck", retention_days)
-    return H.version_lifetimes(store.log(), "truck", store.retention("truck"))
+    """Keep a retention period with the truck table; show until when each version stays readable.
+
+    The period lies in the shared folder, where :func:`expire_versions` finds it.
+    """
+    settings = _kept_settings(spark, source)
+    settings.set_retention("truck", retention_days)
+    return H.version_lifetimes(read_table(spark, source, "statement_log"), "truck", settings.retention("truck"))
 
 
 def truck_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -189,10 +199,8 @@ def clone_namespace(spark: SparkSession, source: str) -> DataFrame:
 def insert_select(spark: SparkSession, source: str) -> DataFrame:
     """Clone truck, then append truck's rows to the clone again by position."""
     store = _store(spark, "insert")
-    clone = clone_table(spark, source, store)
-    truck = read_table(spark, source, "truck")
-    appended = clone.unionAll(truck.toDF(*clone.columns))
-    store.commit("truck_clone", appended, "INSERT", rows_affected=None)
+    clone_table(spark, source, store)
+    store.append("truck_clone", conform(read_table(spark, source, "truck"), TRUCK))
     return store.read("truck_clone", TRUCK)
 
 
@@ -208,9 +216,7 @@ def insert_values(spark: SparkSession, source: str, rows: tuple[tuple, ...] = (N
     """
     store = _store(spark, "insert")
     store.commit("truck_dev", read_table(spark, source, "truck"), "CREATE_CLONE")
-    current = store.read("truck_dev", TRUCK)
-    added = literal_rows(spark, TRUCK, list(rows))
-    store.commit("truck_dev", current.unionByName(added), "INSERT", rows_affected=len(rows))
+    store.append("truck_dev", literal_rows(spark, TRUCK, list(rows)))
     return store.read("truck_dev", TRUCK)
 
 

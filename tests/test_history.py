@@ -190,3 +190,38 @@ def test_row_changes_between_versions(spark):
         (4, "DELETE", 1, "removed", None, None, None), (4, "DELETE", 2, "removed", None, None, None),
         (4, "DELETE", 4, "removed", None, None, None), (5, "INSERT", 1, "added", None, None, None),
     }
+
+
+def test_an_append_writes_only_its_rows(spark):
+    store = H.VersionedStore(spark, tempfile.mkdtemp(prefix="hist-"))
+    row = lambda i: spark.createDataFrame([(i, None)], "id bigint, name string")
+    schema = row(1).schema
+    ids = lambda version=None: sorted(r.id for r in store.read("t", schema, version).collect())
+    store.commit("t", row(1), "CREATE_CLONE")
+    store.append("t", row(2))
+    store.append("t", row(2))
+    assert [ids(v) for v in (1, 2, 3)] == [[1], [1, 2], [1, 2, 2]] and ids() == [1, 2, 2]
+    assert {tuple(r) for r in store.versions("t", schema).groupBy("version_id").count().collect()} == {(1, 1), (2, 1), (3, 1)}
+    assert H.VersionedStore(spark, store.root).read("t", schema).count() == 3
+    # The latest version consists of the expired ones' rows, which stay.
+    kept = store.expire("t", schema, 0, dt.datetime.now() + dt.timedelta(days=1))
+    assert [(r["version_id"], r["row_count"]) for r in kept.collect()] == [(3, 3)] and ids() == [1, 2, 2]
+    store.drop("t")
+    store.undrop("t", schema)
+    store.commit("t", store.read("t", schema).where("id = 2"), "DELETE")
+    assert ids() == [2, 2] and ids(4) == [1, 2, 2]
+
+
+def test_a_kept_retention_period_governs_later_expiry(spark, tmp_path):
+    truck = spark.read.parquet(f"{data_dir('sf0.001')}/truck_versions.parquet")
+    truck.write.parquet(str(tmp_path / "truck_versions.parquet"))
+    spark.read.parquet(f"{data_dir('sf0.001')}/statement_log.parquet").write.parquet(str(tmp_path / "statement_log.parquet"))
+    folder, last = str(tmp_path), truck.agg(F.max("version_id")).first()[0]
+    now = spark.read.parquet(f"{folder}/statement_log.parquet").agg(F.max("committed_at")).first()[0] + dt.timedelta(minutes=1)
+    assert versions.expire_versions(spark, folder, now=now).count() > 1
+    versions.set_retention(spark, folder, 0)
+    with pytest.raises(ValueError):
+        versions.set_retention(spark, folder, -1)
+    # Another session shares only the folder: the job opens the store anew.
+    assert [r["version_id"] for r in versions.expire_versions(spark.newSession(), folder, now=now).collect()] == [last]
+    assert versions.expire_versions(spark, folder, 90, now).count() > 1
