@@ -10,11 +10,9 @@ defaults to the start of the first update in the statement log.
 
 from __future__ import annotations
 
-import atexit
 import datetime as dt
 import hashlib
 import os
-import shutil
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +23,7 @@ from galley.functions.scalar import ntz
 from galley.operators import history as H
 from galley.operators.mutations import conform, delete_where, literal_rows, update_all, update_where
 from galley.plans import marts
-from galley.warehouse import new_run_root
+from galley.warehouse import delete_at_end, new_run_root
 
 TRUCK = RAW_SCHEMAS["truck"]
 MENU = RAW_SCHEMAS["menu"]
@@ -144,19 +142,19 @@ def clone_scratch_table(spark: SparkSession, source: str, kind: str = "transient
 
     ``transient`` copies are kept but have no history (past reads fail,
     retention is 0 days); ``temporary`` copies are also registered as the
-    session view ``truck_temporary`` and their files are removed when the
-    Python session ends.
+    session view ``truck_temporary``, and their files go when Spark ends, on
+    whatever storage they are.
     """
     if kind not in ("transient", "temporary"):
         raise ValueError(f"unknown copy kind {kind!r}")
     folder = new_run_root(spark, kind)
     path = os.path.join(folder, "truck_copy")
-    read_table(spark, source, "truck").write.mode("overwrite").parquet(path)
+    if kind == "temporary":
+        delete_at_end(spark, folder)
+    read_table(spark, source, "truck").write.parquet(path)
     copy = spark.read.schema(TRUCK).parquet(path)
     if kind == "temporary":
         copy.createOrReplaceTempView("truck_temporary")
-        if os.path.isabs(folder) and not folder.startswith(("hdfs:", "s3", "gs:", "abfs")):
-            atexit.register(shutil.rmtree, folder, True)
     return copy
 
 

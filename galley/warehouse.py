@@ -37,6 +37,15 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_root(spark), "galley", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def delete_at_end(spark: SparkSession, folder: str) -> None:
+    """Make the new ``folder``, and let its file system delete it when Spark's driver process ends."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.mkdirs(path) or files.listStatus(path):
+        raise FileExistsError(folder)
+    files.deleteOnExit(path)
+
+
 def publish_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
     """Let the catalog table ``name`` (``zone.table``) show the Parquet files at ``path``.
 

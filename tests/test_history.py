@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+import galley
 from galley.catalog import LOG_SCHEMAS
 from galley.operators import history as H
 from galley.plans import versions
@@ -225,3 +230,28 @@ def test_a_kept_retention_period_governs_later_expiry(spark, tmp_path):
     # Another session shares only the folder: the job opens the store anew.
     assert [r["version_id"] for r in versions.expire_versions(spark.newSession(), folder, now=now).collect()] == [last]
     assert versions.expire_versions(spark, folder, 90, now).count() > 1
+
+
+_SCRATCH_JOB = """
+import sys
+from pyspark.sql import SparkSession
+from galley.plans.versions import clone_scratch_table
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[2]).getOrCreate()
+clone_scratch_table(spark, sys.argv[1])
+assert clone_scratch_table(spark, sys.argv[1], "temporary").count() == spark.table("truck_temporary").count() > 0
+if sys.argv[3] == "stop":
+    spark.stop()
+"""
+
+
+@pytest.mark.parametrize("end", ["stop", "exit"])
+def test_temporary_copies_leave_no_file_behind(tmp_path, end):
+    library = os.path.dirname(os.path.dirname(galley.__file__))
+    subprocess.run(
+        [sys.executable, "-c", _SCRATCH_JOB, data_dir("sf0.001"), f"file://{tmp_path}", end], check=True, timeout=300,
+        env={**os.environ, "PYTHONPATH": library},
+    )
+    until = time.time() + 30  # the Java process may end a little later
+    while (left := [p.name.split("-")[0] for p in (tmp_path / "galley").iterdir()]) != ["transient"] and time.time() < until:
+        time.sleep(0.2)
+    assert left == ["transient"]
