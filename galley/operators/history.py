@@ -259,9 +259,17 @@ class VersionedStore:
         self._current[table] = version
         return version
 
-    def append(self, table: str, df: DataFrame, operation: str = "INSERT") -> int:
+    def append(self, table: str, df: DataFrame, operation: str = "INSERT", note: str | None = None) -> int:
         """Add rows to ``table`` as its next version; only they are written."""
-        return self.commit(table, df, operation, earlier=tuple(self.parts(table)))
+        return self.commit(table, df, operation, note=note, earlier=tuple(self.parts(table)))
+
+    def note(self, table: str) -> str | None:
+        """What the statement that wrote the current version noted, if the table exists."""
+        log = self.log()
+        version = self._current[table] if table in self._current else current_version(log, table)
+        written = (F.col("table_name") == table) & (F.col("version_id") == version) & (F.col("operation") != EXPIRE)
+        found = None if version is None else log.where(written).select("note").first()
+        return found[0] if found else None
 
     def parts(self, table: str, version: int | None = None) -> list[int]:
         """The partitions whose rows make up a version (default: the current one)."""

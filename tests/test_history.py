@@ -16,6 +16,7 @@ import galley
 from galley.catalog import LOG_SCHEMAS
 from galley.operators import history as H
 from galley.plans import versions
+from galley.plans.materialized import MaterializedResult
 from tests.conftest import data_dir
 
 LOG = LOG_SCHEMAS["statement_log"]
@@ -102,21 +103,36 @@ def test_clone_is_independent_of_its_source(spark):
     assert versions.clone_table(spark, folder).count() == n
 
 
-def test_materialized_result_follows_its_source_after_refresh(spark):
-    from galley.plans.materialized import MaterializedResult
+def test_a_refresh_works_out_only_what_new_rows_add(spark):
+    store = H.VersionedStore(spark, tempfile.mkdtemp(prefix="mv-"))
+    frame = lambda *rows: spark.createDataFrame(list(rows), "id long, owner long")
+    people = lambda *rows: spark.createDataFrame(list(rows), "owner long, name string")
+    seen = []
 
-    state = {"rows": [(1, "Nissan"), (2, "nissan")]}
-    result = MaterializedResult(
-        H.VersionedStore(spark, tempfile.mkdtemp(prefix="mv-")),
-        "trucks",
-        lambda: spark.createDataFrame(state["rows"], "truck_id bigint, make string").where(F.col("make") == "Nissan"),
-    )
+    def joined(truck, franchise):
+        seen.append(truck.count() * franchise.count())
+        return truck.join(franchise, "owner").select("id", "name")
+
+    result = MaterializedResult(store, "joined", {"truck": frame((1, 1)).schema, "franchise": people((1, "a")).schema}, joined)
+    rows = lambda: sorted(map(tuple, result.read().collect()))
+    store.commit_many({"truck": frame((1, 1), (2, 1), (3, 2)), "franchise": people((1, "a"), (1, "b"))}, "CREATE_CLONE")
+    first = result.refresh()
+    assert rows() == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
+    assert result.refresh() == first  # nothing changed, nothing written
+
+    store.append("truck", frame((4, 1)))
+    assert len(rows()) == 4  # stored rows stay until refreshed
+    seen.clear()
+    assert result.refresh() == first + 1 and seen == [1 * 2]  # one new truck meets its owners, nothing else
+    assert rows()[4:] == [(4, "a"), (4, "b")]
+
+    store.append("truck", frame((5, 2)))
+    store.append("franchise", people((2, "c")))
     result.refresh()
-    assert result.read().count() == 1
-    state["rows"] = state["rows"] + [(3, "Nissan")]
-    assert result.read().count() == 1  # stored rows stay until refreshed
+    assert rows() == sorted(map(tuple, joined(store.read("truck", frame((1, 1)).schema), store.read("franchise", people((1, "a")).schema)).collect()))
+    store.commit("truck", frame((9, 2)), "DELETE")
     result.refresh()
-    assert result.read().count() == 2
+    assert rows() == [(9, "c")]
 
 
 def test_a_second_purge_removes_nothing_and_lines_stay(spark):
