@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from galley.catalog import LOG_SCHEMAS
 from galley.functions.scalar import ntz
+from galley.operators.mutations import delete_where
 from galley.warehouse import path_exists, shared_root
 
 LOG_SCHEMA = T.StructType([
@@ -263,6 +264,19 @@ class VersionedStore:
         """Add rows to ``table`` as its next version; only they are written."""
         return self.commit(table, df, operation, note=note, earlier=tuple(self.parts(table)))
 
+    def delete(self, table: str, schema: T.StructType, predicate: Column, note: str | None = None) -> int:
+        """Write the rows for which ``predicate`` isn't true as the next version; return how many went.
+
+        They are counted while the others are written.
+        """
+        gone = Observation(f"removed_{uuid.uuid4().hex}")
+        counted = self.read(table, schema).observe(gone, F.count_if(predicate).alias("rows"))
+        started = dt.datetime.now()
+        version, _ = self._write_version(table, delete_where(counted, predicate))
+        self._append_log(table, "DELETE", version, gone.get["rows"], started, note)
+        self._last_version[table] = self._current[table] = version
+        return gone.get["rows"]
+
     def note(self, table: str) -> str | None:
         """What the statement that wrote the current version noted, if the table exists."""
         log = self.log()

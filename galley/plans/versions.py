@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from galley.catalog import RAW_SCHEMAS, RAW_TABLES, TRUCK_COLUMNS, read_table
 from galley.functions.scalar import ntz
 from galley.operators import history as H
-from galley.operators.mutations import conform, delete_where, literal_rows, update_all, update_where
+from galley.operators.mutations import conform, literal_rows, update_all, update_where
 from galley.plans import marts
-from galley.warehouse import delete_at_end, new_run_root
+from galley.warehouse import delete_at_end, list_files, new_run_root
 
 TRUCK = RAW_SCHEMAS["truck"]
 MENU = RAW_SCHEMAS["menu"]
@@ -218,37 +218,32 @@ def insert_values(spark: SparkSession, source: str, rows: tuple[tuple, ...] = (N
     return store.read("truck_dev", TRUCK)
 
 
-def storage_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Stored size of the truck table (with its history) and of a clone: active and historical.
+def stored_sizes(store: H.VersionedStore, tables: tuple[str, ...]) -> DataFrame:
+    """Files and bytes that each table's current version consists of, and the bytes that only earlier ones need.
 
-    Sizes come from a listing of the stored files (``binaryFile`` source,
-    content never read), joined to each table's current version.
+    Spark lists the stored files; their content isn't read.
     """
+    parts = store.spark.createDataFrame([(t, store.parts(t)) for t in tables], "table_name string, parts array<long>")
+    files = list_files(store.spark, store.root, "*.parquet").select(
+        F.regexp_extract("file_name", r"^([^/]+)/version_id=", 1).alias("table_name"),
+        F.regexp_extract("file_name", r"/version_id=([0-9]+)/", 1).try_cast("bigint").alias("version_id"), "size_bytes",
+    )
+    active = F.array_contains("parts", F.col("version_id"))
+    return files.join(F.broadcast(parts), "table_name").groupBy("table_name").agg(
+        F.count_distinct("version_id").alias("versions"),
+        F.count_if(active).alias("active_files"),
+        F.coalesce(F.sum(F.when(active, F.col("size_bytes"))), F.lit(0)).alias("active_bytes"),
+        F.coalesce(F.sum(F.when(~active, F.col("size_bytes"))), F.lit(0)).alias("history_bytes"),
+    )
+
+
+def storage_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Stored size of the truck table (with its history) and of a clone: active and historical."""
     versions, log = _given(spark, source)
     store = _store(spark, "storage")
     store.import_history("truck", versions, log.where(F.col("operation") != "DROP"))
     store.commit("truck_clone", store.read("truck", TRUCK), "CREATE_CLONE")
-    current = spark.createDataFrame(
-        [(t, H.current_version(store.log(), t)) for t in ("truck", "truck_clone")],
-        "table_name string, current_version bigint",
-    )
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store.root)
-        .select("path", "length")
-        .where(F.col("path").endswith(".parquet") & ~F.col("path").contains("_statement_log"))
-        .select(
-            F.regexp_extract("path", r"/([^/]+)/version_id=[0-9]+/", 1).alias("table_name"),
-            F.regexp_extract("path", r"version_id=([0-9]+)", 1).cast("bigint").alias("version_id"),
-            "length",
-        )
-    )
-    active = F.col("version_id") == F.col("current_version")
-    return files.join(current, "table_name").groupBy("table_name").agg(
-        F.count_distinct("version_id").alias("versions"),
-        F.count(F.when(active, 1)).alias("active_files"),
-        F.coalesce(F.sum(F.when(active, F.col("length"))), F.lit(0)).alias("active_bytes"),
-        F.coalesce(F.sum(F.when(~active, F.col("length"))), F.lit(0)).alias("history_bytes"),
-    ).select(F.lit("galley").alias("table_catalog"), "*")
+    return stored_sizes(store, ("truck", "truck_clone")).select(F.lit("galley").alias("table_catalog"), "*")
 
 
 # ---------------------------------------------------------------- changes on copies
@@ -303,19 +298,15 @@ def purge_before(store: H.VersionedStore, table: str = "order_header", days: int
     second run with the same parameters changes nothing.
     """
     schema = RAW_SCHEMAS[table]
-    rows = store.read(table, schema)
-    newest = rows.agg(F.max(time_column)).first()[0]
+    newest, oldest = store.read(table, schema).agg(F.max(time_column), F.min(time_column)).first()
     if newest is None:
         return 0
     cutoff = newest - dt.timedelta(days=int(days))
-    old = F.col(time_column) < ntz(cutoff)
-    removed = rows.where(old).count()
     note = f"cutoff={cutoff.isoformat(sep=' ')}"
-    if removed:
-        store.commit(table, delete_where(rows, old), "DELETE", rows_affected=removed, note=note)
-    else:
-        store.mark(table, "DELETE", note)
-    return removed
+    if oldest < cutoff:
+        return store.delete(table, schema, F.col(time_column) < ntz(cutoff), note)
+    store.mark(table, "DELETE", note)
+    return 0
 
 
 def purge_old_orders(spark: SparkSession, source: str, days: int = 180) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +30,31 @@ def _below(folder: str, path: Column) -> Column:
     return F.substr(F.regexp_replace(plain, _SCHEME, ""), F.lit(len(root) + 1))
 
 
-def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """``file_name`` (path below ``folder``) of each file whose name starts with ``prefix``, empty ones included.
+def list_csv_files(spark: SparkSession, folder: str, prefix: str = "", spread: int = 200) -> DataFrame:
+    """The files below ``folder`` whose path there starts with ``prefix``: ``file_name, size_bytes, modified_at``.
 
-    The names come from the listing that Spark makes before it reads a folder.
+    Empty files are listed too; Spark's own readers pass over them.  Tasks list the
+    files: the driver only looks for folders until there are ``spread`` of them.
     """
-    names = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
-    files = spark.createDataFrame([(name,) for name in names], "path string")
-    return files.select(_below(folder, F.col("path")).alias("file_name")).where(F.col("file_name").startswith(prefix))
+    storage, root = fs.FileSystem.from_uri(folder)
+    whole, single = [root], []  # folders to list with all below them, and those to list alone
+    while whole and len(whole) + len(single) < spread:
+        single.append(whole.pop(0))
+        whole += [f.path for f in storage.get_file_info(fs.FileSelector(single[-1])) if f.type == fs.FileType.Directory]
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, _ = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for path, below in zip(batch["path"].to_pylist(), batch["below"].to_pylist()):
+                files = [f for f in storage.get_file_info(fs.FileSelector(path, recursive=below)) if f.type == fs.FileType.File]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([f.path[len(root):].lstrip("/") for f in files], pa.string()), pa.array([f.size for f in files], pa.int64()),
+                    pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us", "UTC")),
+                ], names=["file_name", "size_bytes", "modified_at"])
+
+    folders = spark.createDataFrame([*((p, False) for p in single), *((p, True) for p in whole)], "path string, below boolean")
+    listed = folders.repartition(len(single) + len(whole)).mapInArrow(entries, "file_name string, size_bytes long, modified_at timestamp")
+    return listed.where(F.col("file_name").startswith(prefix))
 
 
 def _skip_lines(count: int):
@@ -111,6 +129,6 @@ def replace_from_csv(
     counts = stored.groupBy("file_name").agg(
         F.count_if("is_valid").alias("rows_loaded"), F.count_if(~F.col("is_valid")).alias("error_count")
     )
-    log = list_csv_files(spark, folder, prefix).join(counts, "file_name", "left").fillna(0)
+    log = list_csv_files(spark, folder, prefix).select("file_name").join(counts, "file_name", "left").fillna(0)
     log.write.parquet(os.path.join(os.path.dirname(path), "load_log"))
     return rows, stored.where("NOT is_valid").select("file_name", "line"), log

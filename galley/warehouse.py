@@ -11,10 +11,12 @@ overwrite each other.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "galley.warehouse.dir"
@@ -77,6 +79,21 @@ def save_as_view(df: DataFrame, name: str, comment: str | None = None) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def list_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """``file_name`` (the path below ``folder``) and ``size_bytes`` of the files at any depth that hold data.
+
+    The glob ``names`` picks among their own names.  Spark lists the folders, many of them in parallel, and
+    doesn't read the files.  As everywhere in Spark, names that start with ``_`` or ``.`` are left out.
+    """
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root = re.sub(scheme, "", folder).rstrip("/") + "/"
+    return found.select(
+        F.substr(F.regexp_replace("path", scheme, ""), F.lit(len(root) + 1)).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS or object store).
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from galley.catalog import RAW_SCHEMAS
@@ -56,3 +58,19 @@ def test_quoted_fields_may_hold_line_ends(spark, tmp_path):
     csv_files.replace_from_csv(spark, str(tmp_path), "truck/", "truck", line_ends=True)
     trucks = spark.table("raw_pos.truck")
     assert trucks.schema == RAW_SCHEMAS["truck"] and trucks.isEmpty()
+
+
+def test_listing_shows_each_file_with_its_size_and_time(spark, tmp_path):
+    files = {"a/x.csv": "1\n2\n", "a/deep/é +%20.csv": "é\n", "a/empty.csv": "", "b.csv": "1"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (1_600_000_000, 1_600_000_000))
+    listed = lambda prefix="": {r.file_name: r for r in csv_files.list_csv_files(spark, str(tmp_path), prefix).collect()}
+    found = listed()
+    assert {name: r.size_bytes for name, r in found.items()} == {name: len(text.encode()) for name, text in files.items()}
+    assert {r.modified_at.timestamp() for r in found.values()} == {1_600_000_000}
+    assert csv_files.list_csv_files(spark, f"file://{tmp_path}", spread=1).exceptAll(csv_files.list_csv_files(spark, str(tmp_path))).isEmpty()
+    assert set(listed("a/")) == set(files) - {"b.csv"}
+    (tmp_path / "b.csv").write_text("12")
+    assert listed("b")["b.csv"].size_bytes == 2 and listed("b")["b.csv"].modified_at > found["b.csv"].modified_at

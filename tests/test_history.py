@@ -271,3 +271,17 @@ def test_temporary_copies_leave_no_file_behind(tmp_path, end):
     while (left := [p.name.split("-")[0] for p in (tmp_path / "galley").iterdir()]) != ["transient"] and time.time() < until:
         time.sleep(0.2)
     assert left == ["transient"]
+
+
+def test_stored_sizes_are_those_of_the_files(spark, tmp_path):
+    store = H.VersionedStore(spark, str(tmp_path))
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long").coalesce(1)
+    store.commit("t", rows(1, 2, 3), "CREATE_CLONE")
+    store.commit("t", rows(1), "DELETE")
+    store.append("t", rows(4, 5))
+    store.commit("u", rows(7), "CREATE_CLONE")
+    size = {v: [p.stat().st_size for p in (tmp_path / v).glob("*.parquet")] for v in ("t/version_id=1", "t/version_id=2", "t/version_id=3", "u/version_id=1")}
+    assert {tuple(r) for r in versions.stored_sizes(store, ("t", "u")).collect()} == {
+        ("t", 3, 2, sum(size["t/version_id=2"] + size["t/version_id=3"]), sum(size["t/version_id=1"])),
+        ("u", 1, 1, sum(size["u/version_id=1"]), 0),
+    }
