@@ -60,11 +60,13 @@ class WordEncoder:
             if word not in known:
                 head = word.rstrip(punctuation)
                 tail = word[len(head):]
-                if tail and head.isalpha():  # its marks are tokens of their own
+                # After letters, marks are tokens of their own.  Few capitals, such as a dotted I, get an accent apart in
+                # lower case, and the marks join that.
+                if tail and head.isalpha() and (head.isascii() or head.lower().isalpha()):
                     split[word] = head = head.lower() if head.isascii() else head
                     if tail not in known:
                         other.append(tail)
-                if head.isalpha():
+                if (word in split or not tail) and head.isalpha():
                     if head not in known:
                         plain[head] = None
                 else:

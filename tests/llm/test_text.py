@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -232,3 +233,16 @@ def test_model_scores_use_both_words_before(spark):
     made = spark.createDataFrame([(i, sums()) for i in range(400)], "doc_id long, text string")
     held = interpolation.score_texts(made, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").toPandas()
     assert held.score.sum() > held.base_score.sum() * 0.25
+
+
+def test_ids_are_the_tokenizers_for_any_letters_and_marks(tokenizer):
+    rng = random.Random(4)
+    scripts = ["abcXYZ", "éàüßÖñçÉİıŁøœŒ", "абвЯё", "αβΩς", "漢字仮名", "한국", "אבג", "عربي", "हिन्दी", "\u0301\u0307", "ﬁŉǅ", ".,;:!?'-)(*_", "019", "  \n\t"]
+    texts = ["KEDİ.", "İ", "İ. İ x"] + [
+        "".join(rng.choices("".join(rng.sample(scripts, rng.randint(1, 4))), k=rng.randint(1, 30))) for _ in range(20_000)
+    ]
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    ids, starts = encoder.ids(pa.array(texts, pa.large_string()))
+    want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == [[*e.ids, 0] for e in want]
