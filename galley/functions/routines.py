@@ -6,13 +6,15 @@ exact: a number that doesn't fit a parameter's type is an error, never rounded.
 
 from __future__ import annotations
 
-from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, ROUND_HALF_UP, Context, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MENU_VIEW = "menu"
 RATE_PLACES = 12
+_EXACT = Context(prec=200)
+_LARGEST = Decimal("9" * 34)
 
 
 def register_menu_routines(spark: SparkSession, menu: DataFrame, view: str = MENU_VIEW) -> None:
@@ -39,7 +41,9 @@ def _number(value, places: int, rounding: str | None = None) -> str:
     if value is None:
         return "NULL"
     number = Decimal(str(value))
-    rounded = number.quantize(Decimal(1).scaleb(-places), rounding)
+    if rounding:  # a bound beyond all prices may be as large as a price can be
+        number = max(-_LARGEST, min(number, _LARGEST))
+    rounded = number.quantize(Decimal(1).scaleb(-places), rounding, _EXACT)
     if rounding is None and rounded != number:
         raise ValueError(f"{value} has more than {places} decimals")
     return f"{rounded:f}BD"
@@ -56,7 +60,14 @@ def min_menu_price(spark: SparkSession) -> DataFrame:
 
 
 def max_menu_price_converted(spark: SparkSession, rate) -> DataFrame:
-    """One row: ``rate`` times the highest menu price, as DECIMAL(5,2); a null rate gives null."""
+    """One row: ``rate`` times the highest menu price, as DECIMAL(5,2); a null rate gives null.
+
+    SQL multiplies rates of up to twelve decimals exactly; a longer one is multiplied here.
+    """
+    if rate is not None and -Decimal(str(rate)).normalize(_EXACT).as_tuple().exponent > RATE_PLACES:
+        price = spark.sql(f"SELECT max(sale_price_usd) FROM {MENU_VIEW}").first()[0]
+        product = None if price is None else _EXACT.multiply(Decimal(str(rate)), price).quantize(Decimal("0.01"), ROUND_HALF_UP, _EXACT)
+        return spark.sql("SELECT CAST(:product AS DECIMAL(5, 2)) AS max_price_converted", {"product": None if product is None else str(product)})
     return spark.sql(f"SELECT menu_price_extreme(true, {_number(rate, RATE_PLACES)}) AS max_price_converted")
 
 
