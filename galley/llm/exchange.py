@@ -50,9 +50,14 @@ def _unpack(head: bytes, low: bytes) -> np.ndarray:
     return planes.reshape(-1).view(">u8").astype(np.uint64)
 
 
+def lowest_key(bucket: int, buckets: int) -> int:
+    """The least key that ``bucket`` owns: buckets divide the keys into equal ranges."""
+    return -(-(bucket << 64) // buckets)
+
+
 def _edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's share of the sorted keys starts (one more bound at the end)."""
-    lowest = [-(-(b << 64) // buckets) for b in range(1, buckets)]
+    lowest = [lowest_key(b, buckets) for b in range(1, buckets)]
     return np.concatenate([[0], np.searchsorted(keys, np.array(lowest, np.uint64)), [len(keys)]])
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galley.llm.exchange import QUESTION, answered, group_of, groups_for, lined_up, one_array, questions
+from galley.llm.exchange import QUESTION, answered, group_of, groups_for, lined_up, lowest_key, one_array, questions, summed
 from galley.llm.storage import written
 from galley.llm.words import mix, word_hashes
 
@@ -42,19 +44,27 @@ class _Tokens:
         self.later = np.ones(len(tokens), bool)  # a text's first token has no triple
         self.later[self.first] = False
         triples = mix(np.roll(pairs, 1) + np.uint64(5) * tokens)[self.later]
-        keys = np.concatenate([mix(tokens), pairs, triples])
-        self.keys, place, self.count = np.unique(keys, return_inverse=True, return_counts=True)
-        self.word, self.pair, self.triple = np.split(place, [len(tokens), 2 * len(tokens)])
-        self.is_word = np.zeros(len(self.keys), np.uint8)
-        self.is_word[self.word] = 1
-
-    def question(self, group: int, buckets: int, counts: bool) -> pa.Table:
-        extra = np.empty(len(self.keys), _ASK)
-        extra["count"], extra["word"] = self.count if counts else 0, self.is_word
-        return questions(group, self.keys, buckets, extra)
+        self.grams = mix(tokens), pairs, triples
+
+    def question(self, group: int, buckets: int, owners: range, counts: bool) -> pa.Table:
+        """Ask the buckets ``owners`` for the n-grams that they own."""
+        low, high = (np.uint64(min(lowest_key(b, buckets), (1 << 64) - 1)) for b in (owners.start, owners.stop))
+        last = owners.stop == buckets
+        words, *others = (k[(k >= low) & (last | (k < high))] for k in self.grams)
+        keys, count = summed(np.concatenate([words, *others]))
+        extra = np.zeros(len(keys), _ASK)
+        extra["count"] = count if counts else 0
+        extra["word"][np.searchsorted(keys, summed(words)[0])] = 1
+        return questions(group, keys, buckets, extra)
+
+    def line_up(self) -> None:
+        """Find each n-gram's place among the sorted distinct ones, in which the answers come."""
+        place = np.unique(np.concatenate(self.grams), return_inverse=True)[1]
+        self.word, self.pair, self.triple = np.split(place, np.cumsum([len(k) for k in self.grams[:2]]))
 
     def estimates(self, counts: np.ndarray, tokens: int, documents: int) -> tuple[np.ndarray, np.ndarray]:
         """Of each token: the bucket of its context, and its maximum-likelihood estimates by triple, pair and word."""
+        self.line_up()
         alone, both = counts[self.word].astype(np.float64), counts[self.pair].astype(np.float64)
         context = np.roll(alone, 1)
         context[self.first] = documents
@@ -93,7 +103,7 @@ def mixture_weights(codes: np.ndarray, times: np.ndarray, unseen: float, rounds:
     return weights
 
 
-def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text", rounds: int = 3) -> DataFrame:
     """The log10 probability of every text under a model of the rows that ``train`` picks.
 
     Tokens are words (runs without ASCII white space, lower-cased in A-Z) and
@@ -108,7 +118,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens that training holds),
     ``train_tokens``, ``base_score`` (single words with one added to each count)
-    and ``score``.  N-grams are counted by a 64-bit hash.
+    and ``score``.  N-grams are counted by a 64-bit hash, in ``rounds`` that each take
+    an equal share of the hashes: more rounds need less disk and read the texts more often.
 
     A null or empty text is one end.  Repeated rows and null keys are scored
     like any others.  Without training rows every token has probability one.
@@ -126,9 +137,12 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     grouped = docs.select(key, text, use.alias("_use")).select(key, text, group.alias("_grp"))
     held_from = n_groups + n_small
 
-    def count(table: pa.Table) -> pa.Table:
-        group = table["_grp"][0].as_py()
-        return _Tokens(one_array(table[text])).question(group, n_groups, group < n_groups or group >= held_from)
+    def asking(owners: range):
+        def ask(table: pa.Table) -> pa.Table:
+            group = table["_grp"][0].as_py()
+            return _Tokens(one_array(table[text])).question(group, n_groups, owners, group < n_groups or group >= held_from)
+
+        return ask
 
     def add(key_: np.ndarray, asked: np.ndarray, group: np.ndarray) -> np.ndarray:
         out = np.empty(len(key_), _COUNTS)
@@ -142,8 +156,12 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         kept = np.bincount(key_, asked["count"] * asked["word"].astype(np.int64) * (group < n_groups))
         return [int(word.sum()), int((word > 0).sum()), int(kept.sum())]
 
-    asked = grouped.groupBy("_grp").applyInArrow(count, QUESTION)
-    answers = written(answered(asked, _ASK, add, tally), "ngram-counts")
+    # Each round counts the n-grams of some buckets, and its shuffle is freed before the next.
+    cuts = sorted({n_groups * k // rounds for k in range(rounds + 1)})
+    answers = reduce(DataFrame.union, [
+        written(answered(grouped.groupBy("_grp").applyInArrow(asking(range(a, b)), QUESTION), _ASK, add, tally), "ngram-counts")
+        for a, b in zip(cuts[:-1], cuts[1:])
+    ])
     totals = answers.where("tally is not null").agg(*(F.coalesce(F.sum(F.col("tally")[k]), F.lit(0)) for k in range(3))).first()
     tokens, distinct, kept_tokens = totals
     sizes = {r[0]: r[1] for r in grouped.groupBy(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galley.llm.storage import written
-from galley.llm.vectors import matrix, some_vectors, usable, usual_length
+from galley.llm.vectors import by_length, matrix, some_vectors, usable
 
 
 def balanced_centres(sample: np.ndarray, lists: int) -> np.ndarray:
@@ -81,13 +82,22 @@ def nearest_neighbours(
     centre, and to those whose centres are at most ``boundary`` times as far, up
     to ``copies``.  A query reads the lists whose centres are at most ``reach``
     times as far as its nearest: a larger value finds more and reads more.
-    Lists of more than ``part_size`` vectors are searched in parts.
+    Lists of more than ``part_size`` vectors are searched in parts.  A query whose lists
+    hold fewer than ``k`` candidates reads all lists, and so gets ``k`` unless there are fewer in all.
 
     A vector that is null, empty, zero or has null or non-finite components
-    takes no part, and neither does one whose length isn't the usual one.  With
-    fewer than ``k`` candidates in its lists, a query gets those.
+    takes no part.  Candidates have the query's length; each length has an index of its own.
     """
-    length = usual_length(vectors, vector)
+    return reduce(DataFrame.union, [
+        _nearest(rows, length, queries, k, key, vector, list_size, sample, most_lists, boundary, copies, reach, part_size)
+        for length, rows in by_length(vectors, vector)
+    ])
+
+
+def _nearest(
+    vectors: DataFrame, length: int, queries: Column, k: int, key: str, vector: str, list_size: int, sample: int,
+    most_lists: int, boundary: float, copies: int, reach: float, part_size: int,
+) -> DataFrame:
     rows = written(
         vectors.where(usable(vector) & (F.size(vector) == length)).select(
             F.col(key).alias("id"), F.coalesce(queries, F.lit(False)).alias("asks"), F.col(vector).cast("array<double>").alias("v")
@@ -114,18 +124,26 @@ def nearest_neighbours(
     sizes = {r[0]: r[1] for r in index.groupBy("list").count().collect()}  # at most most_lists rows
     parts = np.array([1 + sizes.get(c, 0) // part_size for c in range(len(graph.centres))], np.int64)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 2_000):
-                some = batch.slice(at, 2_000)
-                row, node, _ = graph.search(matrix(some["v"], length), reach)
-                times = parts[node]
-                row, node = np.repeat(row, times), np.repeat(node, times)
-                part = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node), pa.array(part), some["id"].take(pa.array(row)), some["v"].take(pa.array(row))],
-                    names=["list", "part", "id", "v"],
-                )
+    def asking(everywhere: bool):
+        """Send queries to the parts of the lists near them, or of all lists."""
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, len(batch), 2_000):
+                    some = batch.slice(at, 2_000)
+                    if everywhere:
+                        row, node = np.divmod(np.arange(len(some) * len(parts)), len(parts))
+                    else:
+                        row, node, _ = graph.search(matrix(some["v"], length), reach)
+                    times = parts[node]
+                    row, node = np.repeat(row, times), np.repeat(node, times)
+                    part = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(node), pa.array(part), some["id"].take(pa.array(row)), some["v"].take(pa.array(row))],
+                        names=["list", "part", "id", "v"],
+                    )
+
+        return ask
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         ids, found = held["id"].to_numpy(), []
@@ -142,12 +160,21 @@ def nearest_neighbours(
 
     part_of = F.element_at(F.lit(parts.tolist()), F.col("list").cast("int") + 1)
     held = index.withColumn("part", F.pmod(F.xxhash64("id"), part_of))
-    asked = rows.where("asks").select("id", "v").mapInArrow(ask, f"list long, part long, id {kind}, v array<double>")
-    found = asked.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInArrow(
-        compare, f"query_id {kind}, id {kind}, score double"
-    )
     order = Window.partitionBy("query_id").orderBy("score", "id")
-    return (
-        found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(key), "score")
-    )
+
+    def searched(asked: DataFrame, everywhere: bool) -> DataFrame:
+        sent = asked.mapInArrow(asking(everywhere), f"list long, part long, id {kind}, v array<double>")
+        found = sent.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInArrow(
+            compare, f"query_id {kind}, id {kind}, score double"
+        )
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", "rank", F.col("id").alias(key), "score"
+        )
+
+    asked = rows.where("asks").select("id", "v")
+    near = written(searched(asked, False), "near-vectors")
+    full = near.where(F.col("rank") == min(k, total - 1)).select("query_id")
+    short = written(asked.join(full, F.col("id") == F.col("query_id"), "left_anti"), "queries-with-few")
+    if total < 2 or short.isEmpty():
+        return near
+    return near.join(full, "query_id", "left_semi").union(searched(short, True))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from galley.llm.components import connected_components
 from galley.llm.storage import written
-from galley.llm.vectors import matrix, some_vectors, usable, usual_length
+from galley.llm.vectors import by_length, matrix, some_vectors, usable
 from galley.llm.words import mix
 
 _SLACK = 1e-9
@@ -104,10 +105,15 @@ def vector_groups(
     are found.
 
     A vector that is null, empty, zero or has null or non-finite components
-    has no links, and neither has one whose length isn't the usual one.
+    has no links.  Only vectors of one length can be linked; each length is joined by itself.
     Repeated keys are rows like any others.
     """
-    length = usual_length(vectors, vector)
+    return reduce(DataFrame.union, [
+        _groups(rows, length, least, key, vector, cell_size, sample) for length, rows in by_length(vectors, vector)
+    ])
+
+
+def _groups(vectors: DataFrame, length: int, least: float, key: str, vector: str, cell_size: int, sample: int) -> DataFrame:
     fit = usable(vector) & (F.size(vector) == length)
     classes = written(
         vectors.where(fit).groupBy(F.col(vector).cast("array<double>").alias("v")).agg(F.count("*").alias("weight"))

@@ -15,11 +15,18 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def usual_length(vectors: DataFrame, vector: str) -> int:
-    """The commonest length among the usable vectors (the smaller one of a tie; 0 if there are none)."""
-    lengths = vectors.where(usable(vector)).groupBy(F.size(vector).alias("n")).count()
-    found = lengths.orderBy(F.desc("count"), "n").first()
-    return found["n"] if found else 0
+def by_length(vectors: DataFrame, vector: str) -> list[tuple[int, DataFrame]]:
+    """The rows apart by the length of their vectors, the commonest first.
+
+    Vectors of different lengths can't be compared.  Rows without a usable vector are with
+    the first ones; without any usable vector that length is 0.
+    """
+    length = F.when(usable(vector), F.size(vector))
+    found = vectors.groupBy(length.alias("n")).count().where("n is not null").orderBy(F.desc("count"), "n").collect()
+    if len(found) < 2:
+        return [(found[0]["n"] if found else 0, vectors)]
+    first = found[0]["n"]
+    return [(first, vectors.where(F.coalesce(length, F.lit(first)) == first)), *((r["n"], vectors.where(length == r["n"])) for r in found[1:])]
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:

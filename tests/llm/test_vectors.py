@@ -91,3 +91,24 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(chain + star, "a long, b long"))
     assert {r.node: r.root for r in found.collect()} == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 231)]}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_a_query_in_a_small_far_group_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(3)
+    made = np.concatenate([rng.normal(size=(1_500, 8)), 50 + rng.normal(scale=0.1, size=(5, 8))])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") >= 1_498, list_size=20).toPandas()
+    assert found.groupby("query_id")["rank"].max().tolist() == [10] * 7
+    for query in range(1_500, 1_505):
+        best = np.argsort(((made - made[query]) ** 2).sum(1), kind="stable")[1:11]
+        assert found[found.query_id == query].sort_values("rank").vec_id.tolist() == best.tolist()
+
+
+def test_vectors_of_each_length_are_compared_among_themselves(spark):
+    rows = [(i, [1.0, i / 100]) for i in range(6)] + [(10, [1.0, 2.0, 3.0]), (11, [2.0, 4.0, 6.0]), (12, [3.0, -1.0, 0.0]), (13, None)]
+    both = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    groups = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.vector_groups(both).collect()}
+    assert groups == {**{i: (5, 0) for i in range(6)}, 10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}
+    found = neighbours.nearest_neighbours(both, F.lit(True), k=2).collect()
+    assert {(r.query_id, r.vec_id) for r in found if r.query_id > 9} == {(a, b) for a in (10, 11, 12) for b in (10, 11, 12) if a != b}
+    assert len(found) == 2 * 9
