@@ -76,15 +76,17 @@ def mix_sources(
     times the bytes of the input.  Rows keep their columns and get ``copy``,
     counted from 0 within a document.
 
-    Rows are dealt to partitions and sorted there by a seeded hash of document
-    and copy, which is a random order over the whole output.  No step groups
-    documents by source, so a source with most rows makes no large task.
+    Rows are dealt to partitions and sorted there by a seeded hash of the row's place in
+    the input and the copy, which is a random order over the whole output.  No step groups
+    documents by source or id, so neither a source nor an id with most rows makes a large task.
 
     Null sources form one source of their own.  A document with a null id is
     picked by its text.  Rows equal in id get the same number of copies.
     Null or empty texts count no bytes, and follow their source's rate.  If no
-    source has both text and weight, the mix is empty.
+    source has both text and weight, the mix is empty.  A column of the input named
+    like ``copy`` is replaced.
     """
+    docs = docs.drop(copy)
     rates = repetition_rates(docs, source, text, weights, smoothing, epochs)
     steps = rates.select(
         "_source", F.when(F.col("_rate") > 0, _poisson_steps(F.greatest("_rate", F.lit(1e-300)))).alias("_steps")
@@ -93,11 +95,11 @@ def mix_sources(
     chance = _unit(identity, F.lit(seed))
     times = F.coalesce(F.size(F.filter("_steps", lambda p: p <= F.col("_chance"))), F.lit(0))
     repeated = (
-        docs.join(steps, F.col(source).eqNullSafe(F.col("_source")))
+        docs.withColumn("_row", F.monotonically_increasing_id()).join(steps, F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("_chance", chance)
         .withColumn("_times", F.when(F.col("_steps").isNotNull(), times).otherwise(0))
         .where("_times > 0")
         .withColumn(copy, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-        .withColumn("_place", F.xxhash64(identity, copy, F.lit(seed + 1)))
+        .withColumn("_place", F.xxhash64("_row", copy, F.lit(seed + 1)))
     )
     return repeated.repartition("_place").sortWithinPartitions("_place").select(*docs.columns, copy)

@@ -151,6 +151,19 @@ def test_mixing_takes_odd_rows(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0 and mixing.mix_sources(docs, {}).count() == 0
 
 
+def test_rows_of_one_id_spread_over_all_partitions_of_a_mix(spark, tmp_path):
+    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) as doc_id", "'same words' as text", "'s' as source", "'x' as copy")
+    docs.repartition(4).write.parquet(str(tmp_path / "docs"))
+    mixed = mixing.mix_sources(spark.read.parquet(str(tmp_path / "docs")), epochs=3.0)
+    mixed.write.parquet(str(tmp_path / "mixed"))  # no name occurs twice
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = [r["count"] for r in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(parts) == 8 and max(parts) < 1.2 * min(parts)
+
+
 def test_shards_have_gapless_slots_and_grow_by_their_own_rows(docs):
     placed = sharding.shuffle_into_shards(docs, 4, bucket_bytes=20_000)
     rows = placed.withColumn("more", sharding.shard_of(F.col("doc_id"), 5)).toPandas()
