@@ -88,12 +88,15 @@ def mix_sources(
     """
     docs = docs.drop(copy)
     rates = repetition_rates(docs, source, text, weights, smoothing, epochs)
-    steps = rates.select(
+    # Written, so that Spark doesn't move this work on sources to every document.
+    steps = written(rates.select(
         "_source", F.when(F.col("_rate") > 0, _poisson_steps(F.greatest("_rate", F.lit(1e-300)))).alias("_steps")
-    )
+    ), "repetition-steps")
     identity = F.coalesce(F.col(key).cast("string"), F.col(text))
     chance = _unit(identity, F.lit(seed))
-    times = F.coalesce(F.size(F.filter("_steps", lambda p: p <= F.col("_chance"))), F.lit(0))
+    # The number of steps below the chance is its place among them.  (A lambda over the steps that reads a column of the
+    # documents would end up in a filter on the sources alone, where Spark doesn't find that column.)
+    times = F.array_position(F.array_sort(F.array_append("_steps", F.col("_chance"))), F.col("_chance")).cast("int") - 1
     repeated = (
         docs.withColumn("_row", F.monotonically_increasing_id()).join(steps, F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("_chance", chance)
