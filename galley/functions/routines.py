@@ -18,7 +18,7 @@ _LARGEST = Decimal("9" * 34)
 
 
 def register_menu_routines(spark: SparkSession, menu: DataFrame, view: str = MENU_VIEW) -> None:
-    """Define ``menu_price_extreme`` and ``menu_prices_between`` over ``menu``, exposed as ``view``.
+    """Define ``menu_price_extreme``, ``menu_highest_price`` and ``menu_prices_between`` over ``menu``, exposed as ``view``.
 
     A bound of ``menu_prices_between`` that is null doesn't limit the prices.
     """
@@ -28,6 +28,9 @@ def register_menu_routines(spark: SparkSession, menu: DataFrame, view: str = MEN
         RETURNS DECIMAL(5, 2)
         RETURN rate * CAST(IF(highest, (SELECT max(sale_price_usd) FROM {view}), (SELECT min(sale_price_usd) FROM {view}))
                            AS DECIMAL(17, 4))""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION menu_highest_price() RETURNS DECIMAL(38, 4)
+        RETURN SELECT max(sale_price_usd) FROM {view}""")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION menu_prices_between(over DECIMAL(38, 4), under DECIMAL(38, 4))
         RETURNS TABLE (item STRING, price DECIMAL(38, 4))
@@ -65,7 +68,7 @@ def max_menu_price_converted(spark: SparkSession, rate) -> DataFrame:
     SQL multiplies rates of up to twelve decimals exactly; a longer one is multiplied here.
     """
     if rate is not None and -Decimal(str(rate)).normalize(_EXACT).as_tuple().exponent > RATE_PLACES:
-        price = spark.sql(f"SELECT max(sale_price_usd) FROM {MENU_VIEW}").first()[0]
+        price = spark.sql("SELECT menu_highest_price()").first()[0]
         product = None if price is None else _EXACT.multiply(Decimal(str(rate)), price).quantize(Decimal("0.01"), ROUND_HALF_UP, _EXACT)
         return spark.sql("SELECT CAST(:product AS DECIMAL(5, 2)) AS max_price_converted", {"product": None if product is None else str(product)})
     return spark.sql(f"SELECT menu_price_extreme(true, {_number(rate, RATE_PLACES)}) AS max_price_converted")

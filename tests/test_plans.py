@@ -83,8 +83,10 @@ def test_price_functions_take_exact_numbers_and_any_alphabet(spark):
     assert [r[0] for r in routines.prices_above(spark, "2.99996").collect()] == ["ΟΔΟΣ", "Straße"]
     assert [r[0] for r in routines.prices_above_matching(spark, 0, "Σ").collect()] == ["ΟΔΟΣ"]
     assert [r[0] for r in routines.prices_above_matching(spark, 0, "STRASSE").collect()] == ["Straße"]
-    with pytest.raises(ValueError):
-        routines.max_menu_price_converted(spark, "0.1234567890123")
+    # Rates with more decimals than SQL can multiply are exact too: the last is just under half a cent.
+    for rate, price in (("0.1234567890123", "24.69"), ("0.00002500000000000001", "0.01"), ("0.00002499999999999999", "0.00")):
+        assert routines.max_menu_price_converted(spark, rate).first()[0] == D(price)
+    assert routines.prices_above(spark, 10**25).count() == 0 and routines.prices_below(spark, 10**40).count() == 3
 
 
 def test_order_view_rows(spark):
