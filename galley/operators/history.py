@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from galley.catalog import LOG_SCHEMAS
 from galley.functions.scalar import ntz
-from galley.operators.mutations import delete_where
+from galley.operators.mutations import delete_where, update_where
 from galley.warehouse import path_exists, shared_root
 
 LOG_SCHEMA = T.StructType([
@@ -242,11 +242,12 @@ class VersionedStore:
         full = T.StructType([T.StructField("version_id", T.LongType())] + list(schema.fields))
         return self.spark.read.schema(full).parquet(self.data_path(table))
 
-    def commit(self, table: str, df: DataFrame, operation: str, rows_affected: int | None = None,
+    def commit(self, table: str, df: DataFrame, operation: str, rows_affected: int | Observation | None = None,
                note: str | None = None, started: dt.datetime | None = None, earlier: tuple[int, ...] = ()) -> int:
         """Write ``df`` as the next version of ``table`` and log it; return the version id.
 
-        The rows of the ``earlier`` parts belong to the version as well.
+        The rows of the ``earlier`` parts belong to the version as well.  Rows affected may be
+        the measure ``rows`` of an observation of ``df``, counted while it is written.
 
         The version folder is written with overwrite, so a retried job leaves
         exactly one copy; the log row is appended only after the data write
@@ -254,6 +255,8 @@ class VersionedStore:
         """
         started = started or dt.datetime.now()
         version, count = self._write_version(table, df)
+        if isinstance(rows_affected, Observation):
+            rows_affected = rows_affected.get["rows"]
         self._append_log(table, operation, version, rows_affected if rows_affected is not None else count,
                          started, note, [*earlier, version] if earlier else None)
         self._last_version[table] = version
@@ -271,12 +274,16 @@ class VersionedStore:
         """
         gone = Observation(f"removed_{uuid.uuid4().hex}")
         counted = self.read(table, schema).observe(gone, F.count_if(predicate).alias("rows"))
-        started = dt.datetime.now()
-        version, _ = self._write_version(table, delete_where(counted, predicate))
-        self._append_log(table, "DELETE", version, gone.get["rows"], started, note)
-        self._last_version[table] = self._current[table] = version
+        self.commit(table, delete_where(counted, predicate), "DELETE", gone, note)
         return gone.get["rows"]
 
+    def update(self, table: str, schema: T.StructType, predicate: Column, assignments: dict[str, Column]) -> int:
+        """Set columns on the rows for which ``predicate`` is true, as the next version; return their number."""
+        hit = Observation(f"changed_{uuid.uuid4().hex}")
+        counted = self.read(table, schema).observe(hit, F.count_if(predicate).alias("rows"))
+        self.commit(table, update_where(counted, predicate, assignments), "UPDATE_WHERE", hit)
+        return hit.get["rows"]
+
     def note(self, table: str) -> str | None:
         """What the statement that wrote the current version noted, if the table exists."""
         log = self.log()

@@ -13,15 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import RAW_SCHEMAS, RAW_TABLES, TRUCK_COLUMNS, read_table
-from galley.functions.scalar import ntz
+from galley.functions.scalar import money, ntz
 from galley.operators import history as H
-from galley.operators.mutations import conform, literal_rows, update_all, update_where
+from galley.operators.mutations import conform, literal_rows, update_all
 from galley.plans import marts
 from galley.warehouse import delete_at_end, list_files, new_run_root
 
@@ -264,13 +263,22 @@ def update_all_years(spark: SparkSession, source: str, today: dt.date = dt.date(
     return store.read("truck_dev", TRUCK)
 
 
+def raise_prices(store: H.VersionedStore, table: str, step) -> None:
+    """Raise every sale price of a menu table by ``step``."""
+    raised = F.col("sale_price_usd") + money(step)
+    store.commit(table, update_all(store.read(table, MENU), {"sale_price_usd": raised}), "UPDATE")
+
+
+def lower_item_price(store: H.VersionedStore, table: str, item: str, step) -> int:
+    """Lower the sale price of one named item of a menu table by ``step`` (no floor); return its rows."""
+    return store.update(table, MENU, F.col("menu_item_name") == F.lit(item), {"sale_price_usd": F.col("sale_price_usd") - money(step)})
+
+
 def increase_prices(spark: SparkSession, source: str, step=1) -> DataFrame:
     """Raise every sale price on a clone of the menu by ``step``."""
     store = _store(spark, "menu")
     store.commit("menu_dev", read_table(spark, source, "menu"), "CREATE_CLONE")
-    current = store.read("menu_dev", MENU)
-    step_lit = F.lit(Decimal(str(step))).cast("decimal(38,4)")
-    store.commit("menu_dev", update_all(current, {"sale_price_usd": F.col("sale_price_usd") + step_lit}), "UPDATE")
+    raise_prices(store, "menu_dev", step)
     return store.read("menu_dev", MENU)
 
 
@@ -278,13 +286,7 @@ def decrease_item_price(spark: SparkSession, source: str, item: str = "Mango Sti
     """Lower one named item's sale price by ``step`` on a clone of the menu (no floor)."""
     store = _store(spark, "menu")
     store.commit("menu_dev", read_table(spark, source, "menu"), "CREATE_CLONE")
-    current = store.read("menu_dev", MENU)
-    step_lit = F.lit(Decimal(str(step))).cast("decimal(38,4)")
-    changed = update_where(
-        current, F.col("menu_item_name") == F.lit(item),
-        {"sale_price_usd": F.col("sale_price_usd") - step_lit},
-    )
-    store.commit("menu_dev", changed, "UPDATE_WHERE")
+    lower_item_price(store, "menu_dev", item, step)
     return store.read("menu_dev", MENU)
 
 
