@@ -200,8 +200,9 @@ def clear_repeats(store: H.VersionedStore, conflicts: str) -> DataFrame:
     Returns what happened to each table.
     """
     before = {t: store.read(t, s) for t, s in RAW_SCHEMAS.items()}
-    held = reduce(DataFrame.union, (rows.select(F.lit(t).alias("table_name")) for t, rows in before.items()))
-    earlier = held.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_before"))
+    earlier = reduce(DataFrame.union, (
+        rows.agg(F.count(F.lit(1)).alias("rows_before")).select(F.lit(t).alias("table_name"), "rows_before") for t, rows in before.items()
+    ))
     written = store.commit_many({t: rows.distinct() for t, rows in before.items()}, "OVERWRITE")
 
     apart = []
