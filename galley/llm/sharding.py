@@ -31,8 +31,8 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, counted without gaps from 0.
 
-    The first pass gives every row a random number and writes it down, which
-    scatters a shard's rows over as many buckets as keep each near
+    The first pass gives every row a seeded hash of its place in the input and writes
+    it down, which scatters a shard's rows over as many buckets as keep each near
     ``bucket_bytes``, however many share a key.  The second shuffles each
     bucket in memory (Spark's ``shuffle`` function, a Fisher-Yates shuffle)
     and lays the buckets of a shard end to end.  Only the key and the number
@@ -49,8 +49,10 @@ def shuffle_into_shards(
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    # A number in [0, 1) with 53 random bits.
+    salt = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), 11) / F.lit(float(1 << 53))
     rows = written(
-        docs.select(F.struct(*kept).alias("_row"), size.alias("_size"), shard_of(F.col(key), shards).alias("_shard"), F.rand(seed).alias("_salt")),
+        docs.select(F.struct(*kept).alias("_row"), size.alias("_size"), shard_of(F.col(key), shards).alias("_shard"), salt.alias("_salt")),
         "salted-rows",
     )
     buckets = [1] * shards
