@@ -1,11 +1,10 @@
 """Harmonized and analytics views over orders, trucks and loyalty members.
 
-In ``harmonized_orders`` the order headers are first joined to their trucks,
-franchisees, locations and loyalty members, and only then to the order lines
-on ``order_id``, the one join of two large tables.  Spark broadcasts the sides
-whose bytes are few and splits the partitions of frequent keys.  Every join
-keeps bag semantics: repeated rows or keys multiply output rows, and null keys
-never match.
+In ``harmonized_orders`` the order headers are joined to their loyalty members
+and then to the order lines.  These joins shuffle, so the small tables (menu,
+trucks, franchisees, locations) follow: Spark broadcasts them, and their texts
+aren't shuffled with every line.  Every join keeps bag semantics: repeated rows
+or keys multiply output rows, and null keys never match.
 """
 
 from __future__ import annotations
@@ -66,7 +65,6 @@ def build_harmonized_orders(
         F.col("first_name").alias("franchisee_first_name"),
         F.col("last_name").alias("franchisee_last_name"),
     )
-    truck_owner = trucks.join(franchisees, trucks["t_franchise_id"] == franchisees["f_franchise_id"])
     loc = locations.select(F.col("location_id").alias("l_location_id"))
     items = menu.select(
         F.col("menu_item_id").alias("mi_menu_item_id"), "truck_brand_name", "menu_type", "menu_item_name",
@@ -75,25 +73,24 @@ def build_harmonized_orders(
         F.col("customer_id").alias("m_customer_id"), "first_name", "last_name", "e_mail",
         "phone_number", "children_count", "gender", "marital_status",
     )
-    with_truck = header.join(truck_owner, header["truck_id"] == truck_owner["t_truck_id"])
-    with_loc = with_truck.join(loc, with_truck["location_id"] == loc["l_location_id"].cast("double")).drop("location_id")
-    with_member = with_loc.join(members, with_loc["customer_id"] == members["m_customer_id"], "left")
-    headers = with_member.select(
-        "order_id", "truck_id", "order_ts", "primary_city", "region", "country",
-        "franchise_flag", F.col("t_franchise_id").alias("franchise_id"),
-        "franchisee_first_name", "franchisee_last_name",
-        F.col("l_location_id").alias("location_id"),
-        F.col("m_customer_id").alias("customer_id"),
-        "first_name", "last_name", "e_mail", "phone_number", "children_count", "gender",
-        "marital_status", "order_amount", "order_tax_amount", "order_discount_amount", "order_total",
-    )
+    # Most orders have no member.  The second condition says nothing new of those that have one, but
+    # deals the others out by their order instead of sending them all to one task.
+    member = members["m_customer_id"]
+    same_member = (header["customer_id"] == member) & (F.coalesce(header["customer_id"], header["order_id"]) == member)
+    headers = header.join(members, same_member, "left").drop("customer_id").withColumnRenamed("location_id", "h_location_id")
     lines = order_detail.select(
         F.col("order_id").alias("d_order_id"), "order_detail_id", "line_number", "menu_item_id",
         "quantity", "unit_price", "price",
     )
-    priced = lines.join(items, lines["menu_item_id"] == items["mi_menu_item_id"])
-    joined = priced.join(headers, priced["d_order_id"] == headers["order_id"])
-    return joined.select(*HARMONIZED_COLUMNS)
+    joined = (
+        lines.join(headers, F.col("d_order_id") == F.col("order_id"))
+        .join(items, F.col("menu_item_id") == F.col("mi_menu_item_id"))
+        .join(trucks, F.col("truck_id") == F.col("t_truck_id"))
+        .join(franchisees, F.col("t_franchise_id") == F.col("f_franchise_id"))
+        .join(loc, F.col("h_location_id") == F.col("l_location_id").cast("double"))
+    )
+    renamed = {"franchise_id": "t_franchise_id", "location_id": "l_location_id", "customer_id": "m_customer_id"}
+    return joined.select(*(F.col(renamed.get(c, c)).alias(c) for c in HARMONIZED_COLUMNS))
 
 
 def build_analytics_orders(harmonized: DataFrame) -> DataFrame:

@@ -51,3 +51,11 @@ def test_views_show_new_orders_without_a_rewrite(spark, tmp_path):
     add("order_detail", order_detail_id=2, order_id=12)
     assert seen() == (2, [("Bo", 6)])
     assert spark.catalog.getTable(f"analytics.{marts.ORDERS_VIEW}").description == marts.ORDER_VIEW_COMMENT
+
+
+def test_orders_without_a_member_are_dealt_out_by_their_order(spark, capsys):
+    tables = {t: read_table(spark, data_dir("sf0.001"), t) for t in TABLES}
+    tables["customer_loyalty"] = tables["customer_loyalty"].hint("merge")  # as with too many members to broadcast
+    marts.build_harmonized_orders(**tables).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("hashpartitioning(customer_id" in line and "coalesce(customer_id" in line for line in shuffles)
