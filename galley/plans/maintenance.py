@@ -36,11 +36,24 @@ def _cloned(spark: SparkSession, source: str, label: str, tables: Iterable[str])
 
 # ---------------------------------------------------------------- rehearsal
 
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row: two hashes of all its values, each with a mark for null."""
+    values = [F.col(c).cast("string") if kind.startswith("array") else F.col(c) for c, kind in rows.dtypes]
+    marked = [part for value in values for part in (value.isNull(), value)]
+    return [F.xxhash64(F.lit(seed), *marked).alias(f"_h{seed}") for seed in (0, 1)]
+
+
 def difference(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """How many rows of ``before`` are missing in ``after`` and the reverse, whole rows compared and repeats counted."""
-    columns = before.columns
-    both = before.select("*", F.lit(1).alias("_b"), F.lit(0).alias("_a")).union(after.select("*", F.lit(0), F.lit(1)))
-    counts = both.groupBy(*columns).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+    """How many rows of ``before`` are missing in ``after`` and the reverse, whole rows compared and repeats counted.
+
+    Rows are grouped by their first column, by which they often lie together already, and by a fingerprint
+    of all columns, so whole rows aren't shuffled.
+    """
+    first = F.col(before.columns[0]).alias("_first")
+    both = before.select(first, *_fingerprint(before), F.lit(1).alias("_b"), F.lit(0).alias("_a")).union(
+        after.select(first, *_fingerprint(after), F.lit(0), F.lit(1))
+    )
+    counts = both.groupBy("_first", "_h0", "_h1").agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
     return counts.agg(*(
         F.coalesce(F.sum(n), F.lit(0)).alias(alias) for alias, n in (
             ("rows_before", F.col("_b")), ("rows_after", F.col("_a")),
@@ -55,16 +68,16 @@ def rehearse_maintenance(
     """Purge old orders and change prices on a clone of the warehouse; show what that changes in each table and view.
 
     A table that no statement changed still has the version that was cloned, so its rows
-    are counted and not compared.
+    are counted and not compared, and both sides of a view read it there, so that Spark shuffles it once.
     """
     store = _cloned(spark, source, "rehearsal", RAW_TABLES)
     versions.purge_before(store, "order_header", days)
     versions.raise_prices(store, "menu", step)
     versions.lower_item_price(store, "menu", item, step)
 
-    old = {t: read_table(spark, source, t) for t in RAW_TABLES}
     new = {t: store.read(t, RAW_SCHEMAS[t]) for t in RAW_TABLES}
     changed = [t for t in RAW_TABLES if store.parts(t) != [1]]
+    old = new | {t: read_table(spark, source, t) for t in changed}
     copied = store.log().where((F.col("operation") == "CREATE_CLONE") & ~F.col("table_name").isin(changed))
     found = [copied.select(
         F.col("table_name").alias("object_name"), F.col("rows_affected").alias("rows_before"), F.col("rows_affected").alias("rows_after"),

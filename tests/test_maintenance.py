@@ -137,3 +137,14 @@ def test_scores_of_few_and_equal_members(spark):
     found = {r.customer_id: (r.recency_score, r.frequency_score, r.value_score) for r in customers.member_scores(made).collect()}
     assert [found[i][0] for i in range(1, 11)] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
     assert {f[1] for f in found.values()} == {1} and [found[i][2] for i in (1, 2)] == [3, 1]
+
+
+def test_difference_tells_nulls_apart_and_shuffles_no_texts(spark, capsys):
+    schema = "id int, a string, b string, visited array<int>"
+    before = spark.createDataFrame([(1, None, "x", [1]), (1, "x", "", [None, 1])], schema)
+    after = spark.createDataFrame([(1, "x", None, [1]), (1, "x", "", [1])], schema)
+    found = maintenance.difference("t", before, after)
+    assert found.first()[1:] == (2, 2, 2, 2)
+    found.explain()
+    keys = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert keys and not any("visited" in line for line in keys)
