@@ -218,19 +218,27 @@ def clear_repeats(store: H.VersionedStore, conflicts: str) -> DataFrame:
     ))
     written = store.commit_many({t: rows.distinct() for t, rows in before.items()}, "OVERWRITE")
 
-    apart = []
-    for table, schema in RAW_SCHEMAS.items():
-        rows, key = store.read(table, schema), KEYS[table]
-        twice = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-        apart.append(rows.join(twice, F.col(key).eqNullSafe(F.col("_key")), "left_semi").select(
-            F.lit(table).alias("table_name"), F.col(key).alias("key"), F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}).alias("row")
-        ))
-    reduce(DataFrame.union, apart).write.parquet(conflicts)
-
-    keys = store.spark.read.schema("table_name string, key long, row string").parquet(conflicts)
-    conflicting = keys.select("table_name", "key").distinct().groupBy("table_name").agg(F.count(F.lit(1)).alias("_keys"))
-    current = store.spark.createDataFrame(list(written.items()), "table_name string, version_id long")
-    after = store.log().where("operation = 'OVERWRITE'").join(current, ["table_name", "version_id"])
+    current = {t: store.read(t, s) for t, s in RAW_SCHEMAS.items()}
+    # The shared ids are stored first: there Spark sees how few they are, and needn't shuffle whole tables to find their rows.
+    ids = f"{conflicts}_ids"
+    reduce(DataFrame.union, (
+        rows.groupBy(F.col(KEYS[t]).alias("key")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(F.lit(t).alias("table_name"), "key")
+        for t, rows in current.items()
+    )).write.parquet(ids)
+    shared = store.spark.read.schema("table_name string, key long").parquet(ids)
+
+    reduce(DataFrame.union, (
+        rows.join(
+            shared.where(F.col("table_name") == t).select(F.col("key").alias("_key")), F.col(KEYS[t]).eqNullSafe(F.col("_key")), "left_semi"
+        ).select(
+            F.lit(t).alias("table_name"), F.col(KEYS[t]).alias("key"),
+            F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row"),
+        ) for t, rows in current.items()
+    )).write.parquet(conflicts)
+
+    conflicting = shared.groupBy("table_name").agg(F.count(F.lit(1)).alias("_keys"))
+    newest = store.spark.createDataFrame(list(written.items()), "table_name string, version_id long")
+    after = store.log().where("operation = 'OVERWRITE'").join(newest, ["table_name", "version_id"])
     return after.join(earlier, "table_name").join(conflicting, "table_name", "left").select(
         "table_name", "rows_before", (F.col("rows_before") - F.col("rows_affected")).alias("repeats_removed"),
         F.col("rows_affected").alias("rows_after"), F.coalesce("_keys", F.lit(0)).alias("conflicting_keys"),

@@ -148,3 +148,13 @@ def test_difference_tells_nulls_apart_and_shuffles_no_texts(spark, capsys):
     found.explain()
     keys = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
     assert keys and not any("visited" in line for line in keys)
+
+
+def test_shared_ids_are_stored_before_their_rows_are_sought(spark):
+    rows = {t: spark.createDataFrame([], s) for t, s in RAW_SCHEMAS.items()}
+    rows["franchise"] = spark.createDataFrame([(i, n, *[None] * 5) for i, n in ((None, "A"), (None, "B"), (1, "A"), (1, "A"), (2, "A"), (2, "a"))], RAW_SCHEMAS["franchise"])
+    store, conflicts = VersionedStore(spark, new_run_root(spark, "clear")), new_run_root(spark, "conflicts")
+    store.commit_many(rows, "CREATE_CLONE")
+    assert [tuple(r) for r in maintenance.clear_repeats(store, conflicts).where("rows_before > 0").collect()] == [("franchise", 6, 1, 5, 2)]
+    assert {tuple(r) for r in spark.read.parquet(f"{conflicts}_ids").collect()} == {("franchise", None), ("franchise", 2)}
+    assert spark.read.parquet(conflicts).count() == 4
