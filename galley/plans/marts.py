@@ -50,8 +50,12 @@ def build_harmonized_orders(
     franchise: DataFrame,
     locations: DataFrame,
     customer_loyalty: DataFrame,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """One row per order line with its order, truck, brand, franchisee, location and member."""
+    """One row per order line with its order, truck, brand, franchisee, location and member.
+
+    ``tasks`` sets how many tasks share the lines, dealt out by order (default: Spark decides).
+    """
     header = order_header.select(
         "order_id", "truck_id", "order_ts", "location_id", "customer_id", "order_amount",
         "order_tax_amount", "order_discount_amount", "order_total",
@@ -82,6 +86,8 @@ def build_harmonized_orders(
         F.col("order_id").alias("d_order_id"), "order_detail_id", "line_number", "menu_item_id",
         "quantity", "unit_price", "price",
     )
+    if tasks is not None:
+        lines, headers = lines.repartition(tasks, "d_order_id"), headers.repartition(tasks, "order_id")
     joined = (
         lines.join(headers, F.col("d_order_id") == F.col("order_id"))
         .join(items, F.col("menu_item_id") == F.col("mi_menu_item_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from galley.catalog import read_table
 from galley.functions.scalar import add_days
+from galley.operators.partitions import tasks_for
 from galley.plans import marts
 
 QUANTITY_SUM = "decimal(15,0)"
@@ -29,6 +30,16 @@ def brand_sales_by_day(analytics_orders: DataFrame) -> DataFrame:
     )
 
 
+def brand_sales(tables: dict[str, DataFrame]) -> DataFrame:
+    """Daily sales by brand over the order lines that the raw tables give.
+
+    The task that joins an order's lines also keeps the order, to count it once per day and
+    brand; so the number of tasks follows the number of lines.
+    """
+    harmonized = marts.build_harmonized_orders(**tables, tasks=tasks_for(tables["order_detail"]))
+    return brand_sales_by_day(marts.build_analytics_orders(harmonized))
+
+
 def city_revenue_by_month(order_header: DataFrame, truck: DataFrame) -> DataFrame:
     """Per (truck city, month): revenue and distinct orders, each distinct header row once."""
     headers = order_header.distinct()
@@ -246,8 +257,7 @@ def refunds_by_truck(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_brand_sales(spark: SparkSession, source: str) -> DataFrame:
     """Daily line revenue, distinct orders and quantity per truck brand over the analytics order lines."""
-    harmonized = marts.build_harmonized_orders(**marts._order_tables(spark, source))
-    return brand_sales_by_day(marts.build_analytics_orders(harmonized))
+    return brand_sales(marts._order_tables(spark, source))
 
 
 def monthly_city_revenue(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from galley.catalog import RAW_SCHEMAS, read_table
+from galley.operators.partitions import tasks_for
 from galley.plans import marts
 from tests.conftest import data_dir
 
@@ -59,3 +60,13 @@ def test_orders_without_a_member_are_dealt_out_by_their_order(spark, capsys):
     marts.build_harmonized_orders(**tables).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
     assert any("hashpartitioning(customer_id" in line and "coalesce(customer_id" in line for line in shuffles)
+
+
+def test_tasks_that_share_the_order_lines_follow_their_number(spark, capsys):
+    lines = spark.range(1000)
+    assert [tasks_for(lines, n) for n in (10, 999)] == [100, spark.sparkContext.defaultParallelism]
+    tables = {t: read_table(spark, data_dir("sf0.001"), t) for t in TABLES}
+    tables["order_header"] = tables["order_header"].hint("merge")  # as with too many orders to broadcast
+    marts.build_harmonized_orders(**tables, tasks=23).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("order_id" in line and ", 23)" in line.replace(", REPARTITION", ")") for line in shuffles) == 2, shuffles
