@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.catalog import RAW_TABLES, read_table
-from galley.plans import marts, reports
+from galley.plans import reports
 from galley.sources import loader, stage
 from galley.warehouse import path_exists
 
@@ -26,11 +26,6 @@ FIGURES = ("line_revenue", "orders", "quantity")
 ORDER_TABLES = tuple(t for t in RAW_TABLES if t != "country")
 
 
-def brand_sales(tables: dict[str, DataFrame]) -> DataFrame:
-    """Daily sales by brand over the order lines that the raw tables give."""
-    return reports.brand_sales_by_day(marts.build_analytics_orders(marts.build_harmonized_orders(**tables)))
-
-
 def touched_days(tables: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """The distinct days (column ``day``) of the orders that any of the ``new`` rows joins.
 
@@ -94,7 +89,7 @@ def nightly_refresh(spark: SparkSession, source: str, root: str | None = None) -
     sales = SalesStore(spark, store.root)
     given = {t: read_table(spark, source, t) for t in ORDER_TABLES}
     if not sales.log():
-        sales.store(brand_sales(given), [])
+        sales.store(reports.brand_sales(given), [])
     loader.load_prefixes(
         store, read_table(spark, source, "stage_lines"), {t: stage.prefix_for(t) for t in RAW_TABLES}, whole_files=False
     )
@@ -118,7 +113,7 @@ def nightly_refresh(spark: SparkSession, source: str, root: str | None = None) -
     headers = tables["order_header"]
     tables["order_header"] = headers.join(days, F.to_date(headers["order_ts"]).eqNullSafe(days["day"]), "left_semi")
     untouched = before.join(days, before["date"].eqNullSafe(days["day"]), "left_anti")
-    after = sales.store(untouched.union(brand_sales(tables)), loads)
+    after = sales.store(untouched.union(reports.brand_sales(tables)), loads)
 
     same_group = after["date"].eqNullSafe(before["date"]) & after["truck_brand_name"].eqNullSafe(before["truck_brand_name"])
     changed = before["orders"].isNull() | ~reduce(
