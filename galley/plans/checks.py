@@ -65,31 +65,36 @@ def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact number of values, and bounds of every column of every table.
 
     Counts and bounds take one pass that shuffles a row per task.  For the
-    number of values, the columns of all tables are laid under one another and
-    repeats removed in each task first, so a column with few values costs little
-    and one with many spreads over all tasks.
+    number of values, the columns of one type are laid under one another over all
+    tables, each value with its column's number, and repeats are removed in each task
+    first.  So a column with few values costs little, and one with many spreads over all
+    tasks, which hold plain values and not their texts.
     """
-    bounds, values = [], []
+    bounds, values, total = [], {}, 0
     for table, rows in tables.items():
-        fields = rows.schema.fields
+        by_type = {}
+        for f in rows.schema.fields:
+            by_type.setdefault(f.dataType, []).append(f)
+        fields = [f for same in by_type.values() for f in same]
         found = rows.agg(F.count(F.lit(1)).alias("_rows"), *(
             F.struct(F.count(f.name).alias("held"), F.min(f.name).alias("low"), F.max(f.name).alias("high")).alias(f.name) for f in fields
         ))
         bounds.append(found.select(F.lit(table).alias("table_name"), "_rows", F.inline(F.array(*(
             F.struct(
-                F.lit(f.name).alias("column_name"), F.col(f"{f.name}.held").alias("_held"),
+                F.lit(number).alias("_number"), F.lit(f.name).alias("column_name"), F.col(f"{f.name}.held").alias("_held"),
                 plain_text(F.col(f"{f.name}.low"), f.dataType).alias("min_value"),
                 plain_text(F.col(f"{f.name}.high"), f.dataType).alias("max_value"),
-            ) for f in fields
+            ) for number, f in enumerate(fields, total)
         )))))
-        texts = rows.select(*(plain_text(F.col(f.name), f.dataType).alias(f.name) for f in fields))
-        values.append(texts.unpivot([], texts.columns, "_column", "_value").select(F.lit(table).alias("_table"), "_column", "_value"))
-    distinct = (
-        reduce(DataFrame.union, values).where(F.col("_value").isNotNull()).distinct()
-        .groupBy("_table", "_column").agg(F.count(F.lit(1)).alias("_values"))
-    )
-    same = (F.col("table_name") == F.col("_table")) & (F.col("column_name") == F.col("_column"))
-    return reduce(DataFrame.union, bounds).join(distinct, same, "left").select(
+        for kind, same in by_type.items():
+            held = rows.select(F.posexplode(F.array(*(f.name for f in same))).alias("_at", "_value"))
+            values.setdefault(kind, []).append(held.select((F.col("_at") + total).alias("_column"), "_value"))
+            total += len(same)
+    distinct = reduce(DataFrame.union, (
+        reduce(DataFrame.union, held).where(F.col("_value").isNotNull()).distinct()
+        .groupBy("_column").agg(F.count(F.lit(1)).alias("_values")) for held in values.values()
+    ))
+    return reduce(DataFrame.union, bounds).join(distinct, F.col("_number") == F.col("_column"), "left").select(
         "table_name", "column_name", F.col("_rows").alias("row_count"), (F.col("_rows") - F.col("_held")).alias("null_count"),
         F.coalesce("_values", F.lit(0)).alias("distinct_count"), "min_value", "max_value",
     )

@@ -129,6 +129,17 @@ def test_profile_writes_numbers_in_plain_digits(spark):
     assert {tuple(r) for r in empty} == {("t", c, 0, 0, 0, None, None) for c in "ns"}
 
 
+def test_profile_looks_for_repeats_among_plain_values(spark, capsys):
+    rows = spark.createDataFrame([(1, 7, "1", 0.5), (1, 8, "01", 0.5), (2, None, None, None)], "a long, b long, c string, d double")
+    profile = checks.column_profiles({"t": rows, "u": rows.select("c", "b")})
+    profile.explain()
+    # One for each type: as texts, numbers would take several times their memory in each task.
+    keys = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(_column" in line and "_value" in line]
+    assert len(keys) == 3
+    found = {(r.table_name, r.column_name): r.distinct_count for r in profile.collect()}
+    assert found == {("t", "a"): 2, ("t", "b"): 2, ("t", "c"): 2, ("t", "d"): 1, ("u", "b"): 2, ("u", "c"): 2}
+
+
 def test_scores_of_few_and_equal_members(spark):
     schema = "customer_id long, last_order_date date, orders long, total_sales decimal(38,4)"
     rows = [(i, None if i < 3 else dt.date(2023, 1, i), 1, i % 2) for i in range(1, 11)]
